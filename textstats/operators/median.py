@@ -72,9 +72,13 @@ def running_median(
     *,
     out_col: str = "median",
     chunks: int | None = None,
+    initial: DataFrame | None = None,
 ) -> DataFrame:
     """Exact running median of ``value_col`` in ``order``, restarting per ``by`` group.
 
+    ``initial`` (value, freq), for an ungrouped median only, is a histogram of
+    values seen before the first row, as a stream carries from earlier batches.
+
     Returns (*by, *order, out_col) for every row with a non-null value; the
     median includes the row itself. ``order`` must be unique within a group.
     ``chunks`` defaults to the session's shuffle partition count; each chunk
@@ -130,6 +134,14 @@ def running_median(
         )
     )
 
+    if initial is not None:
+        if by:
+            raise ValueError("an initial histogram applies to an ungrouped running median only")
+        # Every chunk starts from the earlier values too: chunks x V rows.
+        chunk_ids = bounds.select("_chunk")
+        carried_in = initial.select(F.col("value").cast("long").alias("_base_v"), F.col("freq").cast("long").alias("_base_f"))
+        base = base.unionByName(chunk_ids.crossJoin(carried_in))
+
     key_fields = _key_schema(rows, keys)
     out_schema = T.StructType(key_fields + [T.StructField(out_col, T.DoubleType(), True)])
     n_by = len(by)

@@ -38,7 +38,7 @@ from textstats.operators.words import (
     word_count,
     words_per_tweet,
 )
-from textstats.plans import reports
+from textstats.plans import reports, upsert
 from textstats.plans.workspace import output_dir
 from textstats.sources.tables import first_copies, read_feed
 
@@ -549,3 +549,21 @@ DEDUP_FEED_SQL = """
 SELECT line_no, tweet_id, user_id, created_at, received_at, lang, source, text FROM (
   SELECT *, row_number() OVER (PARTITION BY tweet_id ORDER BY line_no) AS rn FROM tweet_feed) WHERE rn = 1
 """
+
+
+WORD_COUNT_UPSERT_SQL = r"""
+SELECT word, count(*) AS cnt, min(day) AS first_day, max(day) AS last_day FROM (
+  SELECT CAST(timezone('UTC', received_at) AS DATE) AS day,
+         unnest(regexp_extract_all(coalesce(text, ''), '[^ \t\n\x0B\f\r]+')) AS word FROM tweet_feed)
+GROUP BY word
+"""
+
+
+def feed_word_count_upsert(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Merge the feed's daily loads (by received_at date) into a totals table, in date order.
+
+    Each load is merged once; running the job again over the same table
+    changes nothing. Returns (word, cnt, first_day, last_day).
+    """
+    out = out or output_dir(spark, "word-count-totals")
+    return upsert.merge_daily_loads(spark, read_feed(spark, folder).select("received_at", "text"), out)
