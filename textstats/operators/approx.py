@@ -2,9 +2,10 @@
 
 * Quantiles use ``percentile_approx`` (a Greenwald-Khanna style summary kept
   per task and merged), with accuracy set from the allowed rank error.
-* Distinct counts use ``approx_count_distinct`` (HyperLogLog++), with the
-  relative standard deviation set to a quarter of the allowed error, so the
-  allowed error is four standard deviations wide.
+* Distinct counts use Apache DataSketches HyperLogLog (``hll_sketch_agg``),
+  with ``lg_k`` chosen so the allowed error is at least four standard errors
+  (standard error about 1.04 / sqrt(2 ** lg_k)). Sketches are kept per task
+  and merged, so words are never shuffled.
 * Heavy hitters use a partial (map-side) count per word followed by a
   threshold on the share of all occurrences.
 
@@ -50,11 +51,18 @@ def approx_quantiles(df: DataFrame, value_col: str, qs: Sequence[float], rank_er
     )
 
 
+def hll_lg_k(rel_error: float, sigmas: float = 4.0) -> int:
+    """Smallest sketch size (log2 of buckets) whose standard error is rel_error / sigmas."""
+    target = rel_error / sigmas
+    return min(21, max(4, math.ceil(2 * math.log2(1.04 / target))))
+
+
 def approx_distinct(df: DataFrame, col: str, by: Sequence[str] = (), rel_error: float = 0.02) -> DataFrame:
-    """(*by, distinct_words, words): HyperLogLog++ estimate of distinct values and the exact count."""
+    """(*by, distinct_words, words): HLL sketch estimate of distinct values and the exact count."""
     by = list(by)
+    sketch = F.hll_sketch_agg(F.col(col), hll_lg_k(rel_error))
     aggs = [
-        F.approx_count_distinct(F.col(col), rsd=rel_error / 4.0).cast("long").alias("distinct_words"),
+        F.hll_sketch_estimate(sketch).cast("long").alias("distinct_words"),
         F.count(F.col(col)).alias("words"),
     ]
     return df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
