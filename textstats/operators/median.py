@@ -90,7 +90,9 @@ def running_median(
     n_chunks = chunks or default_parallelism(df)
     rows = df.select(*keys, F.col(value_col).cast("long").alias("_v")).where(F.col("_v").isNotNull())
     # Written once: the three readers below must see identical slices.
-    sliced = materialize(rows.repartitionByRange(n_chunks, *keys).withColumn("_chunk", F.spark_partition_id()))
+    sliced = materialize(
+        rows.repartitionByRange(n_chunks, *keys).withColumn("_chunk", F.spark_partition_id()), source=rows
+    )
 
     if by:
         group = F.struct(*[F.col(c) for c in by])

@@ -15,15 +15,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _LOW_33_BITS = (1 << 33) - 1
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """Write ``df`` once to the session's shared checkpoint folder and read it back.
 
+    ``source``, when given, is the input of a range partitioning in ``df``:
+    it is kept while the checkpoint runs, so sampling the range bounds and
+    writing the slices compute it once, then released.
+
     Range partitioning samples its input to pick bounds; when two branches of
     a plan each run the exchange, an input whose row order is not fixed (a
     shuffle output) can be cut at different bounds. Reading one written copy
@@ -32,7 +37,13 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     if not df.sparkSession.sparkContext.getCheckpointDir():
         raise ValueError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
-    return df.checkpoint(eager=True)
+    if source is None:
+        return df.checkpoint(eager=True)
+    source.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        source.unpersist()
 
 
 def default_parallelism(df: DataFrame) -> int:
@@ -51,7 +62,8 @@ def number_rows(df: DataFrame, order: Sequence[str], id_col: str = "id", partiti
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
-        .withColumn("_local", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOW_33_BITS)))
+        .withColumn("_local", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOW_33_BITS))),
+        source=df,
     )
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     # One row per partition: a single-task window over n rows is cheap.

@@ -40,7 +40,7 @@ from textstats.operators.words import (
 )
 from textstats.plans import reports, upsert
 from textstats.plans.workspace import output_dir
-from textstats.sources.tables import first_copies, read_feed
+from textstats.sources.tables import first_copies, read_feed, spread
 
 MAXSIZE = 840  # upper end of the reference's median state: values 0..840
 
@@ -53,8 +53,13 @@ WITH tw  AS (SELECT line_no, text FROM tweet_feed),
 """
 
 
+def _feed(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
+    """The feed's columns ``cols``, spread over all cores when the scan is small."""
+    return spread(read_feed(spark, folder).select(*cols))
+
+
 def _feed_tweets(spark: SparkSession, folder: str, *keep: str) -> DataFrame:
-    return read_feed(spark, folder).select(*keep, "line_no", "text")
+    return _feed(spark, folder, *keep, "line_no", "text")
 
 
 def _day(feed: DataFrame) -> DataFrame:
@@ -88,7 +93,7 @@ GROUP BY lang, word
 
 def feed_word_count_by_lang(spark: SparkSession, folder: str) -> DataFrame:
     """Occurrences per (lang, word); null lang is its own group."""
-    return word_count(read_feed(spark, folder).select("lang", "text"), by=["lang"])
+    return word_count(_feed(spark, folder, "lang", "text"), by=["lang"])
 
 
 WORD_COUNT_BY_DAY_SQL = r"""
@@ -101,7 +106,7 @@ GROUP BY day, word
 
 def feed_word_count_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Occurrences per (posting day in UTC, word)."""
-    return word_count(_day(read_feed(spark, folder).select("created_at", "text")), by=["day"])
+    return word_count(_day(_feed(spark, folder, "created_at", "text")), by=["day"])
 
 
 HASHTAG_COUNT_SQL = FEED_PRELUDE_SQL + "SELECT word, sum(cnt) AS cnt FROM wc WHERE word LIKE '#_%' GROUP BY word"
@@ -144,7 +149,7 @@ WHERE rank <= 10
 
 def feed_top_hashtags_per_day(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The ``k`` most frequent hashtag words of each posting day: (day, rank, word, cnt)."""
-    counts = hashtag_count(_day(read_feed(spark, folder).select("created_at", "text")), by=["day"])
+    counts = hashtag_count(_day(_feed(spark, folder, "created_at", "text")), by=["day"])
     return top_k(counts, k, by=["day"])
 
 
@@ -158,7 +163,7 @@ SELECT word, count(*) AS cnt FROM (
 
 def feed_word_count_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts over the first copy of each tweet id only."""
-    feed = read_feed(spark, folder).select("tweet_id", "line_no", "text")
+    feed = _feed(spark, folder, "tweet_id", "line_no", "text")
     return word_count(first_copies(feed))
 
 
@@ -312,7 +317,7 @@ FROM uw
 
 def feed_running_median_per_day(spark: SparkSession, folder: str) -> DataFrame:
     """Running median restarting on each UTC posting day: (day, line_no, median)."""
-    feed = _day(read_feed(spark, folder).select("created_at", "line_no", "text"))
+    feed = _day(_feed(spark, folder, "created_at", "line_no", "text"))
     uw = unique_words(feed, "line_no", keep=["day"])
     return running_median(uw, ["line_no"], "cnt", by=["day"])
 
@@ -348,7 +353,7 @@ SELECT line_no, CAST(median(cnt) OVER (ORDER BY line_no ROWS UNBOUNDED PRECEDING
 
 def feed_running_median_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Running median over first copies only: (line_no, median)."""
-    kept = first_copies(read_feed(spark, folder).select("tweet_id", "line_no", "text"))
+    kept = first_copies(_feed(spark, folder, "tweet_id", "line_no", "text"))
     return running_median(unique_words(kept, "line_no"), ["line_no"], "cnt")
 
 
@@ -384,7 +389,7 @@ def feed_approx_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_approx_median_per_day(spark: SparkSession, folder: str) -> DataFrame:
     """(day, n, median) per posting day, median within 1% of rank."""
-    feed = _day(read_feed(spark, folder).select("created_at", "line_no", "text"))
+    feed = _day(_feed(spark, folder, "created_at", "line_no", "text"))
     uw = unique_words(feed, "line_no", keep=["day"])
     return approx.approx_median(uw, "cnt", by=["day"], rank_error=0.01)
 
@@ -397,7 +402,7 @@ def feed_approx_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_approx_distinct_words_per_day(spark: SparkSession, folder: str) -> DataFrame:
     """(day, words, distinct_words) per posting day."""
-    feed = _day(read_feed(spark, folder).select("created_at", "text"))
+    feed = _day(_feed(spark, folder, "created_at", "text"))
     toks = feed.select("day", F.explode(words("text")).alias("word"))
     return approx.approx_distinct(toks, "word", by=["day"], rel_error=0.02).select("day", "words", "distinct_words")
 
