@@ -24,10 +24,12 @@ all tweets) is simply cut across many slices like any other.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,6 +37,8 @@ from pyspark.sql import types as T
 from textstats.operators.median_kernel import group_starts, running_medians
 from textstats.operators.numbering import default_parallelism, materialize
 
+ROWS_PER_CHUNK = 2_000_000
+
 
 def histogram(df: DataFrame, value_col: str = "cnt", by: Sequence[str] = ()) -> DataFrame:
     """Frequency of each non-null value: (*by, value, freq)."""
@@ -73,6 +77,7 @@ def running_median(
     out_col: str = "median",
     chunks: int | None = None,
     initial: DataFrame | None = None,
+    rows_per_chunk: int = ROWS_PER_CHUNK,
 ) -> DataFrame:
     """Exact running median of ``value_col`` in ``order``, restarting per ``by`` group.
 
@@ -81,18 +86,23 @@ def running_median(
 
     Returns (*by, *order, out_col) for every row with a non-null value; the
     median includes the row itself. ``order`` must be unique within a group.
-    ``chunks`` defaults to the session's shuffle partition count; each chunk
-    is processed as one pandas frame, so size it to keep row count / chunks
-    in the low millions.
+    Each chunk is processed as one pandas frame. ``chunks`` defaults to the
+    larger of the session's shuffle partition count and rows /
+    ``rows_per_chunk``, so a chunk stays near ``rows_per_chunk`` rows
+    whatever the input size.
     """
     by, order = list(by), list(order)
     keys = by + order
-    n_chunks = chunks or default_parallelism(df)
     rows = df.select(*keys, F.col(value_col).cast("long").alias("_v")).where(F.col("_v").isNotNull())
-    # Written once: the three readers below must see identical slices.
-    sliced = materialize(
-        rows.repartitionByRange(n_chunks, *keys).withColumn("_chunk", F.spark_partition_id()), source=rows
-    )
+    # The narrow rows are computed once and kept while they are counted,
+    # sampled for range bounds and written as slices.
+    rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n_chunks = chunks or max(default_parallelism(df), math.ceil(rows.count() / rows_per_chunk))
+        # Written once: the three readers below must see identical slices.
+        sliced = materialize(rows.repartitionByRange(n_chunks, *keys).withColumn("_chunk", F.spark_partition_id()))
+    finally:
+        rows.unpersist()
 
     if by:
         group = F.struct(*[F.col(c) for c in by])

@@ -57,12 +57,14 @@ def running_middles(
 
     # Build: for each level from the top bit down, the count of zero bits in
     # every prefix, then a stable partition (zeros first) for the next level.
+    # Positions fit in 32 bits for any slice a task can hold; halves memory.
+    pos_type = np.int32 if n < 2**31 - 1 else np.int64
     rank0 = []
     zeros = []
     cur = row_codes
     for level in range(levels - 1, -1, -1):
         bit = (cur >> level) & 1
-        r0 = np.empty(n + 1, dtype=np.int64)
+        r0 = np.empty(n + 1, dtype=pos_type)
         r0[0] = 0
         np.cumsum(1 - bit, out=r0[1:])
         rank0.append(r0)
