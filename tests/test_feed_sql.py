@@ -41,6 +41,7 @@ CASES = [
     (feed.feed_running_median_report, feed.RUNNING_MEDIAN_REPORT_SQL),
     (feed.feed_table_reports, feed.TABLE_REPORTS_SQL),
     (feed.feed_dedup, feed.DEDUP_FEED_SQL),
+    (feed.feed_mention_authors, feed.MENTION_AUTHORS_SQL),
 ]
 
 
@@ -57,6 +58,7 @@ def test_feed_job_matches_sql(spark, small_dir, job, sql):
         (feed.feed_running_median_per_user, feed.RUNNING_MEDIAN_PER_USER_SQL),
         (feed.feed_running_median_by_created, feed.RUNNING_MEDIAN_BY_CREATED_SQL),
         (feed.feed_word_count_report, feed.WORD_COUNT_REPORT_SQL),
+        (feed.feed_mention_authors, feed.MENTION_AUTHORS_SQL),
     ],
     ids=lambda x: getattr(x, "__name__", "sql"),
 )

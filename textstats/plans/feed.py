@@ -40,7 +40,8 @@ from textstats.operators.words import (
 )
 from textstats.plans import reports, upsert
 from textstats.plans.workspace import output_dir
-from textstats.sources.tables import first_copies, read_feed, spread
+from textstats.operators.mentions import mention_counts_by_author
+from textstats.sources.tables import AUTHORS_TABLE, first_copies, read_feed, read_table, spread
 
 MAXSIZE = 840  # upper end of the reference's median state: values 0..840
 
@@ -572,3 +573,24 @@ def feed_word_count_upsert(spark: SparkSession, folder: str, out: str | None = N
     """
     out = out or output_dir(spark, "word-count-totals")
     return upsert.merge_daily_loads(spark, read_feed(spark, folder).select("received_at", "text"), out)
+
+
+MENTION_AUTHORS_SQL = r"""
+WITH tok AS (SELECT unnest(regexp_extract_all(coalesce(text, ''), '[^ \t\n\x0B\f\r]+')) AS word FROM tweet_feed),
+m AS (SELECT lower(regexp_extract(word, '^@([A-Za-z0-9_]+)', 1)) AS h, count(*) AS n
+      FROM tok WHERE word LIKE '@_%' GROUP BY 1),
+names AS (SELECT DISTINCT user_id, lower(handle) AS h FROM authors),
+latest AS (SELECT user_id, handle FROM (
+    SELECT user_id, handle, row_number() OVER (PARTITION BY user_id ORDER BY snapshot_at DESC, handle) AS rn
+    FROM authors) WHERE rn = 1)
+SELECT l.user_id, l.handle, CAST(sum(m.n) AS BIGINT) AS mentions
+FROM m JOIN names USING (h) JOIN latest l USING (user_id)
+WHERE m.h <> ''
+GROUP BY l.user_id, l.handle
+"""
+
+
+def feed_mention_authors(spark: SparkSession, folder: str) -> DataFrame:
+    """Mentions per author, matching handles case-insensitively: (user_id, handle, mentions)."""
+    tweets = _feed(spark, folder, "text")
+    return mention_counts_by_author(tweets, read_table(spark, folder, AUTHORS_TABLE))
