@@ -42,6 +42,7 @@ CASES = [
     (feed.feed_table_reports, feed.TABLE_REPORTS_SQL),
     (feed.feed_dedup, feed.DEDUP_FEED_SQL),
     (feed.feed_mention_authors, feed.MENTION_AUTHORS_SQL),
+    (feed.feed_word_count_by_author_lang, feed.WORD_COUNT_BY_AUTHOR_LANG_SQL),
 ]
 
 

@@ -35,8 +35,9 @@ def materialize(df: DataFrame, source: DataFrame | None = None) -> DataFrame:
     makes every branch see the same slices, and cuts the lineage so a lost
     executor re-reads files instead of recomputing the input.
     """
-    if not df.sparkSession.sparkContext.getCheckpointDir():
-        raise ValueError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
+    from textstats.plans.workspace import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
     if source is None:
         return df.checkpoint(eager=True)
     source.persist(StorageLevel.MEMORY_AND_DISK)

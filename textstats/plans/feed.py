@@ -40,7 +40,8 @@ from textstats.operators.words import (
 )
 from textstats.plans import reports, upsert
 from textstats.plans.workspace import output_dir
-from textstats.operators.mentions import mention_counts_by_author
+from textstats.operators.joins import join_dimension
+from textstats.operators.mentions import latest_profiles, mention_counts_by_author
 from textstats.sources.tables import AUTHORS_TABLE, first_copies, read_feed, read_table, spread
 
 MAXSIZE = 840  # upper end of the reference's median state: values 0..840
@@ -594,3 +595,29 @@ def feed_mention_authors(spark: SparkSession, folder: str) -> DataFrame:
     """Mentions per author, matching handles case-insensitively: (user_id, handle, mentions)."""
     tweets = _feed(spark, folder, "text")
     return mention_counts_by_author(tweets, read_table(spark, folder, AUTHORS_TABLE))
+
+
+WORD_COUNT_BY_AUTHOR_LANG_SQL = r"""
+WITH latest AS (SELECT user_id, profile_lang FROM (
+    SELECT user_id, profile_lang, row_number() OVER (PARTITION BY user_id ORDER BY snapshot_at DESC, handle) AS rn
+    FROM authors) WHERE rn = 1),
+tok AS (SELECT user_id, unnest(regexp_extract_all(coalesce(text, ''), '[^ \t\n\x0B\f\r]+')) AS word FROM tweet_feed)
+SELECT l.profile_lang, t.word, count(*) AS cnt
+FROM tok t LEFT JOIN latest l USING (user_id)
+GROUP BY l.profile_lang, t.word
+"""
+
+
+def feed_word_count_by_author_lang(spark: SparkSession, folder: str) -> DataFrame:
+    """Word occurrences per author profile language: (profile_lang, word, cnt).
+
+    The profile language is the one of the author's latest snapshot; tweets of
+    authors without a snapshot or without a profile language count under a
+    null profile_lang. Words are counted per (user_id, word) before the join,
+    so the join carries one row per author and word, and the automated
+    account's repeated messages collapse before any shuffle.
+    """
+    per_user = word_count(_feed(spark, folder, "user_id", "text"), by=["user_id"])
+    profiles = latest_profiles(read_table(spark, folder, AUTHORS_TABLE)).select("user_id", "profile_lang")
+    joined = join_dimension(per_user, profiles, ["user_id"], "left")
+    return joined.groupBy("profile_lang", "word").agg(F.sum("cnt").cast("long").alias("cnt"))

@@ -14,11 +14,21 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def configured_checkpoint_dir(spark: SparkSession) -> str | None:
+    """The checkpoint folder the session names, applying ``spark.checkpoint.dir`` if needed."""
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir()
+    if not root:
+        named = sc.getConf().get("spark.checkpoint.dir") or spark.conf.get("spark.checkpoint.dir", None)
+        if named:
+            sc.setCheckpointDir(named)
+            root = sc.getCheckpointDir()
+    return root
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder; raises when none is configured."""
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir")
+    root = configured_checkpoint_dir(spark)
     if not root:
         raise ValueError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
     return root.rstrip("/")
