@@ -91,11 +91,13 @@ SEQUENCES = [
 ]
 
 
+@pytest.mark.parametrize("limit", [2_000_000, 0])
 @pytest.mark.parametrize("chunks", [1, 2, 5])
 @pytest.mark.parametrize("values,expected", SEQUENCES)
-def test_median_sequences(spark, values, expected, chunks):
+def test_median_sequences(spark, values, expected, chunks, limit):
     df = spark.createDataFrame([(i + 1, v) for i, v in enumerate(values)], "id bigint, value bigint")
-    got = [r["median"] for r in running_median(df, ["id"], "value", chunks=chunks).orderBy("id").collect()]
+    result = running_median(df, ["id"], "value", chunks=chunks, max_broadcast_rows=limit)
+    got = [r["median"] for r in result.orderBy("id").collect()]
     assert got == [float(e) for e in expected]
 
 
@@ -107,13 +109,15 @@ def test_running_median_random_groups_with_nulls(spark):
         value = None if rng.random() < 0.05 else rng.randint(0, 50)
         rows.append((group, i * 3 + rng.randint(0, 2), value))
     df = spark.createDataFrame(rows, "g string, k bigint, value bigint")
-    for chunks in (1, 4, 13):
-        def key(r):
-            return (r[0] or "", r[1])
+    def key(r):
+        return (r[0] or "", r[1])
 
-        got = sorted((tuple(r) for r in running_median(df, ["k"], "value", by=["g"], chunks=chunks).collect()), key=key)
-        ref = sorted((tuple(r) for r in running_median_reference(df, ["k"], "value", by=["g"]).collect()), key=key)
-        assert got == ref
+    ref = sorted((tuple(r) for r in running_median_reference(df, ["k"], "value", by=["g"]).collect()), key=key)
+    for chunks in (1, 4, 13):
+        # Broadcast starting histograms, and the cogroup path beyond the limit.
+        for limit in (2_000_000, 0):
+            result = running_median(df, ["k"], "value", by=["g"], chunks=chunks, max_broadcast_rows=limit)
+            assert sorted((tuple(r) for r in result.collect()), key=key) == ref
 
 
 def test_running_median_with_initial_histogram(spark):

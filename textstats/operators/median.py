@@ -14,8 +14,10 @@ so the work is split into contiguous chunks of the (group, order) sequence:
    for each later slice the histogram of everything before it. Only values
    that occur produce rows, so this table has at most ``chunks * V`` rows for
    V distinct values, independent of the number of rows.
-4. Cogroup each slice's rows with its starting histogram and run the
-   vectorised kernel (:mod:`textstats.operators.median_kernel`).
+4. Run the vectorised kernel (:mod:`textstats.operators.median_kernel`) on
+   each slice with its starting histogram: in place on the written slices
+   when the histogram table is measured small enough to broadcast, else by
+   cogrouping rows and histograms by slice.
 
 No step gathers rows in one task: the largest unit is one slice, whose size is
 the row count divided by ``chunks``. A hot group (one author with a third of
@@ -38,6 +40,7 @@ from textstats.operators.median_kernel import group_starts, running_medians
 from textstats.operators.numbering import default_parallelism, materialize
 
 ROWS_PER_CHUNK = 2_000_000
+MAX_BROADCAST_ROWS = 2_000_000
 
 
 def histogram(df: DataFrame, value_col: str = "cnt", by: Sequence[str] = ()) -> DataFrame:
@@ -78,6 +81,7 @@ def running_median(
     chunks: int | None = None,
     initial: DataFrame | None = None,
     rows_per_chunk: int = ROWS_PER_CHUNK,
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Exact running median of ``value_col`` in ``order``, restarting per ``by`` group.
 
@@ -158,16 +162,60 @@ def running_median(
     out_schema = T.StructType(key_fields + [T.StructField(out_col, T.DoubleType(), True)])
     n_by = len(by)
 
-    def per_chunk(part: pd.DataFrame, start: pd.DataFrame) -> pd.DataFrame:
-        if part.empty:
-            return pd.DataFrame({f.name: pd.Series([], dtype=object) for f in out_schema.fields})
+    def medians_of(part: pd.DataFrame, base_v: np.ndarray, base_f: np.ndarray) -> pd.DataFrame:
         part = part.sort_values(keys, na_position="first", kind="stable").reset_index(drop=True)
         starts = group_starts([part[c].to_numpy() for c in by]) if n_by else np.zeros(len(part), dtype=np.int64)
-        med = running_medians(part["_v"].to_numpy(dtype=np.int64), starts, start["_base_v"].to_numpy(), start["_base_f"].to_numpy())
+        med = running_medians(part["_v"].to_numpy(dtype=np.int64), starts, base_v, base_f)
         result = part[keys].copy()
         result[out_col] = med
         return result
 
+    # The starting histograms are a summary: at most chunks x distinct values
+    # rows. Measured under the limit, they are broadcast and each written
+    # slice (one checkpoint partition per chunk) is processed where it lies,
+    # with no second shuffle of the rows. Otherwise rows and histograms are
+    # cogrouped by chunk.
+    base = base.persist()
+    try:
+        n_base = base.count()
+        if n_base <= max_broadcast_rows:
+            table = base.select("_chunk", "_base_v", "_base_f").toArrow()
+            chunk_ids = table.column("_chunk").to_numpy()
+            base_v = table.column("_base_v").to_numpy()
+            base_f = table.column("_base_f").to_numpy()
+            order_idx = np.argsort(chunk_ids, kind="stable")
+            chunk_ids, base_v, base_f = chunk_ids[order_idx], base_v[order_idx], base_f[order_idx]
+            bounds_at = np.flatnonzero(np.diff(chunk_ids)) + 1
+            starts_by_chunk = {
+                int(c[0]): (v, f)
+                for c, v, f in zip(np.split(chunk_ids, bounds_at), np.split(base_v, bounds_at), np.split(base_f, bounds_at))
+                if len(c)
+            }
+        else:
+            starts_by_chunk = None
+    finally:
+        base.unpersist()
+
+    if starts_by_chunk is not None:
+        shared = df.sparkSession.sparkContext.broadcast(starts_by_chunk)
+
+        def per_slice(batches):
+            frames = [b for b in batches if not b.empty]
+            if not frames:
+                return
+            part = pd.concat(frames, ignore_index=True)
+            empty = np.empty(0, dtype=np.int64)
+            for chunk, rows_of_chunk in part.groupby("_chunk", sort=False):
+                vals, freqs = shared.value.get(int(chunk), (empty, empty))
+                yield medians_of(rows_of_chunk, np.asarray(vals, dtype=np.int64), np.asarray(freqs, dtype=np.int64))
+
+        return sliced.mapInPandas(per_slice, out_schema)
+
+    def per_chunk(part: pd.DataFrame, start: pd.DataFrame) -> pd.DataFrame:
+        if part.empty:
+            return pd.DataFrame({f.name: pd.Series([], dtype=object) for f in out_schema.fields})
+        return medians_of(part, start["_base_v"].to_numpy(), start["_base_f"].to_numpy())
+
     return sliced.groupBy("_chunk").cogroup(base.groupBy("_chunk")).applyInPandas(per_chunk, out_schema)
 
 
