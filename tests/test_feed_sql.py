@@ -43,6 +43,7 @@ CASES = [
     (feed.feed_dedup, feed.DEDUP_FEED_SQL),
     (feed.feed_mention_authors, feed.MENTION_AUTHORS_SQL),
     (feed.feed_word_count_by_author_lang, feed.WORD_COUNT_BY_AUTHOR_LANG_SQL),
+    (feed.feed_running_median_per_source, feed.RUNNING_MEDIAN_PER_SOURCE_SQL),
 ]
 
 
@@ -60,6 +61,7 @@ def test_feed_job_matches_sql(spark, small_dir, job, sql):
         (feed.feed_running_median_by_created, feed.RUNNING_MEDIAN_BY_CREATED_SQL),
         (feed.feed_word_count_report, feed.WORD_COUNT_REPORT_SQL),
         (feed.feed_mention_authors, feed.MENTION_AUTHORS_SQL),
+        (feed.feed_running_median_per_source, feed.RUNNING_MEDIAN_PER_SOURCE_SQL),
     ],
     ids=lambda x: getattr(x, "__name__", "sql"),
 )

@@ -621,3 +621,24 @@ def feed_word_count_by_author_lang(spark: SparkSession, folder: str) -> DataFram
     profiles = latest_profiles(read_table(spark, folder, AUTHORS_TABLE)).select("user_id", "profile_lang")
     joined = join_dimension(per_user, profiles, ["user_id"], "left")
     return joined.groupBy("profile_lang", "word").agg(F.sum("cnt").cast("long").alias("cnt"))
+
+
+RUNNING_MEDIAN_PER_SOURCE_SQL = r"""
+WITH uw AS (
+  SELECT source, line_no, count(DISTINCT word) AS cnt FROM (
+    SELECT source, line_no, unnest(regexp_extract_all(coalesce(text, ''), '[^ \t\n\x0B\f\r]+')) AS word FROM tweet_feed)
+  GROUP BY source, line_no)
+SELECT source, line_no,
+       CAST(median(cnt) OVER (PARTITION BY source ORDER BY line_no ROWS UNBOUNDED PRECEDING) AS DOUBLE) AS median
+FROM uw
+"""
+
+
+def feed_running_median_per_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Running median within each posting client (null its own): (source, line_no, median).
+
+    One automated client carries a large share of the feed; like any hot
+    group it is cut across many slices of the running median.
+    """
+    uw = unique_words(_feed_tweets(spark, folder, "source"), "line_no", keep=["source"])
+    return running_median(uw, ["line_no"], "cnt", by=["source"])
