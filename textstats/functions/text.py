@@ -75,9 +75,3 @@ def utc_day(ts: str | Column) -> Column:
     """UTC calendar date of a timestamp, whatever the session time zone."""
     micros_per_day = 86_400 * 1_000_000
     return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(micros_per_day)).cast("int"))
-
-
-def utc_hour(ts: str | Column) -> Column:
-    """Start of the UTC hour of a timestamp."""
-    micros_per_hour = 3_600 * 1_000_000
-    return F.timestamp_micros(F.floor(F.unix_micros(_col(ts)) / F.lit(micros_per_hour)) * F.lit(micros_per_hour))

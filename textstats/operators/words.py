@@ -130,17 +130,6 @@ def register_tokens(
     return toks
 
 
-def sorted_with_pos(df: DataFrame, order: Sequence[str], pos_col: str = "pos") -> DataFrame:
-    """Rows in ``order`` numbered from 1 in a ``pos`` column, computed at scale.
-
-    Uses :func:`textstats.operators.numbering.number_rows` (range partitioning
-    plus per-partition offsets), never a single-partition window.
-    """
-    from textstats.operators.numbering import number_rows
-
-    return number_rows(df, order, id_col=pos_col)
-
-
 def top_k(counts: DataFrame, k: int, by: Sequence[str] = (), rank_col: str = "rank") -> DataFrame:
     """The ``k`` rows with the highest ``cnt`` per group, ties by word ascending.
 
