@@ -7,7 +7,7 @@ import statistics
 
 import pytest
 
-from textstats.operators.median import exact_median, histogram, running_median, running_median_reference
+from textstats.operators.median import exact_median, histogram, running_median, running_median_by_window
 from textstats.operators.numbering import number_rows
 from textstats.operators.words import drop_blank, token_stats, tokens, unique_words, word_count
 from textstats.plans import reports
@@ -112,7 +112,7 @@ def test_running_median_random_groups_with_nulls(spark):
     def key(r):
         return (r[0] or "", r[1])
 
-    ref = sorted((tuple(r) for r in running_median_reference(df, ["k"], "value", by=["g"]).collect()), key=key)
+    ref = sorted((tuple(r) for r in running_median_by_window(df, ["k"], "value", by=["g"]).collect()), key=key)
     for chunks in (1, 4, 13):
         # Broadcast starting histograms, and the cogroup path beyond the limit.
         for limit in (2_000_000, 0):

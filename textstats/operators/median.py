@@ -219,7 +219,7 @@ def running_median(
     return sliced.groupBy("_chunk").cogroup(base.groupBy("_chunk")).applyInPandas(per_chunk, out_schema)
 
 
-def running_median_reference(df: DataFrame, order: Sequence[str], value_col: str = "cnt", by: Sequence[str] = ()) -> DataFrame:
+def running_median_by_window(df: DataFrame, order: Sequence[str], value_col: str = "cnt", by: Sequence[str] = ()) -> DataFrame:
     """The same result as :func:`running_median` from one SQL window.
 
     ``percentile`` over a growing frame: simple but an unpartitioned window

@@ -22,7 +22,7 @@ from textstats.functions.text import (
     words,
 )
 from textstats.operators import approx
-from textstats.operators.checks import DataCheckError, first_offender
+from textstats.operators.checks import DEFAULT_MAXSIZE, DataCheckError, first_offender
 from textstats.operators.median import exact_median, histogram, running_median
 from textstats.operators.numbering import number_rows
 from textstats.operators.words import (
@@ -44,7 +44,7 @@ from textstats.operators.joins import join_dimension
 from textstats.operators.mentions import latest_profiles, mention_counts_by_author
 from textstats.sources.tables import AUTHORS_TABLE, first_copies, read_feed, read_table, spread
 
-MAXSIZE = 840  # upper end of the reference's median state: values 0..840
+MAXSIZE = DEFAULT_MAXSIZE
 
 # Shared DuckDB prelude: tweets, tokens, word counts, per-tweet distinct counts.
 FEED_PRELUDE_SQL = r"""
