@@ -174,27 +174,23 @@ def running_median(
     # rows. Measured under the limit, they are broadcast and each written
     # slice (one checkpoint partition per chunk) is processed where it lies,
     # with no second shuffle of the rows. Otherwise rows and histograms are
-    # cogrouped by chunk.
-    base = base.persist()
-    try:
-        n_base = base.count()
-        if n_base <= max_broadcast_rows:
-            table = base.select("_chunk", "_base_v", "_base_f").toArrow()
-            chunk_ids = table.column("_chunk").to_numpy()
-            base_v = table.column("_base_v").to_numpy()
-            base_f = table.column("_base_f").to_numpy()
-            order_idx = np.argsort(chunk_ids, kind="stable")
-            chunk_ids, base_v, base_f = chunk_ids[order_idx], base_v[order_idx], base_f[order_idx]
-            bounds_at = np.flatnonzero(np.diff(chunk_ids)) + 1
-            starts_by_chunk = {
-                int(c[0]): (v, f)
-                for c, v, f in zip(np.split(chunk_ids, bounds_at), np.split(base_v, bounds_at), np.split(base_f, bounds_at))
-                if len(c)
-            }
-        else:
-            starts_by_chunk = None
-    finally:
-        base.unpersist()
+    # cogrouped by chunk. The size check is one bounded collect: at most
+    # max_broadcast_rows + 1 rows reach the driver.
+    table = base.select("_chunk", "_base_v", "_base_f").limit(max_broadcast_rows + 1).toArrow()
+    if table.num_rows <= max_broadcast_rows:
+        chunk_ids = table.column("_chunk").to_numpy()
+        base_v = table.column("_base_v").to_numpy()
+        base_f = table.column("_base_f").to_numpy()
+        order_idx = np.argsort(chunk_ids, kind="stable")
+        chunk_ids, base_v, base_f = chunk_ids[order_idx], base_v[order_idx], base_f[order_idx]
+        bounds_at = np.flatnonzero(np.diff(chunk_ids)) + 1
+        starts_by_chunk = {
+            int(c[0]): (v, f)
+            for c, v, f in zip(np.split(chunk_ids, bounds_at), np.split(base_v, bounds_at), np.split(base_f, bounds_at))
+            if len(c)
+        }
+    else:
+        starts_by_chunk = None
 
     if starts_by_chunk is not None:
         shared = df.sparkSession.sparkContext.broadcast(starts_by_chunk)
