@@ -1,10 +1,16 @@
 """Streaming removal of redelivered tweets.
 
-A row is kept when no row with the same tweet id came before it. The state
-per tweet id is one flag, kept with ``applyInPandasWithState`` and no
-timeout, so a copy is dropped however late it comes. Within a micro-batch,
-the copies of an id are ordered by the order key and the first is kept
-(``dropDuplicates`` would keep whichever copy a task happens to see first).
+A row is kept when no row with the same tweet id came before it (smaller
+order key), however late the copy comes. Two steps, both per micro-batch:
+
+1. Rows are hash-partitioned on the tweet id, so all copies of an id in the
+   batch meet in one task; one vectorised pandas call per task keeps the
+   copy with the smallest order key (no Python call per id).
+2. Spark's native streaming deduplication keeps every id it has emitted as
+   state and drops ids seen in earlier batches. Its state holds keys only.
+
+``dropDuplicates`` alone would keep whichever copy of an id a task meets
+first inside a batch, which need not be the earliest one.
 """
 
 from __future__ import annotations
@@ -13,21 +19,19 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from textstats.operators.numbering import default_parallelism
 
 
 def first_copies_stream(stream: DataFrame, key: str = "tweet_id", order: str = "line_no") -> DataFrame:
     """Append-only stream of the first row per ``key``; all columns unchanged."""
-    schema = stream.schema
 
-    def keep_first(k: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(batches), ignore_index=True)
-        if state.exists:
+    def first_in_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        frames = [b for b in batches if not b.empty]
+        if not frames:
             return
-        first = pdf.loc[[pdf[order].idxmin()]]
-        state.update((True,))
-        yield first
+        pdf = pd.concat(frames, ignore_index=True)
+        yield pdf.sort_values(order, kind="stable").drop_duplicates(subset=[key], keep="first")
 
-    return stream.groupBy(key).applyInPandasWithState(
-        keep_first, schema, "seen boolean", "append", GroupStateTimeout.NoTimeout
-    )
+    by_key = stream.repartition(default_parallelism(stream), key)
+    return by_key.mapInPandas(first_in_task, stream.schema).dropDuplicates([key])
