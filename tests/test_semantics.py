@@ -120,10 +120,12 @@ def test_running_median_random_groups_with_nulls(spark):
             assert sorted((tuple(r) for r in result.collect()), key=key) == ref
 
 
-def test_running_median_with_initial_histogram(spark):
+@pytest.mark.parametrize("limit", [2_000_000, 1, 0])
+def test_running_median_with_initial_histogram(spark, limit):
     df = spark.createDataFrame([(1, 3), (2, 9), (3, 1)], "id bigint, v bigint")
     start = spark.createDataFrame([(5, 2), (7, 1)], "value bigint, freq bigint")
-    got = [r["median"] for r in running_median(df, ["id"], "v", initial=start, chunks=2).orderBy("id").collect()]
+    result = running_median(df, ["id"], "v", initial=start, chunks=2, max_broadcast_rows=limit)
+    got = [r["median"] for r in result.orderBy("id").collect()]
     base = [5, 5, 7]
     assert got == [float(statistics.median(base + [3, 9, 1][: i + 1])) for i in range(3)]
 

@@ -72,16 +72,19 @@ def heavy_hitters(df: DataFrame, col: str, support: float) -> DataFrame:
     """(word, cnt) for every value holding at least ``support`` of all rows.
 
     Counts are partial-aggregated per task before the shuffle, so the hot
-    words that dominate a feed are pre-summed where they are read; the total
-    is a one-row aggregate broadcast to the filter.
+    words that dominate a feed are pre-summed where they are read. The
+    counts are kept while their total is taken and the threshold applied;
+    the result, at most 1 / ``support`` rows, is written to the checkpoint
+    folder so the counts can be released.
     """
-    counts = df.groupBy(F.col(col).alias("word")).agg(F.count(F.lit(1)).alias("cnt"))
-    total = counts.agg(F.sum("cnt").alias("_total"))
-    return (
-        counts.crossJoin(F.broadcast(total))
-        .where(F.col("cnt") >= F.col("_total") * F.lit(support))
-        .select("word", "cnt")
-    )
+    from textstats.operators.numbering import materialize
+
+    counts = df.groupBy(F.col(col).alias("word")).agg(F.count(F.lit(1)).alias("cnt")).persist()
+    try:
+        total = counts.agg(F.sum("cnt")).first()[0] or 0
+        return materialize(counts.where(F.col("cnt") >= F.lit(total * support)).select("word", "cnt"))
+    finally:
+        counts.unpersist()
 
 
 def approx_running_median(

@@ -150,19 +150,31 @@ def running_median(
         )
     )
 
+    # Values seen before the first row (a stream's earlier batches) start
+    # every chunk. One row per distinct value: collected under the same
+    # bounded check and added inside the kernel; beyond the bound, Spark
+    # copies it to each chunk's start (chunks x values rows).
+    initial_v = initial_f = np.empty(0, dtype=np.int64)
     if initial is not None:
         if by:
             raise ValueError("an initial histogram applies to an ungrouped running median only")
-        # Every chunk starts from the earlier values too: chunks x V rows.
-        chunk_ids = bounds.select("_chunk")
         carried_in = initial.select(F.col("value").cast("long").alias("_base_v"), F.col("freq").cast("long").alias("_base_f"))
-        base = base.unionByName(chunk_ids.crossJoin(carried_in))
+        start_table = carried_in.limit(max_broadcast_rows + 1).toArrow()
+        if start_table.num_rows <= max_broadcast_rows:
+            initial_v = start_table.column("_base_v").to_numpy().astype(np.int64)
+            initial_f = start_table.column("_base_f").to_numpy().astype(np.int64)
+        else:
+            every_chunk = F.explode(F.sequence(F.lit(0), F.lit(n_chunks - 1))).alias("_chunk")
+            base = base.unionByName(carried_in.select(every_chunk, "_base_v", "_base_f"))
 
     key_fields = _key_schema(rows, keys)
     out_schema = T.StructType(key_fields + [T.StructField(out_col, T.DoubleType(), True)])
     n_by = len(by)
 
     def medians_of(part: pd.DataFrame, base_v: np.ndarray, base_f: np.ndarray) -> pd.DataFrame:
+        if len(initial_v):
+            base_v = np.concatenate([np.asarray(base_v, dtype=np.int64), initial_v])
+            base_f = np.concatenate([np.asarray(base_f, dtype=np.int64), initial_f])
         part = part.sort_values(keys, na_position="first", kind="stable").reset_index(drop=True)
         starts = group_starts([part[c].to_numpy() for c in by]) if n_by else np.zeros(len(part), dtype=np.int64)
         med = running_medians(part["_v"].to_numpy(dtype=np.int64), starts, base_v, base_f)
