@@ -61,12 +61,17 @@ def _second_half(spark, folder):
 
 def test_running_median_stream_restart(spark, landed, scratch_dir):
     sink, ck = f"{scratch_dir}/out", f"{scratch_dir}/ck"
+    sink_k, ck_k = f"{scratch_dir}/out-keyed", f"{scratch_dir}/ck-keyed"
     for step in range(2):
         if step == 1:
             _second_half(spark, landed)
         stream = median.unique_counts_stream(_stream(spark, landed))
-        words.run_append_stream(median.running_median_stream(stream, ["line_no"], "cnt"), sink, ck)
-    got = sorted(tuple(r) for r in spark.read.parquet(sink).select("line_no", "median").collect())
+        median.run_running_median(spark, stream, ["line_no"], "cnt", sink, ck)
+        # The same through keyed state, with a single key.
+        keyed = median.unique_counts_stream(_stream(spark, landed))
+        words.run_append_stream(median.running_median_stream(keyed, ["line_no"], "cnt"), sink_k, ck_k)
+    got = sorted(tuple(r) for r in read_versions(spark, sink, "line_no bigint, median double").collect())
+    assert got == sorted(tuple(r) for r in spark.read.parquet(sink_k).select("line_no", "median").collect())
     seen, expected = [], []
     for ln, _, c in _uniques(ROWS):
         seen.append(c)

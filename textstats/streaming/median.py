@@ -1,12 +1,16 @@
 """Streaming running medians.
 
-Tweets that arrive as a stream of rows (a table source) keep a histogram of
-unique-word counts as Structured Streaming state with
-``applyInPandasWithState``: the state grows with the number of distinct
-counts, not with rows, so it needs no timeout or watermark. Within a
+The state is a histogram of unique-word counts: it grows with the number of
+distinct counts, not with rows, so it needs no timeout or watermark. Within a
 micro-batch rows are processed in order of the order key, and across batches
-in arrival order; earlier output is never revised. Keyed by a constant this
-gives the global running median, keyed by an author the per-author one.
+in arrival order; earlier output is never revised.
+
+* Per author (``running_median_stream`` with ``by``): one histogram per
+  author as Structured Streaming state with ``applyInPandasWithState``; an
+  author's rows of one micro-batch are one vectorised call.
+* Global (``MedianBatches``): a single histogram would put every row of a
+  batch in one state group, so each micro-batch instead runs the distributed
+  running median in ``foreachBatch``, started from the stored histogram.
 
 Lines of files landing in a folder have no order key until they are numbered,
 which needs ids that streaming frames cannot assign, so that job works per
@@ -152,6 +156,58 @@ class FileMedianBatches:
             lines.unpersist()
 
 
+class MedianBatches:
+    """``foreachBatch`` handler: global running median of a table stream, distributed per batch.
+
+    Each micro-batch is one exact running median over the batch's rows in
+    ``order`` (range slices across tasks, see
+    :func:`textstats.operators.median.running_median`), started from the
+    histogram of all earlier batches. ``state_root`` keeps that histogram
+    (one row per distinct value) per batch id; ``sink_root`` receives
+    (*order, median) per batch id, so a replayed batch rewrites the same
+    output from the same state.
+    """
+
+    def __init__(self, spark: SparkSession, sink_root: str, state_root: str, order: Sequence[str], value_col: str = "cnt"):
+        self.spark = spark
+        self.sink_root = sink_root
+        self.state_root = state_root
+        self.order = list(order)
+        self.value_col = value_col
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = self.spark
+        prev_hist = tables.read_latest(spark, f"{self.state_root}/hist", "value bigint, freq bigint", batch_id)
+        rows = batch.select(*self.order, F.col(self.value_col).cast("long").alias("_v")).where(F.col("_v").isNotNull())
+        rows = rows.persist()
+        try:
+            meds = running_median(rows, self.order, "_v", initial=prev_hist)
+            tables.write_version(meds, self.sink_root, batch_id)
+            hist = (
+                rows.groupBy(F.col("_v").alias("value")).agg(F.count(F.lit(1)).alias("freq"))
+                .unionByName(prev_hist)
+                .groupBy("value")
+                .agg(F.sum("freq").cast("long").alias("freq"))
+            )
+            tables.write_version(hist, f"{self.state_root}/hist", batch_id)
+        finally:
+            rows.unpersist()
+
+
+def run_running_median(
+    spark: SparkSession, stream: DataFrame, order: Sequence[str], value_col: str, sink_root: str, checkpoint: str
+) -> None:
+    """Process all available input of ``stream`` (resuming from ``checkpoint``) and stop."""
+    handler = MedianBatches(spark, sink_root, f"{checkpoint}/state", order, value_col)
+    query = (
+        stream.writeStream.foreachBatch(handler)
+        .option("checkpointLocation", f"{checkpoint}/progress")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+
+
 def file_lines_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
     """Streaming lines of text files landing anywhere under ``folder``, with file metadata."""
     return (
