@@ -120,6 +120,17 @@ def test_running_median_random_groups_with_nulls(spark):
             assert sorted((tuple(r) for r in result.collect()), key=key) == ref
 
 
+def test_running_median_null_numeric_group(spark):
+    rows = [(None, 1, 4), (None, 2, 8), (7, 3, 1), (None, 4, 6), (7, 5, 3), (None, 6, 2)]
+    df = spark.createDataFrame(rows, "g bigint, k bigint, v bigint")
+    for limit in (2_000_000, 0):
+        got = sorted(
+            (tuple(r) for r in running_median(df, ["k"], "v", by=["g"], chunks=2, max_broadcast_rows=limit).collect()),
+            key=lambda r: r[1],
+        )
+        assert got == [(None, 1, 4.0), (None, 2, 6.0), (7, 3, 1.0), (None, 4, 6.0), (7, 5, 2.0), (None, 6, 5.0)]
+
+
 @pytest.mark.parametrize("limit", [2_000_000, 1, 0])
 def test_running_median_with_initial_histogram(spark, limit):
     df = spark.createDataFrame([(1, 3), (2, 9), (3, 1)], "id bigint, v bigint")

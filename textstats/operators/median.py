@@ -113,7 +113,7 @@ def running_median(
         bounds = sliced.groupBy("_chunk").agg(F.min(group).alias("_first"), F.max(group).alias("_last"))
     else:
         bounds = sliced.groupBy("_chunk").agg(F.lit(0).alias("_first"), F.lit(0).alias("_last"))
-    # One row per non-empty chunk (a configured, small number). A chunk
+    # One row per non-empty chunk (rows / rows_per_chunk: small). A chunk
     # "carries" when its last group is the first group of the next non-empty
     # chunk. Consecutive carrying chunks with the same last group form a run:
     # one group's span. The run ends at the chunk after its last carrier.
@@ -179,6 +179,10 @@ def running_median(
         starts = group_starts([part[c].to_numpy() for c in by]) if n_by else np.zeros(len(part), dtype=np.int64)
         med = running_medians(part["_v"].to_numpy(dtype=np.int64), starts, base_v, base_f)
         result = part[keys].copy()
+        for f in key_fields:
+            # Nullable integer keys arrive as floats; keep them integers.
+            if isinstance(f.dataType, T.IntegralType) and result[f.name].dtype.kind == "f":
+                result[f.name] = result[f.name].astype("Int64")
         result[out_col] = med
         return result
 

@@ -126,6 +126,9 @@ def group_starts(keys: list[np.ndarray]) -> np.ndarray:
             prev = k[:-1]
             cur = k[1:]
             diff = np.array([not _same(a, b) for a, b in zip(prev, cur)], dtype=bool)
+        elif k.dtype.kind == "f":
+            same = (k[1:] == k[:-1]) | (np.isnan(k[1:]) & np.isnan(k[:-1]))
+            diff = ~same
         else:
             diff = k[1:] != k[:-1]
         change[1:] |= diff
