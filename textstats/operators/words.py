@@ -123,6 +123,10 @@ def register_tokens(
     """
     if not view_name or not view_name.replace("_", "").isalnum():
         raise ValueError(f"invalid view name: {view_name!r}")
+    spark = tweets.sparkSession
+    if spark.catalog.tableExists(view_name):
+        # Release a table kept under the same name by an earlier call.
+        spark.catalog.uncacheTable(view_name)
     toks = tokens(tweets, id_col, text_col)
     if keep:
         toks = toks.persist()
