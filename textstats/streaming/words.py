@@ -21,6 +21,15 @@ from textstats.functions.text import words
 from textstats.streaming import tables
 
 
+# Hourly word counts when no row arrives later than the watermark allows
+# (DuckDB dialect, over the feed table): the final upserted table equals it.
+HOURLY_WORD_COUNT_SQL = r"""
+SELECT date_trunc('hour', timezone('UTC', created_at)) AS hour, word, count(*) AS cnt FROM (
+  SELECT created_at, unnest(regexp_extract_all(coalesce(text, ''), '[^ \t\n\x0B\f\r]+')) AS word FROM tweet_feed)
+GROUP BY 1, 2
+"""
+
+
 def word_counts_stream(stream: DataFrame, text_col: str = "text") -> DataFrame:
     """Streaming (word, cnt) totals; use with output mode ``update``."""
     return (
