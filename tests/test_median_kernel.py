@@ -21,7 +21,10 @@ def test_kernel_matches_prefix_median(rows, base):
     groups = np.array([g for g, _ in rows])
     values = np.array([v for _, v in rows], dtype=np.int64)
     starts = group_starts([groups])
-    got = running_medians(values, starts, np.array([v for v, _ in base]), np.array([f for _, f in base]))
+    base_v, base_f = np.array([v for v, _ in base]), np.array([f for _, f in base])
+    got = running_medians(values, starts, base_v, base_f)
+    for method in ("direct", "wavelet"):
+        assert list(running_medians(values, starts, base_v, base_f, method=method)) == list(got)
     for i in range(len(rows)):
         seen = list(values[starts[i] : i + 1])
         if starts[i] == 0:

@@ -17,17 +17,45 @@ from __future__ import annotations
 import numpy as np
 
 
+# Small inputs (rows x candidate values up to this size) use one cumulative
+# comparison matrix instead of the wavelet matrix, whose fixed cost per bit
+# level dominates for a handful of rows (a stream's per-key calls).
+DIRECT_LIMIT = 50_000
+
+
+def _direct_middles(values, group_start, base_values, base_freqs):
+    n = values.shape[0]
+    order = np.argsort(base_values, kind="stable")
+    base_values, base_freqs = base_values[order], base_freqs[order]
+    cand = np.unique(np.concatenate([values, base_values]))
+    base_le = np.concatenate([[0], np.cumsum(base_freqs)])[np.searchsorted(base_values, cand, side="right")]
+    hits = (values[:, None] <= cand[None, :]).astype(np.int64)
+    prefix_le = np.cumsum(hits, axis=0)
+    # Rows of later groups must not count earlier groups' rows.
+    before = np.where(group_start > 0, group_start - 1, 0)
+    prefix_le = prefix_le - np.where((group_start > 0)[:, None], prefix_le[before], 0)
+    uses_base = group_start == 0
+    total_le = prefix_le + np.where(uses_base[:, None], base_le[None, :], 0)
+    count = np.arange(n) - group_start + 1 + np.where(uses_base, int(base_freqs.sum()), 0)
+    lower = cand[np.argmax(total_le >= ((count + 1) // 2)[:, None], axis=1)]
+    upper = cand[np.argmax(total_le >= (count // 2 + 1)[:, None], axis=1)]
+    return lower, upper
+
+
 def running_middles(
     values: np.ndarray,
     group_start: np.ndarray,
     base_values: np.ndarray | None = None,
     base_freqs: np.ndarray | None = None,
+    *,
+    method: str = "auto",
 ) -> tuple[np.ndarray, np.ndarray]:
     """Lower and upper middle after each row.
 
     ``values``: int64 array in processing order. ``group_start[i]``: index of
     the first row of row i's group (rows of a group are consecutive). The base
-    histogram applies to the group that starts at row 0 only.
+    histogram applies to the group that starts at row 0 only. ``method`` is
+    "auto", "direct" (small inputs) or "wavelet".
     """
     values = np.asarray(values, dtype=np.int64)
     n = values.shape[0]
@@ -42,6 +70,9 @@ def running_middles(
         base_values = np.asarray(base_values, dtype=np.int64)
         base_freqs = np.asarray(base_freqs, dtype=np.int64)
 
+    if method == "direct" or (method == "auto" and n * (n + base_values.shape[0]) <= DIRECT_LIMIT):
+        return _direct_middles(values, group_start, base_values, base_freqs)
+
     domain, codes = np.unique(np.concatenate([values, base_values]), return_inverse=True)
     codes = codes.astype(np.int64)
     row_codes = codes[:n]
@@ -107,9 +138,11 @@ def running_medians(
     group_start: np.ndarray,
     base_values: np.ndarray | None = None,
     base_freqs: np.ndarray | None = None,
+    *,
+    method: str = "auto",
 ) -> np.ndarray:
     """Running median (mean of the two middles) after each row, as float64."""
-    lower, upper = running_middles(values, group_start, base_values, base_freqs)
+    lower, upper = running_middles(values, group_start, base_values, base_freqs, method=method)
     return (lower.astype(np.float64) + upper.astype(np.float64)) / 2.0
 
 

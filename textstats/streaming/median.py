@@ -71,19 +71,26 @@ def running_median_stream(
     out_schema = T.StructType(out_fields)
 
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(batches), ignore_index=True).sort_values(order, kind="stable")
+        # Called once per key and batch: plain numpy, few pandas objects.
+        frames = list(batches)
+        pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        if len(order) == 1:
+            idx = np.argsort(pdf[order[0]].to_numpy(), kind="stable")
+        else:
+            idx = pdf.sort_values(order, kind="stable").index.to_numpy()
+            idx = pdf.index.get_indexer(idx)
         if state.exists:
             vals, freqs = state.get
             vals = np.asarray(vals, dtype=np.int64)
             freqs = np.asarray(freqs, dtype=np.int64)
         else:
             vals = freqs = np.empty(0, dtype=np.int64)
-        values = pdf["_v"].to_numpy(dtype=np.int64)
+        values = pdf["_v"].to_numpy(dtype=np.int64)[idx]
         med = running_medians(values, np.zeros(len(values), dtype=np.int64), vals, freqs)
         state.update(_merge_hist(vals, freqs, values))
-        result = pdf[cols].copy()
-        result[out_col] = med
-        yield result
+        out = {c: pdf[c].to_numpy()[idx] for c in cols}
+        out[out_col] = med
+        yield pd.DataFrame(out)
 
     return rows.groupBy(*key_cols).applyInPandasWithState(
         step, out_schema, HIST_STATE, "append", GroupStateTimeout.NoTimeout
