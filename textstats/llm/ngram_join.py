@@ -193,3 +193,9 @@ def ngram_jaccard_join(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     classes = nodes.select("node", "copies", "doc_id").join(linked, "node", "left")
     classes = classes.select("node", F.coalesce("first", "doc_id").alias("component_id"), (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
     return rows.select("doc_id", "n_shingles", "node").join(classes, "node").select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs``, unchanged, less those linked with a document of a smaller doc_id, directly or over others."""
+    joined = ngram_jaccard_join(docs, words, percent)
+    return join_narrow(docs, joined.where("doc_id != component_id").select("doc_id").distinct(), "doc_id", "left_anti")
