@@ -38,8 +38,9 @@ _ROW = "doc_id long, n_shingles long, node long, grams array<long>"
 
 def _rows(words: int, percent: int):
     """Function from (doc_id, text) batches to set size, set identity and the lowest n-grams."""
-    # Expected to hold the 1 + n - percent * n / 100 columns a row needs, with a quarter to spare.
-    limit = np.uint64(int((100 - percent) / 80 * 2**64)) if percent > 20 else np.uint64(2**64 - 1)
+    # A row needs 1 + n - percent * n / 100 columns. With over twice as many, rows that share
+    # half of their n-grams with others still show enough of their own to leave.
+    limit = np.uint64(min(2**64 - 1, int((100 - percent) / 40 * 2**64)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -61,20 +62,23 @@ def _rows(words: int, percent: int):
     return run
 
 
-def _candidates(nodes: DataFrame, percent: int) -> DataFrame:
-    """Edges (a, b) that join all rows sharing one of their rarest possible columns."""
-    need = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
-    grams = nodes.select("node", need.alias("need"), F.size("grams").alias("held"), F.explode("grams").alias("gram"))
+def _candidates(grams: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
+    """Edges (a, b) that join all rows sharing one of their rarest possible columns.
+
+    ``grams`` has (doc_id, gram), ``rows`` each row's size n and how many grams it ``held``.
+    """
     # What only one row has cannot be shared; it still counts among the row's rarest columns.
     shared = grams.withColumn("rows", F.count("*").over(Window.partitionBy("gram"))).where("rows > 1")
-    by_row = Window.partitionBy("node")
+    need = (F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100) + 1).alias("need")
+    by_row = Window.partitionBy("doc_id")
     rarest = (
-        shared.withColumn("alone", F.col("held") - F.count("*").over(by_row))
+        shared.join(rows.select("doc_id", "held", need), "doc_id")
+        .withColumn("alone", F.col("held") - F.count("*").over(by_row))
         .withColumn("rank", F.row_number().over(by_row.orderBy("rows", "gram")))
         .where("rank <= need - alone")
     )
-    first = F.min("node").over(Window.partitionBy("gram"))
-    return rarest.select(F.col("node").alias("a"), first.alias("b")).where("a != b").distinct()
+    first = F.min("doc_id").over(Window.partitionBy("gram"))
+    return rarest.select(F.col("doc_id").alias("a"), first.alias("b")).where("a != b").distinct()
 
 
 def overlap_links(sets: list[np.ndarray], percent: int, side: np.ndarray | None = None) -> np.ndarray:
@@ -120,22 +124,24 @@ def overlap_links(sets: list[np.ndarray], percent: int, side: np.ndarray | None
 
 
 def _multiply(words: int, percent: int):
-    """Function from the rows of one tile pair to (node, root, links): links found, joined up."""
+    """Function from the rows of one tile pair to (doc_id, root, links): links found, joined up."""
 
     def run(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
-        node = table["node"].to_numpy()
+        # A doc_id on several rows brings its text as often; one of them will do.
+        _, once = np.unique(table["doc_id"].to_numpy(), return_index=True)
+        table = table.take(once).combine_chunks()
+        docs = table["doc_id"].to_numpy()
         texts = [t for c in table["text"].chunks for t in as_bytes(c)]
         links = overlap_links(list(shingle_sets(texts, words)), percent, table["tile"].to_numpy())
         found = links.any(1)
-        root = node.copy()
+        root = docs.copy()
         while True:
             low = np.minimum(root, np.where(links, root[None, :], np.iinfo(np.int64).max).min(1))
             if (low == root).all():
                 break
             root = low
         weight = links @ table["copies"].to_numpy()
-        return pa.table({"node": node[found], "root": root[found], "links": weight[found].astype(np.int64)})
+        return pa.table({"doc_id": docs[found], "root": root[found], "links": weight[found].astype(np.int64)})
 
     return run
 
@@ -156,43 +162,36 @@ def ngram_jaccard_join(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     scratch = Scratch(docs.sparkSession, "ngram-join")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     rows = scratch.save(docs.mapInArrow(_rows(words, percent), _ROW), "rows")
-    nodes = (
-        rows.groupBy("node")
-        .agg(F.min(F.struct("doc_id", "n_shingles", "grams")).alias("r"), F.count("*").alias("copies"))
-        .select("node", "copies", F.col("r.doc_id").alias("doc_id"), F.col("r.n_shingles").alias("n"), F.col("r.grams").alias("grams"))
-    )
-    nodes = scratch.save(nodes, "nodes")
-    near = connected_components(scratch.save(_candidates(nodes, percent), "candidates"), scratch, "near")
+    # Copies with equal sets are one row of the matrix, known by their smallest doc_id.
+    same = rows.groupBy("node").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
+    alike = rows.select("doc_id", "n_shingles", F.size("grams").alias("held"), "node").join(same, "node").drop("node")
+    alike = scratch.save(alike, "alike")
+    single = alike.where("doc_id = first").dropDuplicates(["doc_id"])
+    distinct = join_narrow(rows.select("doc_id", "grams"), alike.where("doc_id != first").select("doc_id"), "doc_id", "left_anti")
+    grams = distinct.select("doc_id", F.explode("grams").alias("gram"))
+    near = connected_components(scratch.save(_candidates(grams, single, percent), "candidates"), scratch, "near")
+    scratch.drop("rows")
 
     # Candidate classes, cut into tiles; a row joins its tile with every tile of its class.
     low = near.select("low").distinct()
-    member = near.select("node", F.col("low").alias("class")).union(low.select("low", "low"))
-    member = scratch.save(member.join(nodes.select("node", "copies", "doc_id", "n"), "node"), "members")
+    member = near.select(F.col("node").alias("doc_id"), F.col("low").alias("class")).union(low.select("low", "low"))
+    member = scratch.save(member.join(single.select("doc_id", "copies", "n_shingles"), "doc_id"), "members")
     tiles = member.groupBy("class").agg(
-        F.ceil(F.greatest(F.count("*") / TILE_ROWS, F.sum("n") / TILE_GRAMS)).cast("int").alias("tiles")
-    )
-    placed = member.join(tiles, "class").withColumn("tile", F.pmod(F.xxhash64("node"), "tiles").cast("int"))
-    placed = scratch.save(placed.select("doc_id", "node", "copies", "class", "tile", "tiles"), "placed")
-    texts = join_narrow(docs, placed, "doc_id").dropDuplicates(["node"])
-    pairs = texts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).select(
-        "node", "copies", "text", "tile", "class", F.least("tile", "other").alias("i"), F.greatest("tile", "other").alias("j")
+        F.ceil(F.greatest(F.count("*") / TILE_ROWS, F.sum("n_shingles") / TILE_GRAMS)).cast("int").alias("tiles")
     )
-    links = pairs.groupBy("class", "i", "j").applyInArrow(_multiply(words, percent), "node long, root long, links long")
+    placed = member.join(tiles, "class").withColumn("tile", F.pmod(F.xxhash64("doc_id"), "tiles").cast("int"))
+    placed = scratch.save(placed.select("doc_id", "copies", "class", "tile", "tiles"), "placed")
+    pairs = join_narrow(docs, placed, "doc_id").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    pairs = pairs.select("doc_id", "copies", "text", "tile", "class", F.least("tile", "other").alias("i"), F.greatest("tile", "other").alias("j"))
+    links = pairs.groupBy("class", "i", "j").applyInArrow(_multiply(words, percent), "doc_id long, root long, links long")
     links = scratch.save(links, "links")
 
-    joined = connected_components(links.select(F.col("node").alias("a"), F.col("root").alias("b")), scratch, "joined")
-    number = links.groupBy("node").agg(F.sum("links").alias("links"))
-    linked = (
-        number.join(joined, "node", "left")
-        .join(nodes.select("node", "doc_id"), "node")
-        .select("node", "links", "doc_id", F.coalesce("low", "node").alias("root"))
+    joined = connected_components(links.select(F.col("doc_id").alias("a"), F.col("root").alias("b")), scratch, "joined")
+    linked = links.groupBy("doc_id").agg(F.sum("links").alias("links")).join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    linked = linked.withColumnRenamed("doc_id", "first")
+    return alike.join(linked, "first", "left").select(
+        "doc_id", "n_shingles", F.coalesce("low", "first").alias("component_id"), (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")
     )
-    linked = scratch.save(linked, "linked")
-    first = linked.groupBy("root").agg(F.min("doc_id").alias("first"))
-    linked = linked.join(first, "root").select("node", "links", "first")
-    classes = nodes.select("node", "copies", "doc_id").join(linked, "node", "left")
-    classes = classes.select("node", F.coalesce("first", "doc_id").alias("component_id"), (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
-    return rows.select("doc_id", "n_shingles", "node").join(classes, "node").select("doc_id", "n_shingles", "component_id", "n_links")
 
 
 def one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
