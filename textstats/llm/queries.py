@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from textstats.llm.decontamination import benchmark_leaks
 from textstats.llm.mixing import mix_sources
 from textstats.llm.ngram_join import ngram_jaccard_join
+from textstats.llm.quality_classifier import fit_quality_model, score_quality
 from textstats.llm.quality_rules import quality_verdicts
+from textstats.llm.secret_scan import scan_secrets
 from textstats.llm.sharding import kd_shards
 from textstats.sources.tables import read_table
 
@@ -46,3 +48,28 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words of each document that a mix by source weights takes, repeats counted."""
     mixed = mix_sources(read_table(spark, folder, "documents"), SOURCE_WEIGHTS)
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of each document by a model fitted on four fifths of the labels."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = read_table(spark, folder, "labels").where("quality is not null").select("doc_id", F.col("quality").alias("label"))
+    model = fit_quality_model(docs.join(labels.where(~held_out), "doc_id"))
+    scored = score_quality(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in each document: numbers by pattern, a digest of those spans, and all spans."""
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number(kind):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    patterns = F.filter("spans", lambda s: s["kind"].isin("assign", "access", "hex"))
+    return scan_secrets(read_table(spark, folder, "documents")).select(
+        "doc_id", number("assign"), number("access"), number("hex"), F.sha2(listed(patterns), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")
+    )
