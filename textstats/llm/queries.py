@@ -14,6 +14,7 @@ from textstats.llm.mixing import mix_sources
 from textstats.llm.ngram_join import ngram_jaccard_join
 from textstats.llm.quality_classifier import fit_quality_model, score_quality
 from textstats.llm.quality_rules import quality_verdicts
+from textstats.llm.repeats import kept_content, repeated_spans
 from textstats.llm.secret_scan import scan_secrets
 from textstats.llm.sharding import kd_shards
 from textstats.sources.tables import read_table
@@ -73,3 +74,12 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     return scan_secrets(read_table(spark, folder, "documents")).select(
         "doc_id", number("assign"), number("access"), number("hex"), F.sha2(listed(patterns), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")
     )
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without strings of 400 bytes that occur elsewhere too."""
+    found = kept_content(repeated_spans(read_table(spark, folder, "documents"), length=400))
+    size = F.octet_length("content").cast("long")
+    return found.select(
+        "doc_id", size.alias("n_bytes"), (size - F.octet_length("kept")).alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )

@@ -34,7 +34,7 @@ def _powers(base: int, n: int) -> np.ndarray:
 _tables: dict[str, np.ndarray] = {}
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+def power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     if n > _WINDOW:  # one word longer than a window: not worth keeping
         return _powers(_BASE, n), _powers(_INVERSE, n)
     if not _tables:
@@ -73,7 +73,7 @@ def hash_words(texts: list[bytes], lower: bool = False) -> tuple[np.ndarray, np.
         edge = np.flatnonzero(np.diff(gap, prepend=True, append=True))
         first, last = edge[::2], edge[1::2]
         if len(first):
-            up, down = _power_tables(len(piece))
+            up, down = power_tables(len(piece))
             running = np.zeros(len(piece) + 1, _U)
             np.cumsum(value[piece] * up[: len(piece)], out=running[1:])
             hashes.append(mix((running[last] - running[first]) * down[first]))
