@@ -17,6 +17,8 @@ from textstats.llm.quality_rules import quality_verdicts
 from textstats.llm.repeats import kept_content, repeated_spans
 from textstats.llm.secret_scan import scan_secrets
 from textstats.llm.sharding import kd_shards
+from textstats.llm.warc import read_warc, write_warc
+from textstats.plans.workspace import output_dir
 from textstats.sources.tables import read_table
 
 #: Words a source gets in the mix, against the others; repeats in source order.
@@ -83,3 +85,10 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", size.alias("n_bytes"), (size - F.octet_length("kept")).alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written as WARC archives under the shared checkpoint folder, as read back from them."""
+    archive = output_dir(spark, "warc-pages")
+    write_warc(read_table(spark, folder, "pages"), archive, shard_bytes=32 << 20, roll_bytes=4 << 20)
+    return read_warc(spark, archive).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
