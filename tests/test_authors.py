@@ -15,7 +15,7 @@ AUTHORS = [
     (2, "BOB", None, dt.datetime(2026, 1, 1)),  # an identical copy
     (3, "carol", "fr", dt.datetime(2026, 2, 1)),
 ]
-TWEETS = [
+POSTS = [
     (1, "hi @alice_1: and @ALICE_NEW!"),
     (2, "@bob @Bob, @bob."),
     (3, "@nobody here @ and @@x"),
@@ -26,8 +26,8 @@ TWEETS = [
 
 def test_mentions_resolve_any_case_and_old_handles(spark):
     authors = spark.createDataFrame(AUTHORS, "user_id bigint, handle string, profile_lang string, snapshot_at timestamp")
-    tweets = spark.createDataFrame(TWEETS, "line_no bigint, text string")
-    got = sorted(tuple(r) for r in mention_counts_by_author(tweets, authors).collect())
+    posts = spark.createDataFrame(POSTS, "line_no bigint, text string")
+    got = sorted(tuple(r) for r in mention_counts_by_author(posts, authors).collect())
     assert got == [(1, "alice_new", 2), (2, "BOB", 3), (3, "carol", 2)]
 
 

@@ -141,3 +141,20 @@ def test_tokens_unicode_matches_python(spark, small_dir):
     expected = Counter((ln, w) for ln, t in rows for w in (t or "").split())
     got = Counter(tuple(r) for r in feed.feed_tokens_unicode(spark, small_dir).collect())
     assert got == expected
+
+
+def test_word_count_upsert_after_a_stop_between_its_two_writes(spark, small_dir, scratch_dir, monkeypatch):
+    from textstats.plans import upsert
+
+    write, out = upsert.tables.write_version, f"{scratch_dir}/stopped"
+
+    def stop_before_log(df, root, version):
+        if root.endswith("/log"):
+            raise RuntimeError("stopped")
+        write(df, root, version)
+
+    monkeypatch.setattr(upsert.tables, "write_version", stop_before_log)
+    with pytest.raises(RuntimeError, match="stopped"):
+        feed.feed_word_count_upsert(spark, small_dir, out)
+    monkeypatch.setattr(upsert.tables, "write_version", write)
+    assert_same_rows(feed.feed_word_count_upsert(spark, small_dir, out), small_dir, feed.WORD_COUNT_UPSERT_SQL)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import statistics
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -20,7 +21,7 @@ def test_kernel_matches_prefix_median(rows, base):
     rows = sorted(rows, key=lambda r: r[0])
     groups = np.array([g for g, _ in rows])
     values = np.array([v for _, v in rows], dtype=np.int64)
-    starts = group_starts([groups])
+    starts = group_starts([pa.array(groups)])
     base_v, base_f = np.array([v for v, _ in base]), np.array([f for _, f in base])
     got = running_medians(values, starts, base_v, base_f)
     for method in ("direct", "wavelet"):
@@ -34,5 +35,7 @@ def test_kernel_matches_prefix_median(rows, base):
 
 
 def test_group_starts_with_missing_keys():
-    keys = np.array(["a", "a", None, None, "b"], dtype=object)
-    assert list(group_starts([keys])) == [0, 0, 2, 2, 4]
+    assert list(group_starts([pa.array([None, None, "a", "a", "b"])])) == [0, 0, 2, 2, 4]
+    assert list(group_starts([pa.array([None, 2**60 + 1, 2**60 + 2, 2**60 + 2])])) == [0, 1, 2, 2]
+    assert list(group_starts([pa.array([1.0, float("nan"), float("nan")])])) == [0, 1, 1]
+    assert list(group_starts([pa.array([], pa.int64())])) == []

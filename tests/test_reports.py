@@ -18,14 +18,14 @@ def _concat(folder: str) -> bytes:
 
 
 @pytest.fixture
-def tweets_dir(scratch_dir):
+def posts_dir(scratch_dir):
     os.makedirs(f"{scratch_dir}/in")
     with open(f"{scratch_dir}/in/t.txt", "w") as fh:
         fh.write("\n".join(LINES) + "\n")
     return f"{scratch_dir}/in"
 
 
-def test_reports_bytes_and_replacement(spark, tweets_dir, scratch_dir):
+def test_reports_bytes_and_replacement(spark, posts_dir, scratch_dir):
     spark.conf.set("spark.sql.shuffle.partitions", "3")
     try:
         out_w, out_m = f"{scratch_dir}/ft1", f"{scratch_dir}/ft2"
@@ -35,7 +35,7 @@ def test_reports_bytes_and_replacement(spark, tweets_dir, scratch_dir):
         with open(f"{other}/o.txt", "w") as fh:
             fh.write("zzz zzz\n")
         report_job(spark, other, words_path=out_w, median_path=out_m)
-        report_job(spark, tweets_dir, words_path=out_w, median_path=out_m)
+        report_job(spark, posts_dir, words_path=out_w, median_path=out_m)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     expected_words = (
@@ -46,9 +46,9 @@ def test_reports_bytes_and_replacement(spark, tweets_dir, scratch_dir):
     assert _concat(out_m).decode() == "2.00\n3.00\n2.00\n2.00\n2.00\n"
 
 
-def test_only_one_report(spark, tweets_dir, scratch_dir):
-    report_job(spark, tweets_dir, median_path=f"{scratch_dir}/only-median")
+def test_only_one_report(spark, posts_dir, scratch_dir):
+    report_job(spark, posts_dir, median_path=f"{scratch_dir}/only-median")
     assert os.path.isdir(f"{scratch_dir}/only-median")
     assert not os.path.exists(f"{scratch_dir}/ft1")
     with pytest.raises(ValueError):
-        report_job(spark, tweets_dir)
+        report_job(spark, posts_dir)

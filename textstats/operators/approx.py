@@ -54,7 +54,10 @@ def approx_quantiles(df: DataFrame, value_col: str, qs: Sequence[float], rank_er
 def hll_lg_k(rel_error: float, sigmas: float = 4.0) -> int:
     """Smallest sketch size (log2 of buckets) whose standard error is rel_error / sigmas."""
     target = rel_error / sigmas
-    return min(21, max(4, math.ceil(2 * math.log2(1.04 / target))))
+    size = max(4, math.ceil(2 * math.log2(1.04 / target)))
+    if size > 21:
+        raise ValueError(f"no sketch is accurate to {rel_error:.4%}; count distinct values exactly")
+    return size
 
 
 def approx_distinct(df: DataFrame, col: str, by: Sequence[str] = (), rel_error: float = 0.02) -> DataFrame:

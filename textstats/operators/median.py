@@ -21,22 +21,22 @@ so the work is split into contiguous chunks of the (group, order) sequence:
 
 No step gathers rows in one task: the largest unit is one slice, whose size is
 the row count divided by ``chunks``. A hot group (one author with a third of
-all tweets) is simply cut across many slices like any other.
+all posts) is simply cut across many slices like any other.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from textstats.operators.median_kernel import group_starts, running_medians
+from textstats.operators.median_kernel import group_starts, running_medians, sort_rows
 from textstats.operators.numbering import default_parallelism, materialize
 
 ROWS_PER_CHUNK = 2_000_000
@@ -90,7 +90,7 @@ def running_median(
 
     Returns (*by, *order, out_col) for every row with a non-null value; the
     median includes the row itself. ``order`` must be unique within a group.
-    Each chunk is processed as one pandas frame. ``chunks`` defaults to the
+    Each chunk is processed as one Arrow table. ``chunks`` defaults to the
     larger of the session's shuffle partition count and rows /
     ``rows_per_chunk``, so a chunk stays near ``rows_per_chunk`` rows
     whatever the input size.
@@ -171,20 +171,15 @@ def running_median(
     out_schema = T.StructType(key_fields + [T.StructField(out_col, T.DoubleType(), True)])
     n_by = len(by)
 
-    def medians_of(part: pd.DataFrame, base_v: np.ndarray, base_f: np.ndarray) -> pd.DataFrame:
+    def medians_of(part: pa.Table, base_v: np.ndarray, base_f: np.ndarray) -> pa.Table:
         if len(initial_v):
             base_v = np.concatenate([np.asarray(base_v, dtype=np.int64), initial_v])
             base_f = np.concatenate([np.asarray(base_f, dtype=np.int64), initial_f])
-        part = part.sort_values(keys, na_position="first", kind="stable").reset_index(drop=True)
-        starts = group_starts([part[c].to_numpy() for c in by]) if n_by else np.zeros(len(part), dtype=np.int64)
-        med = running_medians(part["_v"].to_numpy(dtype=np.int64), starts, base_v, base_f)
-        result = part[keys].copy()
-        for f in key_fields:
-            # Nullable integer keys arrive as floats; keep them integers.
-            if isinstance(f.dataType, T.IntegralType) and result[f.name].dtype.kind == "f":
-                result[f.name] = result[f.name].astype("Int64")
-        result[out_col] = med
-        return result
+        part = sort_rows(part, keys)
+        starts = group_starts([part[c] for c in by]) if n_by else np.zeros(len(part), dtype=np.int64)
+        med = running_medians(part["_v"].to_numpy().astype(np.int64), starts, base_v, base_f)
+        # Keys stay Arrow columns from end to end: only the values become numbers here.
+        return part.select(keys).append_column(out_col, pa.array(med, pa.float64()))
 
     # The starting histograms are a summary: at most chunks x distinct values
     # rows. Measured under the limit, they are broadcast and each written
@@ -211,24 +206,27 @@ def running_median(
     if starts_by_chunk is not None:
         shared = df.sparkSession.sparkContext.broadcast(starts_by_chunk)
 
-        def per_slice(batches):
-            frames = [b for b in batches if not b.empty]
-            if not frames:
+        def per_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            filled = [b for b in batches if b.num_rows]
+            if not filled:
                 return
-            part = pd.concat(frames, ignore_index=True)
+            part = pa.Table.from_batches(filled)
+            chunk_of_row = part["_chunk"].to_numpy()
             empty = np.empty(0, dtype=np.int64)
-            for chunk, rows_of_chunk in part.groupby("_chunk", sort=False):
+            for chunk in np.unique(chunk_of_row):
                 vals, freqs = shared.value.get(int(chunk), (empty, empty))
-                yield medians_of(rows_of_chunk, np.asarray(vals, dtype=np.int64), np.asarray(freqs, dtype=np.int64))
+                rows_of_chunk = part.filter(pa.array(chunk_of_row == chunk))
+                yield from medians_of(rows_of_chunk, np.asarray(vals, dtype=np.int64), np.asarray(freqs, dtype=np.int64)).to_batches()
 
-        return sliced.mapInPandas(per_slice, out_schema)
+        return sliced.mapInArrow(per_slice, out_schema)
 
-    def per_chunk(part: pd.DataFrame, start: pd.DataFrame) -> pd.DataFrame:
-        if part.empty:
-            return pd.DataFrame({f.name: pd.Series([], dtype=object) for f in out_schema.fields})
-        return medians_of(part, start["_base_v"].to_numpy(), start["_base_f"].to_numpy())
+    def per_chunk(part: pa.Table, start: pa.Table) -> pa.Table:
+        done = medians_of(part, start["_base_v"].to_numpy(), start["_base_f"].to_numpy())
+        # Grouped results must label their instants as UTC; the instants are the same.
+        label = lambda t: pa.timestamp("us", tz="UTC") if pa.types.is_timestamp(t) and t.tz else t
+        return done.cast(pa.schema([(f.name, label(f.type)) for f in done.schema]))
 
-    return sliced.groupBy("_chunk").cogroup(base.groupBy("_chunk")).applyInPandas(per_chunk, out_schema)
+    return sliced.groupBy("_chunk").cogroup(base.groupBy("_chunk")).applyInArrow(per_chunk, out_schema)
 
 
 def running_median_by_window(df: DataFrame, order: Sequence[str], value_col: str = "cnt", by: Sequence[str] = ()) -> DataFrame:

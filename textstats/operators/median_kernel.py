@@ -15,6 +15,8 @@ the distinct values present, so any integer range works.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 
 # Small inputs (rows x candidate values up to this size) use one cumulative
@@ -146,30 +148,30 @@ def running_medians(
     return (lower.astype(np.float64) + upper.astype(np.float64)) / 2.0
 
 
-def group_starts(keys: list[np.ndarray]) -> np.ndarray:
-    """Index of the first row of each row's group, for rows sorted by ``keys``."""
+def group_starts(keys: list[pa.Array | pa.ChunkedArray]) -> np.ndarray:
+    """Index of the first row of each row's group, for rows sorted by ``keys``.
+
+    Keys are compared as Arrow values, so 64-bit integers beside nulls and
+    timestamps keep their exact value. Nulls are one group, and so are NaNs.
+    """
     n = len(keys[0]) if keys else 0
-    if n == 0:
-        return np.empty(0, dtype=np.int64)
     change = np.zeros(n, dtype=bool)
-    change[0] = True
-    for k in keys:
-        k = np.asarray(k, dtype=object) if k.dtype == object else k
-        if k.dtype == object:
-            prev = k[:-1]
-            cur = k[1:]
-            diff = np.array([not _same(a, b) for a, b in zip(prev, cur)], dtype=bool)
-        elif k.dtype.kind == "f":
-            same = (k[1:] == k[:-1]) | (np.isnan(k[1:]) & np.isnan(k[:-1]))
-            diff = ~same
-        else:
-            diff = k[1:] != k[:-1]
-        change[1:] |= diff
-    starts = np.where(change, np.arange(n), 0)
-    return np.maximum.accumulate(starts)
-
-
-def _same(a, b) -> bool:
-    if a is None or (isinstance(a, float) and np.isnan(a)):
-        return b is None or (isinstance(b, float) and np.isnan(b))
-    return a == b
+    change[:1] = True
+    for key in keys:
+        before, here = key.slice(0, max(0, n - 1)), key.slice(1)
+        differs = pc.fill_null(pc.not_equal(here, before), False).to_numpy(zero_copy_only=False)
+        null = key.is_null().to_numpy(zero_copy_only=False)
+        differs = differs | (null[1:] != null[:-1])
+        if pa.types.is_floating(key.type):
+            nan = pc.fill_null(pc.is_nan(key), False).to_numpy(zero_copy_only=False)
+            differs = differs & ~(nan[1:] & nan[:-1])
+        change[1:] |= differs
+    return np.maximum.accumulate(np.where(change, np.arange(n), 0)) if n else np.empty(0, dtype=np.int64)
+
+
+def sort_rows(table: pa.Table, keys: list[str]) -> pa.Table:
+    """Rows in ascending order of ``keys``, nulls first; equal rows keep their order."""
+    if not keys or not len(table):
+        return table
+    order = pc.sort_indices(table, sort_keys=[(k, "ascending") for k in keys], null_placement="at_start")
+    return table.take(order)

@@ -7,7 +7,7 @@ handle first (a partial aggregate, so a handle mentioned millions of times
 is one row per task before the shuffle); only then are they joined to the
 authors' handles, one row per (author, lower-cased handle) over all profile
 snapshots, so a mention of an earlier handle still finds its author. Both
-join sides grow with the number of authors, never with the number of tweets;
+join sides grow with the number of authors, never with the number of posts;
 Spark's adaptive planner broadcasts a side when its measured size is small.
 """
 
@@ -21,9 +21,9 @@ from textstats.functions.text import is_mention, words
 HANDLE_PATTERN = r"^@([A-Za-z0-9_]+)"
 
 
-def mentioned_handles(tweets: DataFrame, text_col: str = "text") -> DataFrame:
+def mentioned_handles(posts: DataFrame, text_col: str = "text") -> DataFrame:
     """(handle_key, mentions): lower-cased handles with their mention counts."""
-    toks = tweets.select(F.explode(words(text_col)).alias("word")).where(is_mention("word"))
+    toks = posts.select(F.explode(words(text_col)).alias("word")).where(is_mention("word"))
     keys = toks.select(F.lower(F.regexp_extract("word", HANDLE_PATTERN, 1)).alias("handle_key"))
     return keys.where(F.col("handle_key") != "").groupBy("handle_key").agg(F.count(F.lit(1)).alias("mentions"))
 
@@ -34,7 +34,7 @@ def latest_profiles(authors: DataFrame) -> DataFrame:
     return authors.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def mention_counts_by_author(tweets: DataFrame, authors: DataFrame, text_col: str = "text") -> DataFrame:
+def mention_counts_by_author(posts: DataFrame, authors: DataFrame, text_col: str = "text") -> DataFrame:
     """(user_id, handle, mentions): mentions of each author under any of their handles.
 
     ``handle`` is the author's latest handle. Authors never mentioned are
@@ -43,7 +43,7 @@ def mention_counts_by_author(tweets: DataFrame, authors: DataFrame, text_col: st
     """
     names = authors.select("user_id", F.lower("handle").alias("handle_key")).distinct()
     per_author = (
-        mentioned_handles(tweets, text_col)
+        mentioned_handles(posts, text_col)
         .join(names, "handle_key")
         .groupBy("user_id")
         .agg(F.sum("mentions").cast("long").alias("mentions"))

@@ -1,4 +1,4 @@
-"""Word-level operators over a table of tweets.
+"""Word-level operators over a table of posts.
 
 A tweet table is any DataFrame with a unique order key (``id_col``) and a text
 column. Null text is blank. All operators are lazy DataFrame transformations
@@ -26,26 +26,26 @@ from textstats.functions.text import (
 )
 
 
-def tokens(tweets: DataFrame, id_col: str = "id", text_col: str = "text", *, unicode: bool = False) -> DataFrame:
-    """One row per word occurrence: (id_col, word). Blank tweets give no row.
+def tokens(posts: DataFrame, id_col: str = "id", text_col: str = "text", *, unicode: bool = False) -> DataFrame:
+    """One row per word occurrence: (id_col, word). Blank posts give no row.
 
     ``unicode=True`` splits on every Unicode whitespace character instead of
     the six ASCII ones.
     """
     split = unicode_words(text_col) if unicode else words(text_col)
-    return tweets.select(F.col(id_col), F.explode(split).alias("word"))
+    return posts.select(F.col(id_col), F.explode(split).alias("word"))
 
 
-def drop_blank(tweets: DataFrame, text_col: str = "text") -> DataFrame:
-    """Keep only tweets with at least one word; all columns and ids unchanged."""
-    return tweets.where(has_word(text_col))
+def drop_blank(posts: DataFrame, text_col: str = "text") -> DataFrame:
+    """Keep only posts with at least one word; all columns and ids unchanged."""
+    return posts.where(has_word(text_col))
 
 
-def word_count(tweets: DataFrame, text_col: str = "text", by: Sequence[str] = ()) -> DataFrame:
+def word_count(posts: DataFrame, text_col: str = "text", by: Sequence[str] = ()) -> DataFrame:
     """Occurrences of each word, optionally per group: (*by, word, cnt)."""
     by = list(by)
     return (
-        tweets.select(*by, F.explode(words(text_col)).alias("word"))
+        posts.select(*by, F.explode(words(text_col)).alias("word"))
         .groupBy(*by, "word")
         .agg(F.count(F.lit(1)).alias("cnt"))
     )
@@ -57,47 +57,47 @@ def count_words(token_rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return token_rows.groupBy(*by, "word").agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def hashtag_count(tweets: DataFrame, text_col: str = "text", by: Sequence[str] = ()) -> DataFrame:
+def hashtag_count(posts: DataFrame, text_col: str = "text", by: Sequence[str] = ()) -> DataFrame:
     """Occurrences of each hashtag word ('#' plus at least one character)."""
     by = list(by)
-    toks = tweets.select(*by, F.explode(words(text_col)).alias("word")).where(is_hashtag("word"))
+    toks = posts.select(*by, F.explode(words(text_col)).alias("word")).where(is_hashtag("word"))
     return count_words(toks, by)
 
 
-def mention_count(tweets: DataFrame, text_col: str = "text", by: Sequence[str] = ()) -> DataFrame:
+def mention_count(posts: DataFrame, text_col: str = "text", by: Sequence[str] = ()) -> DataFrame:
     """Occurrences of each mention word ('@' plus at least one character)."""
     by = list(by)
-    toks = tweets.select(*by, F.explode(words(text_col)).alias("word")).where(is_mention("word"))
+    toks = posts.select(*by, F.explode(words(text_col)).alias("word")).where(is_mention("word"))
     return count_words(toks, by)
 
 
-def non_ascii_word_count(tweets: DataFrame, text_col: str = "text") -> DataFrame:
+def non_ascii_word_count(posts: DataFrame, text_col: str = "text") -> DataFrame:
     """Occurrences of each word holding a character above U+007F.
 
-    Tweets whose whole text is ASCII are skipped before tokenising.
+    Posts whose whole text is ASCII are skipped before tokenising.
     """
     toks = (
-        tweets.where(is_non_ascii(text_col))
+        posts.where(is_non_ascii(text_col))
         .select(F.explode(words(text_col)).alias("word"))
         .where(is_non_ascii("word"))
     )
     return count_words(toks)
 
 
-def unique_words(tweets: DataFrame, id_col: str = "id", text_col: str = "text", keep: Sequence[str] = ()) -> DataFrame:
+def unique_words(posts: DataFrame, id_col: str = "id", text_col: str = "text", keep: Sequence[str] = ()) -> DataFrame:
     """Distinct words per tweet with at least one word: (*keep, id_col, cnt).
 
     Computed on each row's word array, so it needs no shuffle at all. Blank
-    tweets are filtered with a cheap character test before tokenising.
+    posts are filtered with a cheap character test before tokenising.
     """
-    return drop_blank(tweets, text_col).select(*keep, F.col(id_col), distinct_word_count(text_col).alias("cnt"))
+    return drop_blank(posts, text_col).select(*keep, F.col(id_col), distinct_word_count(text_col).alias("cnt"))
 
 
-def token_stats(tweets: DataFrame, id_col: str = "id", text_col: str = "text") -> DataFrame:
+def token_stats(posts: DataFrame, id_col: str = "id", text_col: str = "text") -> DataFrame:
     """Per tweet with a word: (id_col, n_words, n_unique); no shuffle."""
     arr = words(text_col)
     return (
-        drop_blank(tweets, text_col)
+        drop_blank(posts, text_col)
         .select(F.col(id_col), arr.alias("_w"))
         .select(
             F.col(id_col),
@@ -107,13 +107,13 @@ def token_stats(tweets: DataFrame, id_col: str = "id", text_col: str = "text") -
     )
 
 
-def words_per_tweet(tweets: DataFrame, id_col: str = "id", text_col: str = "text", keep: Sequence[str] = ()) -> DataFrame:
+def words_per_tweet(posts: DataFrame, id_col: str = "id", text_col: str = "text", keep: Sequence[str] = ()) -> DataFrame:
     """Word occurrences per tweet with at least one word: (*keep, id_col, cnt)."""
-    return drop_blank(tweets, text_col).select(*keep, F.col(id_col), word_occurrences(text_col).alias("cnt"))
+    return drop_blank(posts, text_col).select(*keep, F.col(id_col), word_occurrences(text_col).alias("cnt"))
 
 
 def register_tokens(
-    tweets: DataFrame, view_name: str, id_col: str = "id", text_col: str = "text", *, keep: bool = True
+    posts: DataFrame, view_name: str, id_col: str = "id", text_col: str = "text", *, keep: bool = True
 ) -> DataFrame:
     """Build the token table once, optionally keep it, and register it as a temp view.
 
@@ -123,11 +123,11 @@ def register_tokens(
     """
     if not view_name or not view_name.replace("_", "").isalnum():
         raise ValueError(f"invalid view name: {view_name!r}")
-    spark = tweets.sparkSession
+    spark = posts.sparkSession
     if spark.catalog.tableExists(view_name):
         # Release a table kept under the same name by an earlier call.
         spark.catalog.uncacheTable(view_name)
-    toks = tokens(tweets, id_col, text_col)
+    toks = tokens(posts, id_col, text_col)
     if keep:
         toks = toks.persist()
     toks.createOrReplaceTempView(view_name)

@@ -1,7 +1,7 @@
 """Jobs over the tweet feed table (``tweet_feed.parquet`` in a folder).
 
 A tweet is a feed row; ``line_no`` is its id and the feed's order key, text
-may be null (blank). Redelivered copies are separate tweets unless a job says
+may be null (blank). Redelivered copies are separate posts unless a job says
 otherwise. Each public function takes (spark, folder) and returns a lazy
 DataFrame, except jobs that must write or check before answering; those write
 under the session's shared checkpoint folder and return what they wrote.
@@ -46,7 +46,7 @@ from textstats.sources.tables import AUTHORS_TABLE, first_copies, read_feed, rea
 
 MAXSIZE = DEFAULT_MAXSIZE
 
-# Shared DuckDB prelude: tweets, tokens, word counts, per-tweet distinct counts.
+# Shared DuckDB prelude: posts, tokens, word counts, per-tweet distinct counts.
 FEED_PRELUDE_SQL = r"""
 WITH tw  AS (SELECT line_no, text FROM tweet_feed),
      tok AS (SELECT line_no, unnest(regexp_extract_all(coalesce(text, ''), '[^ \t\n\x0B\f\r]+')) AS word FROM tw),
@@ -60,7 +60,7 @@ def _feed(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
     return spread(read_feed(spark, folder).select(*cols))
 
 
-def _feed_tweets(spark: SparkSession, folder: str, *keep: str) -> DataFrame:
+def _feed_posts(spark: SparkSession, folder: str, *keep: str) -> DataFrame:
     return _feed(spark, folder, *keep, "line_no", "text")
 
 
@@ -74,8 +74,8 @@ WORD_COUNT_SQL = FEED_PRELUDE_SQL + "SELECT word, cnt FROM wc"
 
 
 def feed_word_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Occurrences of every word over all tweets: (word, cnt)."""
-    return word_count(_feed_tweets(spark, folder))
+    """Occurrences of every word over all posts: (word, cnt)."""
+    return word_count(_feed_posts(spark, folder))
 
 
 WORD_COUNT_SORTED_SQL = FEED_PRELUDE_SQL + "SELECT row_number() OVER (ORDER BY word) AS pos, word, cnt FROM wc"
@@ -116,7 +116,7 @@ HASHTAG_COUNT_SQL = FEED_PRELUDE_SQL + "SELECT word, sum(cnt) AS cnt FROM wc WHE
 
 def feed_hashtag_count(spark: SparkSession, folder: str) -> DataFrame:
     """Occurrences of each hashtag word, punctuation and case kept."""
-    return hashtag_count(_feed_tweets(spark, folder))
+    return hashtag_count(_feed_posts(spark, folder))
 
 
 MENTION_COUNT_SQL = FEED_PRELUDE_SQL + "SELECT word, sum(cnt) AS cnt FROM wc WHERE word LIKE '@_%' GROUP BY word"
@@ -124,7 +124,7 @@ MENTION_COUNT_SQL = FEED_PRELUDE_SQL + "SELECT word, sum(cnt) AS cnt FROM wc WHE
 
 def feed_mention_count(spark: SparkSession, folder: str) -> DataFrame:
     """Occurrences of each mention word, punctuation and case kept."""
-    return mention_count(_feed_tweets(spark, folder))
+    return mention_count(_feed_posts(spark, folder))
 
 
 TOP_WORDS_SQL = FEED_PRELUDE_SQL + """
@@ -176,12 +176,12 @@ TOKENS_SQL = FEED_PRELUDE_SQL + "SELECT line_no, word FROM tok"
 
 def feed_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """One row per word occurrence: (line_no, word)."""
-    return tokens(_feed_tweets(spark, folder), "line_no")
+    return tokens(_feed_posts(spark, folder), "line_no")
 
 
 def feed_tokens_unicode(spark: SparkSession, folder: str) -> DataFrame:
     """Word occurrences split on Unicode whitespace: (line_no, word)."""
-    return tokens(_feed_tweets(spark, folder), "line_no", unicode=True)
+    return tokens(_feed_posts(spark, folder), "line_no", unicode=True)
 
 
 TOKEN_VIEW_NAME = "tweet_tokens"
@@ -190,7 +190,7 @@ TOKEN_VIEW_SQL = FEED_PRELUDE_SQL + "SELECT line_no, count(*) AS n_words FROM to
 
 def feed_token_view(spark: SparkSession, folder: str) -> DataFrame:
     """Register the kept token table as ``tweet_tokens`` and query it with SQL."""
-    register_tokens(_feed_tweets(spark, folder), TOKEN_VIEW_NAME, "line_no")
+    register_tokens(_feed_posts(spark, folder), TOKEN_VIEW_NAME, "line_no")
     return spark.sql(f"SELECT line_no, count(*) AS n_words FROM {TOKEN_VIEW_NAME} GROUP BY line_no")
 
 
@@ -198,8 +198,8 @@ DROP_BLANK_SQL = r"SELECT line_no, text FROM tweet_feed WHERE regexp_matches(coa
 
 
 def feed_drop_blank(spark: SparkSession, folder: str) -> DataFrame:
-    """Tweets with at least one word: (line_no, text) unchanged."""
-    return drop_blank(_feed_tweets(spark, folder))
+    """Posts with at least one word: (line_no, text) unchanged."""
+    return drop_blank(_feed_posts(spark, folder))
 
 
 UNIQUE_WORDS_SQL = FEED_PRELUDE_SQL + "SELECT line_no, cnt FROM uw"
@@ -207,7 +207,7 @@ UNIQUE_WORDS_SQL = FEED_PRELUDE_SQL + "SELECT line_no, cnt FROM uw"
 
 def feed_unique_words(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct words per tweet with a word: (line_no, cnt)."""
-    return unique_words(_feed_tweets(spark, folder), "line_no")
+    return unique_words(_feed_posts(spark, folder), "line_no")
 
 
 TOKEN_STATS_SQL = FEED_PRELUDE_SQL + """
@@ -217,7 +217,7 @@ SELECT line_no, count(*) AS n_words, count(DISTINCT word) AS n_unique FROM tok G
 
 def feed_token_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per tweet with a word: (line_no, n_words, n_unique)."""
-    return token_stats(_feed_tweets(spark, folder), "line_no")
+    return token_stats(_feed_posts(spark, folder), "line_no")
 
 
 NUMBERED_ROWS_SQL = "SELECT row_number() OVER (ORDER BY line_no) AS id, line_no, text FROM tweet_feed"
@@ -225,7 +225,7 @@ NUMBERED_ROWS_SQL = "SELECT row_number() OVER (ORDER BY line_no) AS id, line_no,
 
 def feed_numbered_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Every feed row ranked densely from 1 by line_no: (id, line_no, text)."""
-    return number_rows(_feed_tweets(spark, folder), ["line_no"], id_col="id")
+    return number_rows(_feed_posts(spark, folder), ["line_no"], id_col="id")
 
 
 # --- histogram and medians ---------------------------------------------------
@@ -234,7 +234,7 @@ HISTOGRAM_SQL = FEED_PRELUDE_SQL + "SELECT cnt AS value, count(*) AS freq FROM u
 
 
 def feed_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    """How many tweets have each distinct-word count: (value, freq)."""
+    """How many posts have each distinct-word count: (value, freq)."""
     return histogram(feed_unique_words(spark, folder), "cnt")
 
 
@@ -249,7 +249,7 @@ SELECT lang, cnt AS value, count(*) AS freq FROM uw GROUP BY lang, cnt
 
 def feed_histogram_by_lang(spark: SparkSession, folder: str) -> DataFrame:
     """Histogram of distinct-word counts per language: (lang, value, freq)."""
-    uw = unique_words(_feed_tweets(spark, folder, "lang"), "line_no", keep=["lang"])
+    uw = unique_words(_feed_posts(spark, folder, "lang"), "line_no", keep=["lang"])
     return histogram(uw, "cnt", by=["lang"])
 
 
@@ -257,7 +257,7 @@ EXACT_MEDIAN_SQL = FEED_PRELUDE_SQL + "SELECT CAST(median(cnt) AS DOUBLE) AS med
 
 
 def feed_exact_median(spark: SparkSession, folder: str) -> DataFrame:
-    """Exact median of distinct-word counts over all tweets with a word."""
+    """Exact median of distinct-word counts over all posts with a word."""
     return exact_median(feed_unique_words(spark, folder), "cnt")
 
 
@@ -283,8 +283,8 @@ FROM uw
 
 
 def feed_running_median_per_user(spark: SparkSession, folder: str) -> DataFrame:
-    """Running median within each author's tweets: (user_id, line_no, median)."""
-    uw = unique_words(_feed_tweets(spark, folder, "user_id"), "line_no", keep=["user_id"])
+    """Running median within each author's posts: (user_id, line_no, median)."""
+    uw = unique_words(_feed_posts(spark, folder, "user_id"), "line_no", keep=["user_id"])
     return running_median(uw, ["line_no"], "cnt", by=["user_id"])
 
 
@@ -301,7 +301,7 @@ FROM uw
 
 def feed_running_median_per_lang(spark: SparkSession, folder: str) -> DataFrame:
     """Running median within each language (null its own): (lang, line_no, median)."""
-    uw = unique_words(_feed_tweets(spark, folder, "lang"), "line_no", keep=["lang"])
+    uw = unique_words(_feed_posts(spark, folder, "lang"), "line_no", keep=["lang"])
     return running_median(uw, ["line_no"], "cnt", by=["lang"])
 
 
@@ -338,7 +338,7 @@ FROM uw
 
 def feed_running_median_by_created(spark: SparkSession, folder: str) -> DataFrame:
     """Running median in posting-time order, ties by line_no: (line_no, created_at, median)."""
-    uw = unique_words(_feed_tweets(spark, folder, "created_at"), "line_no", keep=["created_at"])
+    uw = unique_words(_feed_posts(spark, folder, "created_at"), "line_no", keep=["created_at"])
     med = running_median(uw, ["created_at", "line_no"], "cnt")
     return med.select("line_no", "created_at", "median")
 
@@ -367,14 +367,14 @@ SELECT line_no, CAST(median(cnt) OVER (ORDER BY line_no ROWS UNBOUNDED PRECEDING
 
 def feed_running_median_token_count(spark: SparkSession, folder: str) -> DataFrame:
     """Running median of words per tweet (repeats counted): (line_no, median)."""
-    return running_median(words_per_tweet(_feed_tweets(spark, folder), "line_no"), ["line_no"], "cnt")
+    return running_median(words_per_tweet(_feed_posts(spark, folder), "line_no"), ["line_no"], "cnt")
 
 
 # --- approximate answers -----------------------------------------------------
 
 
 def feed_approx_median(spark: SparkSession, folder: str) -> DataFrame:
-    """(n, median): exact count of tweets with words and a median within 0.5% of rank."""
+    """(n, median): exact count of posts with words and a median within 0.5% of rank."""
     return approx.approx_median(feed_unique_words(spark, folder), "cnt", rank_error=0.005)
 
 
@@ -398,7 +398,7 @@ def feed_approx_median_per_day(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_approx_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
     """(distinct_words, words): a sketch estimate of distinct words and the exact occurrences."""
-    toks = _feed_tweets(spark, folder).select(F.explode(words("text")).alias("word"))
+    toks = _feed_posts(spark, folder).select(F.explode(words("text")).alias("word"))
     return approx.approx_distinct(toks, "word", rel_error=0.02)
 
 
@@ -411,7 +411,7 @@ def feed_approx_distinct_words_per_day(spark: SparkSession, folder: str) -> Data
 
 def feed_approx_top_words(spark: SparkSession, folder: str) -> DataFrame:
     """Words with at least 0.1% of all occurrences, with their counts."""
-    toks = _feed_tweets(spark, folder).select(F.explode(words("text")).alias("word"))
+    toks = _feed_posts(spark, folder).select(F.explode(words("text")).alias("word"))
     return approx.heavy_hitters(toks, "word", support=0.001)
 
 
@@ -425,7 +425,7 @@ def out_of_range(unique: DataFrame, maxsize: int = MAXSIZE) -> DataFrame:
 
 
 def feed_out_of_range(spark: SparkSession, folder: str, maxsize: int = MAXSIZE) -> DataFrame:
-    """Tweets whose distinct-word count is outside 0..maxsize: (line_no, cnt)."""
+    """Posts whose distinct-word count is outside 0..maxsize: (line_no, cnt)."""
     return out_of_range(feed_unique_words(spark, folder), maxsize)
 
 
@@ -453,16 +453,15 @@ NON_ASCII_WORDS_SQL = FEED_PRELUDE_SQL + r"SELECT word, cnt FROM wc WHERE regexp
 
 def feed_non_ascii_words(spark: SparkSession, folder: str) -> DataFrame:
     """Words holding a character above U+007F, with occurrences: (word, cnt)."""
-    return non_ascii_word_count(_feed_tweets(spark, folder))
+    return non_ascii_word_count(_feed_posts(spark, folder))
 
 
 def feed_non_ascii_strict(spark: SparkSession, folder: str) -> DataFrame:
     """The word counts, but fail first when any word holds a non-ASCII character."""
-    feed = _feed_tweets(spark, folder)
-    offending_word = r"[^ \t\n\x0B\f\r]*[^\x00-\x7F][^ \t\n\x0B\f\r]*"
-    probe = feed.where(is_non_ascii("text")).select(
-        "line_no", F.regexp_extract("text", offending_word, 0).alias("word")
-    )
+    feed = _feed_posts(spark, folder)
+    # Split first: a pattern that looks for the word would retry every ASCII word from each of its letters.
+    offenders = F.filter(words("text"), is_non_ascii)
+    probe = feed.where(is_non_ascii("text")).select("line_no", F.get(offenders, F.lit(0)).alias("word"))
     bad = first_offender(probe)
     if bad is not None:
         raise DataCheckError(f"non-ASCII word {bad['word']!r} in line_no {bad['line_no']}")
@@ -593,8 +592,8 @@ GROUP BY l.user_id, l.handle
 
 def feed_mention_authors(spark: SparkSession, folder: str) -> DataFrame:
     """Mentions per author, matching handles case-insensitively: (user_id, handle, mentions)."""
-    tweets = _feed(spark, folder, "text")
-    return mention_counts_by_author(tweets, read_table(spark, folder, AUTHORS_TABLE))
+    posts = _feed(spark, folder, "text")
+    return mention_counts_by_author(posts, read_table(spark, folder, AUTHORS_TABLE))
 
 
 WORD_COUNT_BY_AUTHOR_LANG_SQL = r"""
@@ -611,7 +610,7 @@ GROUP BY l.profile_lang, t.word
 def feed_word_count_by_author_lang(spark: SparkSession, folder: str) -> DataFrame:
     """Word occurrences per author profile language: (profile_lang, word, cnt).
 
-    The profile language is the one of the author's latest snapshot; tweets of
+    The profile language is the one of the author's latest snapshot; posts of
     authors without a snapshot or without a profile language count under a
     null profile_lang. Words are counted per (user_id, word) before the join,
     so the join carries one row per author and word, and the automated
@@ -640,5 +639,5 @@ def feed_running_median_per_source(spark: SparkSession, folder: str) -> DataFram
     One automated client carries a large share of the feed; like any hot
     group it is cut across many slices of the running median.
     """
-    uw = unique_words(_feed_tweets(spark, folder, "source"), "line_no", keep=["source"])
+    uw = unique_words(_feed_posts(spark, folder, "source"), "line_no", keep=["source"])
     return running_median(uw, ["line_no"], "cnt", by=["source"])

@@ -39,12 +39,23 @@ def merged_days(spark: SparkSession, root: str) -> set[dt.date]:
     return {r["day"] for r in tables.read_latest(spark, f"{root}/log", LOG_SCHEMA).collect()}
 
 
+def logged_totals(spark: SparkSession, root: str) -> DataFrame:
+    """The totals of the version that the log names.
+
+    A load counts once its log entry is written. Totals of a later version,
+    left by a run that stopped before its log entry, are not read, and the
+    next run replaces them.
+    """
+    version = tables.latest_version(spark, f"{root}/log") or 0
+    return tables.read_latest(spark, f"{root}/totals", TOTALS_SCHEMA, before=version + 1)
+
+
 def merge_load(spark: SparkSession, root: str, load: DataFrame, day: dt.date, text_col: str = "text") -> bool:
     """Merge one load into the totals under ``root``; False when ``day`` was merged before."""
     if day in merged_days(spark, root):
         return False
-    version = (tables.latest_version(spark, f"{root}/totals") or 0) + 1
-    current = tables.read_latest(spark, f"{root}/totals", TOTALS_SCHEMA)
+    version = (tables.latest_version(spark, f"{root}/log") or 0) + 1
+    current = logged_totals(spark, root)
     counts = word_count(load.select(text_col), text_col).select("word", F.col("cnt").alias("_add"))
     d = F.lit(day)
     merged = current.join(counts, "word", "full_outer").select(
@@ -69,4 +80,4 @@ def merge_daily_loads(spark: SparkSession, feed: DataFrame, root: str, time_col:
     """Merge every daily load of ``feed`` in date order; return the totals."""
     for day in load_days(feed, time_col):
         merge_load(spark, root, daily_load(feed, day, time_col), day)
-    return tables.read_latest(spark, f"{root}/totals", TOTALS_SCHEMA)
+    return logged_totals(spark, root)

@@ -1,4 +1,4 @@
-"""Table sources: read a tweet table and present it as numbered tweets.
+"""Table sources: read a tweet table and present it as numbered posts.
 
 Any DataFrame with a text column and a unique order key is a tweet source. The
 order key can be used directly as the tweet id (it only has to be unique and
@@ -43,7 +43,7 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def tweets(df: DataFrame, id_col: str, text_col: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
+def posts(df: DataFrame, id_col: str, text_col: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
     """Project a table to the tweet shape (id, text), keeping extra columns if asked."""
     return df.select(*keep, F.col(id_col), F.col(text_col).alias("text"))
 
