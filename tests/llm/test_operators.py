@@ -16,7 +16,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from textstats.llm import decontamination, mixing, ngram_join, quality_rules, repeats, secret_scan, sharding, warc
+from textstats.llm import decontamination, license_scan, mixing, ngram_join, quality_rules, repeats, secret_scan, sharding, warc
 from textstats.llm.quality_classifier import fit_quality_model, score_quality
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, copies string, rows int"
@@ -203,3 +203,14 @@ def test_empty_tables_give_empty_results(spark, nothing):
         sharding.kd_shards(nothing, shards=4), mixing.mixed_documents(nothing, (1,)), secret_scan.scan_secrets(nothing),
     ):
         assert result.count() == 0
+
+
+def test_patience_alignment_and_notices(spark):
+    assert license_scan.aligned("a b c d e".split(), "a x c d".split()) == 3
+    assert license_scan.aligned([], ["a"]) == 0
+    assert license_scan.aligned("q b a c z".split(), "a b c".split()) == 2
+    texts = ["x " * 50 + "Licensed under the\n# Apache  License, version 2.0. " + "the " * 50, "licensed", "under the MIT License, released", None, "",
+             "Released under the MIT License. " * 3]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {(r.doc_id, r.license, r.coverage) for r in license_scan.license_notices(df).collect()}
+    assert got == {(0, "Apache-2.0", 1.0), (5, "MIT", 1.0)}

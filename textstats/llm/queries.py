@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textstats.llm.decontamination import benchmark_leaks
+from textstats.llm.license_scan import license_notices
 from textstats.llm.mixing import mix_sources
 from textstats.llm.ngram_join import ngram_jaccard_join
 from textstats.llm.quality_classifier import fit_quality_model, score_quality
@@ -92,3 +93,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     archive = output_dir(spark, "warc-pages")
     write_warc(read_table(spark, folder, "pages"), archive, shard_bytes=32 << 20, roll_bytes=4 << 20)
     return read_warc(spark, archive).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with a license notice, and how much of the notice they have."""
+    return license_notices(read_table(spark, folder, "documents"))
