@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textstats.llm.joins import join_narrow
+from textstats.llm.scratch import Scratch
 from textstats.llm.wordhash import slices
 
 #: Benchmark text handed to the executors at once; a larger benchmark takes more passes.
@@ -128,4 +129,6 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, percent: int = 5) ->
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, percent: int = 5) -> DataFrame:
     """The rows of ``docs``, unchanged, that contain no benchmark item."""
-    return join_narrow(docs, benchmark_leaks(docs, benchmark, percent).select("doc_id").distinct(), "doc_id", "left_anti")
+    found = benchmark_leaks(docs, benchmark, percent).select("doc_id").distinct()
+    # Written once, as the search would otherwise run again for the join.
+    return join_narrow(docs, Scratch(docs.sparkSession, "leaks").save(found, "documents"), "doc_id", "left_anti")
