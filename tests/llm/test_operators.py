@@ -101,6 +101,14 @@ def test_edit_distance_within_a_text(item, text):
     assert decontamination.distance_within(item, text) == min(before)
 
 
+@settings(max_examples=500, deadline=None)
+@given(st.text("ab", min_size=4, max_size=16), st.text("ab", max_size=40), st.sampled_from([0, 10, 25]))
+def test_piece_search_finds_what_a_full_comparison_finds(item, text, percent):
+    nearest = decontamination.distance_within(item, text)
+    found = decontamination.ItemFinder([(1, item)], percent).find(text)
+    assert found == ({0: nearest} if nearest <= len(item) * percent // 100 else {})
+
+
 def test_leaks_are_found_with_a_few_edits(spark):
     item = "Which of the invented rivers of the northern plain reaches the sea first, and by which of its arms?"
     changed = item.upper().replace("RIVERS", "RIVRES").replace(" ", "\n ")
@@ -214,3 +222,17 @@ def test_patience_alignment_and_notices(spark):
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {(r.doc_id, r.license, r.coverage) for r in license_scan.license_notices(df).collect()}
     assert got == {(0, "Apache-2.0", 1.0), (5, "MIT", 1.0)}
+
+
+def test_rows_without_an_id_are_kept(spark):
+    text = "one two three four five six " * 20
+    rows = [(None, text, None, "a", None), (None, None, "en", None, 3), (1, text, "en", "a", 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    assert ngram_join.ngram_jaccard_join(docs).count() == sharding.kd_shards(docs, shards=2).count() == mixing.mix_sources(docs, (1,)).count() == 3
+
+
+def test_pages_without_an_id_are_stored_whole(spark, scratch_dir):
+    pages = spark.createDataFrame([(None, "u", "x"), (4, "u", "x"), (5, "u", "x")], "page_id long, url string, html string")
+    warc.write_warc(pages, f"{scratch_dir}/no-id")
+    got = {(r.page_id, r.record_type, r.refers_to) for r in warc.read_warc(spark, f"{scratch_dir}/no-id").collect()}
+    assert got == {(None, "response", None), (4, "revisit", 5), (5, "response", None)}

@@ -65,16 +65,18 @@ class ItemFinder:
     def find(self, text: str) -> dict[int, int]:
         """For each item found, by position, its smallest distance."""
         found: dict[int, int] = {}
-        looked: dict[int, int] = {}
+        looked: set[tuple[int, int]] = set()
         for end, places in self.automaton.iter(text):
             for n, offset in places:
                 _, item, errors = self.items[n]
                 start = end - offset
-                # A window reaches one budget past where the item may begin; nearby hits share it.
-                if found.get(n) == 0 or start <= looked.get(n, -(1 << 62)):
+                # Hits that point to nearly the same place share a window wide enough for all of them.
+                place = start // (errors + 1)
+                if found.get(n) == 0 or (n, place) in looked:
                     continue
-                looked[n] = start + errors
-                window = text[max(0, start - errors) : start + len(item) + 2 * errors]
+                looked.add((n, place))
+                first = place * (errors + 1)
+                window = text[max(0, first - errors) : first + len(item) + 2 * errors]
                 if (d := distance_within(item, window)) <= errors:
                     found[n] = min(d, found.get(n, d))
         return found

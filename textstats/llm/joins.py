@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Most rows of a broadcast table; its rows have a few numbers each, so this is under 100 MB.
+#: Most rows of a broadcast table; its rows have a few short values each, so this is under 100 MB.
 BROADCAST_ROWS = 1_000_000
 
 
-def join_narrow(wide: DataFrame, narrow: DataFrame, on: str, how: str = "inner") -> DataFrame:
-    """Join on ``on``; ``narrow`` holds numbers only and is broadcast if it has few rows.
+def join_narrow(wide: DataFrame, narrow: DataFrame, on: str | Column, how: str = "inner") -> DataFrame:
+    """Join on ``on``; ``narrow`` holds short values only and is broadcast if it has few rows.
 
     ``narrow`` is counted first. With more rows both sides are shuffled by
     the key. The result is the same.

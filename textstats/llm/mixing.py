@@ -63,7 +63,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], most_copies: int = 3,
     targets = scratch.save(targets.join(sums.select(F.col("source").alias("s"), "liked"), F.col("source").eqNullSafe(F.col("s"))).drop("s"), "targets")
 
     expected = F.coalesce(F.try_divide(F.col("target") * F.col("liking"), F.col("liked")), F.lit(0.0))
-    rows = rows.withColumnRenamed("source", "own").join(F.broadcast(targets), F.col("own").eqNullSafe(F.col("source")))
+    rows = join_narrow(rows.withColumnRenamed("source", "own"), targets, F.col("own").eqNullSafe(F.col("source")))
     rows = rows.withColumn("expected", F.least(F.lit(float(most_copies)), expected)).withColumn("certain", F.floor("expected"))
     chance = F.col("expected") - F.col("certain")
     uniform = (F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
@@ -76,7 +76,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], most_copies: int = 3,
     open_rows = rows.where("key is not null").select("group", "key", F.col("size").alias("weight"))
     cuts = scratch.save(weighted_cuts(open_rows, goals, scratch, "cuts"), "cuts")
     copies = F.col("certain") + F.coalesce((F.col("key") <= F.col("cut")).cast("long"), F.lit(0))
-    return rows.join(F.broadcast(cuts), "group", "left").select("doc_id", "size", "source_size", "target", copies.cast("long").alias("copies"))
+    return join_narrow(rows, cuts, "group", "left").select("doc_id", "size", "source_size", "target", copies.cast("long").alias("copies"))
 
 
 def mixed_documents(docs: DataFrame, weights: Sequence[float], **options) -> DataFrame:

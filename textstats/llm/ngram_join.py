@@ -47,7 +47,7 @@ def _rows(words: int, percent: int):
             ids, sizes, nodes, grams = batch.column(0).to_pylist(), [], [], []
             for doc, found in zip(ids, shingle_sets(as_bytes(batch.column(1)), words), strict=True):
                 n = len(found)
-                own = mix(found).sum(dtype=np.uint64) + np.uint64(n) if n else np.uint64(doc % 2**64)
+                own = mix(found).sum(dtype=np.uint64) + np.uint64(n) if n else np.uint64((doc or 0) % 2**64)
                 nodes.append(mix(np.array([own, n], np.uint64))[:1].view(np.int64)[0])
                 sizes.append(n)
                 need = n + percent * n // -100 + 1 if n else 0

@@ -57,7 +57,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of each document by a model fitted on four fifths of the labels."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
     labels = read_table(spark, folder, "labels").where("quality is not null").select("doc_id", F.col("quality").alias("label"))
     model = fit_quality_model(docs.join(labels.where(~held_out), "doc_id"))
     scored = score_quality(docs, model)

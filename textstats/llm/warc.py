@@ -43,12 +43,12 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def warc_record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
+def warc_record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
     """A response record, or a revisit without payload if the page repeats page ``refers_to``."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http + (payload if refers_to is None else b"")
     head = [
-        "WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <urn:page:{page_id}>", f"WARC-Date: {date}",
+        "WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <urn:page:{'' if page_id is None else page_id}>", f"WARC-Date: {date}",
         f"WARC-Payload-Digest: sha1:{payload_digest(payload)}", f"WARC-Block-Digest: sha1:{payload_digest(block)}",
     ]
     if url is not None:
@@ -118,8 +118,8 @@ def write_warc(pages: DataFrame, folder: str, shard_bytes: int = 1 << 30, roll_b
     file (shard, number, name, records, bytes) and is also kept in the folder
     as Parquet, written last.
 
-    Null html is an empty page, a null url leaves its header out. Rows that
-    repeat a page_id are stored each. An empty table gives an empty manifest.
+    Null html is an empty page, a null url leaves its header out, and a page
+    without an id is always stored whole. Rows that repeat a page_id are stored each. An empty table gives an empty manifest.
     """
     scratch = Scratch(pages.sparkSession, "warc")
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html"))
@@ -130,7 +130,7 @@ def write_warc(pages: DataFrame, folder: str, shard_bytes: int = 1 << 30, roll_b
 
     low, high = brief.agg(F.min("page_id"), F.max("page_id")).first()
     step = ((high or 0) - (low or 0)) // RANGES + 1
-    part = F.floor((F.col("page_id") - F.lit(low or 0)) / step)
+    part = F.coalesce(F.floor((F.col("page_id") - F.lit(low or 0)) / step), F.lit(0))
     before = F.sum("size").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
     shards = brief.groupBy(part.alias("part")).agg(F.sum("size").alias("size")).select("part", F.floor(F.coalesce(before, F.lit(0)) / shard_bytes).cast("int").alias("shard"))
     shards = scratch.save(shards, "shards")
@@ -172,7 +172,8 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
         system, path = open_folder(folder)
 
         def number(uri: str | None) -> int | None:
-            return int(uri.strip("<>").rpartition(":")[2]) if uri else None
+            digits = (uri or "").strip("<>").rpartition(":")[2]
+            return int(digits) if digits else None
 
         for batch in batches:
             for name in batch.column(0).to_pylist():
