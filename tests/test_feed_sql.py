@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.oracle import assert_same_rows
-from textstats.plans import feed
+from textstats.plans import feed, trends
 
 CASES = [
     (feed.feed_word_count, feed.WORD_COUNT_SQL),
@@ -44,6 +44,9 @@ CASES = [
     (feed.feed_mention_authors, feed.MENTION_AUTHORS_SQL),
     (feed.feed_word_count_by_author_lang, feed.WORD_COUNT_BY_AUTHOR_LANG_SQL),
     (feed.feed_running_median_per_source, feed.RUNNING_MEDIAN_PER_SOURCE_SQL),
+    (trends.feed_trending_hashtags, trends.TRENDING_HASHTAGS_SQL),
+    (trends.feed_related_hashtags, trends.RELATED_HASHTAGS_SQL),
+    (trends.feed_vocabulary_growth, trends.VOCABULARY_GROWTH_SQL),
 ]
 
 

@@ -7,6 +7,8 @@ import os
 
 import pytest
 
+from textstats.operators.checks import DataCheckError
+from textstats.plans import files
 from textstats.plans.files import report_job
 
 LINES = ["b a b", "", "The the THE the.", "\tx  y\t", "solo", "a a a a a a a a a a"]
@@ -52,3 +54,17 @@ def test_only_one_report(spark, posts_dir, scratch_dir):
     assert not os.path.exists(f"{scratch_dir}/ft1")
     with pytest.raises(ValueError):
         report_job(spark, posts_dir)
+
+
+def test_unicode_and_strict_report_jobs(spark, tmp_path):
+    folder, out = tmp_path / "in", tmp_path / "out"
+    folder.mkdir()
+    (folder / "a.txt").write_text("a b a\n　\nc d e\n", encoding="utf-8")
+    got = [(r.report, r.pos, r.line.split()) for r in files.unicode_reports(spark, str(folder)).orderBy("report", "pos").collect()]
+    assert got[:2] == [("median", 1, ["2.00"]), ("median", 2, ["2.50"])]
+    assert [g[2] for g in got[2:]] == [["a", "2"], ["b", "1"], ["c", "1"], ["d", "1"], ["e", "1"]]
+    assert files.strict_reports(spark, str(folder), str(out), maxsize=3).count() == 9
+    before = sorted(p.name for p in out.rglob("*"))
+    with pytest.raises(DataCheckError, match="count 3"):
+        files.strict_reports(spark, str(folder), str(out), maxsize=2)
+    assert sorted(p.name for p in out.rglob("*")) == before

@@ -77,3 +77,17 @@ def number_rows(df: DataFrame, order: Sequence[str], id_col: str = "id", partiti
     return numbered.select(
         (F.col("_offset") + F.col("_local") + F.lit(1)).cast("long").alias(id_col), *[F.col(c) for c in cols]
     )
+
+
+def running_total(df: DataFrame, order: str, value: str, total: str) -> DataFrame:
+    """Add ``total``: the sum of ``value`` over all rows up to and including this one, by the unique key ``order``.
+
+    Each range of the key is summed by itself; a sum over the ranges before it is added.
+    """
+    ranged = materialize(df.repartitionByRange(default_parallelism(df), order).withColumn("_part", F.spark_partition_id()), source=df)
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per range.
+    starts = ranged.groupBy("_part").agg(F.sum(value).alias("_sum")).select("_part", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_start"))
+    within = Window.partitionBy("_part").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    summed = ranged.withColumn("_within", F.sum(value).over(within)).join(F.broadcast(starts), "_part")
+    return summed.select(*df.columns, (F.col("_start") + F.col("_within")).alias(total))

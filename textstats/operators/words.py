@@ -41,11 +41,12 @@ def drop_blank(posts: DataFrame, text_col: str = "text") -> DataFrame:
     return posts.where(has_word(text_col))
 
 
-def word_count(posts: DataFrame, text_col: str = "text", by: Sequence[str] = ()) -> DataFrame:
-    """Occurrences of each word, optionally per group: (*by, word, cnt)."""
+def word_count(posts: DataFrame, text_col: str = "text", by: Sequence[str] = (), *, unicode: bool = False) -> DataFrame:
+    """Occurrences of each word, optionally per group: (*by, word, cnt). ``unicode`` as in :func:`tokens`."""
     by = list(by)
+    split = unicode_words(text_col) if unicode else words(text_col)
     return (
-        posts.select(*by, F.explode(words(text_col)).alias("word"))
+        posts.select(*by, F.explode(split).alias("word"))
         .groupBy(*by, "word")
         .agg(F.count(F.lit(1)).alias("cnt"))
     )
@@ -84,12 +85,18 @@ def non_ascii_word_count(posts: DataFrame, text_col: str = "text") -> DataFrame:
     return count_words(toks)
 
 
-def unique_words(posts: DataFrame, id_col: str = "id", text_col: str = "text", keep: Sequence[str] = ()) -> DataFrame:
+def unique_words(
+    posts: DataFrame, id_col: str = "id", text_col: str = "text", keep: Sequence[str] = (), *, unicode: bool = False
+) -> DataFrame:
     """Distinct words per tweet with at least one word: (*keep, id_col, cnt).
 
     Computed on each row's word array, so it needs no shuffle at all. Blank
-    posts are filtered with a cheap character test before tokenising.
+    posts are filtered with a cheap character test before tokenising. ``unicode`` as in
+    :func:`tokens`.
     """
+    if unicode:
+        distinct = F.size(F.array_distinct(unicode_words(text_col))).cast("long")
+        return drop_blank(posts, text_col).select(*keep, F.col(id_col), distinct.alias("cnt")).where("cnt > 0")
     return drop_blank(posts, text_col).select(*keep, F.col(id_col), distinct_word_count(text_col).alias("cnt"))
 
 
