@@ -56,13 +56,30 @@ def write_version(df: DataFrame, root: str, version: int) -> None:
     df.write.mode("overwrite").parquet(version_path(root, version))
 
 
+def drop_replaced(spark: SparkSession, written: list[int], *roots: str) -> None:
+    """Remove all but the two newest of ``written``, the versions that this run wrote, and forget them.
+
+    The last but one stays: a replay of the newest starts from it.
+    """
+    while len(written) > 2:
+        old = written.pop(0)
+        for root in roots:
+            _, path, fs = _fs(spark, version_path(root, old))
+            fs.delete(path, True)
+
+
 def upsert(spark: SparkSession, root: str, updates: DataFrame, keys: list[str], version: int) -> None:
     """Write version ``version``: the previous version with ``updates`` replacing rows by ``keys``.
 
     Rows of the previous version whose keys appear in ``updates`` are dropped
     with an anti join (a shuffle on the keys), then ``updates`` are added.
+    They are used twice and kept meanwhile, so a stream computes them once.
     """
     ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in updates.schema.fields)
     current = read_latest(spark, root, ddl, version)
-    merged = current.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
-    write_version(merged, root, version)
+    updates = updates.persist()
+    try:
+        merged = current.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
+        write_version(merged, root, version)
+    finally:
+        updates.unpersist()

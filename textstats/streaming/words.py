@@ -59,9 +59,12 @@ class UpsertBatches:
         self.spark = spark
         self.table_root = table_root
         self.keys = keys
+        self.written: list[int] = []
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         tables.upsert(self.spark, self.table_root, batch, self.keys, batch_id)
+        self.written.append(batch_id)
+        tables.drop_replaced(self.spark, self.written, self.table_root)
 
 
 def run_upsert_stream(
