@@ -158,3 +158,23 @@ def test_word_count_upsert_after_a_stop_between_its_two_writes(spark, small_dir,
         feed.feed_word_count_upsert(spark, small_dir, out)
     monkeypatch.setattr(upsert.tables, "write_version", write)
     assert_same_rows(feed.feed_word_count_upsert(spark, small_dir, out), small_dir, feed.WORD_COUNT_UPSERT_SQL)
+
+
+def test_daily_reports_after_a_stop_and_again(spark, small_dir, scratch_dir, monkeypatch):
+    from textstats.plans import upsert
+
+    write, out, logged = upsert.tables.write_version, f"{scratch_dir}/daily", []
+
+    def stop_at_third_log(df, root, version):
+        if root.endswith("/log"):
+            logged.append(version)
+            if len(logged) == 3:
+                raise RuntimeError("stopped")
+        write(df, root, version)
+
+    monkeypatch.setattr(upsert.tables, "write_version", stop_at_third_log)
+    with pytest.raises(RuntimeError, match="stopped"):
+        feed.feed_daily_reports(spark, small_dir, out)
+    monkeypatch.setattr(upsert.tables, "write_version", write)
+    for _ in range(2):
+        assert_same_rows(feed.feed_daily_reports(spark, small_dir, out), small_dir, feed.DAILY_REPORTS_SQL)

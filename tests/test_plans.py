@@ -19,9 +19,7 @@ def test_word_count_is_jvm_only_with_partial_aggregation(spark, small_dir):
 def test_unique_words_needs_no_shuffle(spark, small_dir):
     plan = _plan(feed.feed_unique_words(spark, small_dir).select("line_no", "cnt"))
     assert "Python" not in plan
-    # The only exchange allowed is the round-robin spread of a small scan.
-    exchanges = [line for line in plan.splitlines() if "Exchange" in line]
-    assert all("RoundRobinPartitioning" in line for line in exchanges)
+    assert "Exchange" not in plan
     assert "ReadSchema: struct<line_no:bigint,text:string>" in plan
 
 

@@ -8,7 +8,7 @@ import os
 import pytest
 
 from textstats.operators.checks import DataCheckError
-from textstats.plans import files
+from textstats.plans import files, reports
 from textstats.plans.files import report_job
 
 LINES = ["b a b", "", "The the THE the.", "\tx  y\t", "solo", "a a a a a a a a a a"]
@@ -48,6 +48,14 @@ def test_reports_bytes_and_replacement(spark, posts_dir, scratch_dir):
     assert _concat(out_m).decode() == "2.00\n3.00\n2.00\n2.00\n2.00\n"
 
 
+def test_returned_lines_are_the_written_ones(spark, scratch_dir):
+    # A word that starts like a file with a byte-order mark keeps that character.
+    posts = spark.createDataFrame([(1, "﻿ab"), (2, None), (3, "﻿ab ﻿ab")], "id long, text string")
+    got = reports.write_reports(posts, words_path=f"{scratch_dir}/words", median_path=f"{scratch_dir}/median")
+    assert sorted(tuple(r) for r in got.collect()) == [("median", 1, "1.00"), ("median", 2, "1.00"), ("words", 1, "﻿ab      3")]
+    assert _concat(f"{scratch_dir}/words").decode() == "﻿ab      3\n"
+
+
 def test_only_one_report(spark, posts_dir, scratch_dir):
     report_job(spark, posts_dir, median_path=f"{scratch_dir}/only-median")
     assert os.path.isdir(f"{scratch_dir}/only-median")

@@ -6,7 +6,7 @@
   with ``lg_k`` chosen so the allowed error is at least four standard errors
   (standard error about 1.04 / sqrt(2 ** lg_k)). Sketches are kept per task
   and merged, so words are never shuffled.
-* Heavy hitters use a partial (map-side) count per word followed by a
+* Heavy hitters use a frequent-items sketch (``approx_top_k``) followed by a
   threshold on the share of all occurrences.
 
 Each sketch holds a fixed amount of memory per task and group, whatever the
@@ -24,6 +24,10 @@ from pyspark.sql import functions as F
 from textstats.operators.median import running_median
 
 
+#: Sketches of all tasks are merged in so many groups first.
+SKETCH_GROUPS = 256
+
+
 def _accuracy(rank_error: float) -> int:
     # percentile_approx guarantees a rank error of about 1/accuracy; keep 20x margin.
     return max(100, int(math.ceil(20.0 / rank_error)))
@@ -74,20 +78,18 @@ def approx_distinct(df: DataFrame, col: str, by: Sequence[str] = (), rel_error:
 def heavy_hitters(df: DataFrame, col: str, support: float) -> DataFrame:
     """(word, cnt) for every value holding at least ``support`` of all rows.
 
-    Counts are partial-aggregated per task before the shuffle, so the hot
-    words that dominate a feed are pre-summed where they are read. The
-    counts are kept while their total is taken and the threshold applied;
-    the result, at most 1 / ``support`` rows, is written to the checkpoint
-    folder so the counts can be released.
+    Each task keeps a frequent-items sketch of bounded size, and sketches are
+    merged in two steps, so that no task merges those of all others. A count is
+    at most ``support`` / 15 of all rows too high; a value that is listed
+    without having ``support`` misses it by no more than that.
     """
-    from textstats.operators.numbering import materialize
-
-    counts = df.groupBy(F.col(col).alias("word")).agg(F.count(F.lit(1)).alias("cnt")).persist()
-    try:
-        total = counts.agg(F.sum("cnt")).first()[0] or 0
-        return materialize(counts.where(F.col("cnt") >= F.lit(total * support)).select("word", "cnt"))
-    finally:
-        counts.unpersist()
+    tracked, most = math.ceil(45 / support), math.ceil(1.1 / support)
+    parts = df.where(F.col(col).isNotNull()).groupBy((F.spark_partition_id() % SKETCH_GROUPS).alias("part")).agg(
+        F.expr(f"approx_top_k_accumulate(`{col}`, {tracked})").alias("sketch"), F.count(F.lit(1)).alias("n")
+    )
+    whole = parts.agg(F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most})").alias("top"), F.sum("n").alias("n"))
+    top = whole.select("n", F.explode("top").alias("t"))
+    return top.where(F.col("t.count") >= F.col("n") * support).select(F.col("t.item").alias("word"), F.col("t.count").alias("cnt"))
 
 
 def approx_running_median(

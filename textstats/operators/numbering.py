@@ -52,10 +52,12 @@ def default_parallelism(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
-def number_rows(df: DataFrame, order: Sequence[str], id_col: str = "id", partitions: int | None = None) -> DataFrame:
+def number_rows(df: DataFrame, order: Sequence[str], id_col: str = "id", partitions: int | None = None, stored: bool = False) -> DataFrame:
     """Add ``id_col``: the row's 1-based rank by ``order`` (ascending, nulls first).
 
-    The order key should be unique; ties get distinct but arbitrary ranks.
+    The order key should be unique; ties get distinct but arbitrary ranks. Set
+    ``stored`` if ``df`` comes straight from files: it is then read again rather
+    than kept while its range bounds are sampled.
     """
     order = list(order)
     n = partitions or default_parallelism(df)
@@ -64,7 +66,7 @@ def number_rows(df: DataFrame, order: Sequence[str], id_col: str = "id", partiti
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_local", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOW_33_BITS))),
-        source=df,
+        source=None if stored else df,
     )
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     # One row per partition: a single-task window over n rows is cheap.

@@ -42,7 +42,7 @@ from textstats.plans import reports, upsert
 from textstats.plans.workspace import output_dir
 from textstats.operators.joins import join_dimension
 from textstats.operators.mentions import latest_profiles, mention_counts_by_author
-from textstats.sources.tables import AUTHORS_TABLE, first_copies, read_feed, read_table, spread
+from textstats.sources.tables import AUTHORS_TABLE, first_copies, read_feed, read_table
 
 MAXSIZE = DEFAULT_MAXSIZE
 
@@ -56,8 +56,7 @@ WITH tw  AS (SELECT line_no, text FROM tweet_feed),
 
 
 def _feed(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
-    """The feed's columns ``cols``, spread over all cores when the scan is small."""
-    return spread(read_feed(spark, folder).select(*cols))
+    return read_feed(spark, folder).select(*cols)
 
 
 def _feed_posts(spark: SparkSession, folder: str, *keep: str) -> DataFrame:
@@ -225,7 +224,7 @@ NUMBERED_ROWS_SQL = "SELECT row_number() OVER (ORDER BY line_no) AS id, line_no,
 
 def feed_numbered_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Every feed row ranked densely from 1 by line_no: (id, line_no, text)."""
-    return number_rows(_feed_posts(spark, folder), ["line_no"], id_col="id")
+    return number_rows(_feed_posts(spark, folder), ["line_no"], id_col="id", stored=True)
 
 
 # --- histogram and medians ---------------------------------------------------
@@ -410,7 +409,7 @@ def feed_approx_distinct_words_per_day(spark: SparkSession, folder: str) -> Data
 
 
 def feed_approx_top_words(spark: SparkSession, folder: str) -> DataFrame:
-    """Words with at least 0.1% of all occurrences, with their counts."""
+    """Words with at least 0.1% of all occurrences, with their approximate counts."""
     toks = _feed_posts(spark, folder).select(F.explode(words("text")).alias("word"))
     return approx.heavy_hitters(toks, "word", support=0.001)
 
@@ -522,15 +521,13 @@ def feed_report_widths(spark: SparkSession, folder: str) -> DataFrame:
 def feed_word_count_report(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the word-count report as text and return its lines: (pos, line)."""
     out = out or output_dir(spark, "word-count-report")
-    reports.write_word_count_report(feed_word_count(spark, folder), out)
-    return reports.read_report(spark, out)
+    return reports.write_word_count_report(feed_word_count(spark, folder), out)
 
 
 def feed_running_median_report(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the running-median report as text and return its lines: (pos, line)."""
     out = out or output_dir(spark, "median-report")
-    reports.write_median_report(feed_running_median(spark, folder), "line_no", out)
-    return reports.read_report(spark, out)
+    return reports.write_median_report(feed_running_median(spark, folder), "line_no", out)
 
 
 def feed_table_reports(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -539,9 +536,7 @@ def feed_table_reports(spark: SparkSession, folder: str, out: str | None = None)
     feed = read_feed(spark, folder)
     if feed.isEmpty():
         raise DataCheckError(f"the tweet table in {folder} has no rows")
-    words_path, median_path = f"{out}/words", f"{out}/median"
-    reports.write_reports(feed, words_path=words_path, median_path=median_path, id_col="line_no")
-    return reports.reports_table(spark, words_path, median_path)
+    return reports.write_reports(feed, words_path=f"{out}/words", median_path=f"{out}/median", id_col="line_no")
 
 
 def feed_dedup(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -575,6 +570,27 @@ def feed_word_count_upsert(spark: SparkSession, folder: str, out: str | None = N
     return upsert.merge_daily_loads(spark, read_feed(spark, folder).select("received_at", "text"), out)
 
 
+DAILY_REPORTS_SQL = (
+    "SELECT 'words' AS report, pos, line FROM (" + WORD_COUNT_REPORT_SQL + ") UNION ALL "
+    "SELECT 'median' AS report, pos, line FROM (" + FEED_PRELUDE_SQL + r""",
+days AS (SELECT line_no, cnt, CAST(timezone('UTC', received_at) AS DATE) AS day FROM uw JOIN tweet_feed USING (line_no)),
+rm AS (SELECT day, line_no, median(cnt) OVER (ORDER BY day, line_no ROWS UNBOUNDED PRECEDING) AS median FROM days)
+SELECT row_number() OVER (ORDER BY day, line_no) AS pos, printf('%.2f', median) AS line FROM rm)
+"""
+)
+
+
+def feed_daily_reports(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Bring both reports up to date with each daily load (by received_at date), in date order.
+
+    A load is read once: word totals and the histogram of distinct-word counts
+    carry over from the loads before. Loads merged by an earlier run into the same
+    ``out`` are skipped. Returns (report, pos, line) after the last load.
+    """
+    out = out or output_dir(spark, "daily-reports")
+    return upsert.update_daily_reports(spark, read_feed(spark, folder).select("line_no", "received_at", "text"), out)
+
+
 MENTION_AUTHORS_SQL = r"""
 WITH tok AS (SELECT unnest(regexp_extract_all(coalesce(text, ''), '[^ \t\n\x0B\f\r]+')) AS word FROM tweet_feed),
 m AS (SELECT lower(regexp_extract(word, '^@([A-Za-z0-9_]+)', 1)) AS h, count(*) AS n

@@ -11,12 +11,16 @@ on ``received_at``, so Parquet row groups of other days are skipped.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textstats.functions.text import utc_day
-from textstats.operators.words import word_count
+from textstats.operators.median import histogram, running_median
+from textstats.operators.numbering import number_rows
+from textstats.operators.words import unique_words, word_count
+from textstats.plans import reports
 from textstats.streaming import tables
 
 TOTALS_SCHEMA = "word string, cnt bigint, first_day date, last_day date"
@@ -50,8 +54,19 @@ def logged_totals(spark: SparkSession, root: str) -> DataFrame:
     return tables.read_latest(spark, f"{root}/totals", TOTALS_SCHEMA, before=version + 1)
 
 
-def merge_load(spark: SparkSession, root: str, load: DataFrame, day: dt.date, text_col: str = "text") -> bool:
-    """Merge one load into the totals under ``root``; False when ``day`` was merged before."""
+def merge_load(
+    spark: SparkSession,
+    root: str,
+    load: DataFrame,
+    day: dt.date,
+    text_col: str = "text",
+    also: Callable[[DataFrame, int], None] | None = None,
+) -> bool:
+    """Merge one load into the totals under ``root``; False when ``day`` was merged before.
+
+    ``also(load, version)`` writes what else belongs to the load. It runs after
+    the totals and before the log entry that makes all of it count.
+    """
     if day in merged_days(spark, root):
         return False
     version = (tables.latest_version(spark, f"{root}/log") or 0) + 1
@@ -69,6 +84,8 @@ def merge_load(spark: SparkSession, root: str, load: DataFrame, day: dt.date, te
         .alias("last_day"),
     )
     tables.write_version(merged, f"{root}/totals", version)
+    if also is not None:
+        also(load, version)
     log = tables.read_latest(spark, f"{root}/log", LOG_SCHEMA).unionByName(
         spark.createDataFrame([(day,)], LOG_SCHEMA)
     )
@@ -77,7 +94,50 @@ def merge_load(spark: SparkSession, root: str, load: DataFrame, day: dt.date, te
 
 
 def merge_daily_loads(spark: SparkSession, feed: DataFrame, root: str, time_col: str = "received_at") -> DataFrame:
-    """Merge every daily load of ``feed`` in date order; return the totals."""
+    """Merge every daily load of ``feed`` in date order; return the totals.
+
+    Totals that a later load of this run has replaced are removed.
+    """
+    written: list[int] = []
     for day in load_days(feed, time_col):
-        merge_load(spark, root, daily_load(feed, day, time_col), day)
+        if merge_load(spark, root, daily_load(feed, day, time_col), day):
+            written.append(tables.latest_version(spark, f"{root}/log"))
+            tables.drop_replaced(spark, written, f"{root}/totals")
     return logged_totals(spark, root)
+
+
+def update_daily_reports(spark: SparkSession, feed: DataFrame, root: str, time_col: str = "received_at", id_col: str = "line_no") -> DataFrame:
+    """Merge every daily load of ``feed`` in date order and keep both text reports up to date.
+
+    Each load replaces the word-count report, written from the totals, and adds
+    its running medians after the lines that are there. The medians start from a
+    histogram of all earlier values (``root/seen``), whose sum is also the number
+    of lines so far, so no earlier load is read again. Everything a load writes
+    counts once its log entry is there; a run that stopped before is done anew.
+
+    Returns the reports as (report, pos, line). As text they are in
+    ``root/words/v=<newest>`` and, one folder per load, in ``root/median``.
+    """
+
+    def write(load: DataFrame, version: int) -> None:
+        totals = tables.read_version(spark, f"{root}/totals", version)
+        reports.write_word_count_report(totals.select("word", "cnt"), tables.version_path(f"{root}/words", version))
+        seen = tables.read_latest(spark, f"{root}/seen", "value bigint, freq bigint", version)
+        before = seen.agg(F.sum("freq")).first()[0] or 0
+        sizes = unique_words(load, id_col).select(id_col, "cnt")
+        medians = running_median(sizes, [id_col], "cnt", initial=seen)
+        lines = reports.write_median_report(medians, id_col, tables.version_path(f"{root}/median", version))
+        tables.write_version(lines.select((F.col("pos") + before).alias("pos"), "line"), f"{root}/median-lines", version)
+        now = seen.unionByName(histogram(sizes, "cnt").select(F.col("value").cast("long").alias("value"), "freq"))
+        tables.write_version(now.groupBy("value").agg(F.sum("freq").alias("freq")), f"{root}/seen", version)
+
+    written: list[int] = []
+    for day in load_days(feed, time_col):
+        if merge_load(spark, root, daily_load(feed, day, time_col), day, also=write):
+            written.append(tables.latest_version(spark, f"{root}/log"))
+            tables.drop_replaced(spark, written, f"{root}/totals", f"{root}/words", f"{root}/seen")
+    words = reports.word_count_lines(number_rows(logged_totals(spark, root).select("word", "cnt"), ["word"], "pos"), "pos")
+    logged = range(1, (tables.latest_version(spark, f"{root}/log") or 0) + 1)
+    paths = [tables.version_path(f"{root}/median-lines", v) for v in logged]
+    medians = spark.read.schema("pos bigint, line string").parquet(*paths) if paths else words.where("false")
+    return words.select(F.lit("words").alias("report"), "pos", "line").unionByName(medians.select(F.lit("median").alias("report"), "pos", "line"))

@@ -30,19 +30,6 @@ def read_feed(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, FEED_TABLE)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer partitions than the cluster has cores.
-
-    Tokenising is CPU-heavy; a small table stored in a few row groups would
-    otherwise keep most cores idle. A large input already has many more
-    splits than cores and is returned unchanged (no shuffle).
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def posts(df: DataFrame, id_col: str, text_col: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
     """Project a table to the tweet shape (id, text), keeping extra columns if asked."""
     return df.select(*keep, F.col(id_col), F.col(text_col).alias("text"))
