@@ -236,3 +236,10 @@ def test_pages_without_an_id_are_stored_whole(spark, scratch_dir):
     warc.write_warc(pages, f"{scratch_dir}/no-id")
     got = {(r.page_id, r.record_type, r.refers_to) for r in warc.read_warc(spark, f"{scratch_dir}/no-id").collect()}
     assert got == {(None, "response", None), (4, "revisit", 5), (5, "response", None)}
+
+
+def test_versions_of_a_page_are_stored_each(spark, scratch_dir):
+    pages = [(1, "u", "old"), (1, "u", "new"), (2, "u", "old"), (3, "u", "a"), (3, "u", "b"), (4, "u", "a"), (5, "u", "b")]
+    warc.write_warc(spark.createDataFrame(pages, "page_id long, url string, html string"), f"{scratch_dir}/versions")
+    got = sorted((r.page_id, r.refers_to or 0, bytes(r.payload or b"").decode()) for r in warc.read_warc(spark, f"{scratch_dir}/versions").collect())
+    assert got == [(1, 0, "new"), (1, 2, ""), (2, 0, "old"), (3, 4, ""), (3, 5, ""), (4, 0, "a"), (5, 0, "b")]

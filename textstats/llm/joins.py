@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 1_000_000
 
 
-def join_narrow(wide: DataFrame, narrow: DataFrame, on: str | Column, how: str = "inner") -> DataFrame:
+def join_narrow(wide: DataFrame, narrow: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
     """Join on ``on``; ``narrow`` holds short values only and is broadcast if it has few rows.
 
     ``narrow`` is counted first. With more rows both sides are shuffled by

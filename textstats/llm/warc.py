@@ -119,14 +119,17 @@ def write_warc(pages: DataFrame, folder: str, shard_bytes: int = 1 << 30, roll_b
     as Parquet, written last.
 
     Null html is an empty page, a null url leaves its header out, and a page
-    without an id is always stored whole. Rows that repeat a page_id are stored each. An empty table gives an empty manifest.
+    without an id is always stored whole. Rows that repeat a page_id are stored
+    each; if their html differs, the payload digest tells which of them a
+    revisit means. An empty table gives an empty manifest.
     """
     scratch = Scratch(pages.sparkSession, "warc")
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html"))
     content = F.coalesce(F.encode("html", "UTF-8"), F.lit(b""))
-    brief = scratch.save(pages.select("page_id", F.sha1(content).alias("digest"), F.octet_length(content).alias("size")), "digests")
+    digest = F.unhex(F.sha1(content))
+    brief = scratch.save(pages.select("page_id", digest.alias("digest"), F.octet_length(content).alias("size")), "digests")
     latest = brief.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("rows")).where("rows > 1").drop("rows")
-    revisits = brief.join(latest, "digest").where("page_id != refers_to").select("page_id", "refers_to").distinct()
+    revisits = brief.join(latest, "digest").where("page_id != refers_to").select("page_id", "digest", "refers_to").distinct()
 
     low, high = brief.agg(F.min("page_id"), F.max("page_id")).first()
     step = ((high or 0) - (low or 0)) // RANGES + 1
@@ -134,7 +137,8 @@ def write_warc(pages: DataFrame, folder: str, shard_bytes: int = 1 << 30, roll_b
     before = F.sum("size").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
     shards = brief.groupBy(part.alias("part")).agg(F.sum("size").alias("size")).select("part", F.floor(F.coalesce(before, F.lit(0)) / shard_bytes).cast("int").alias("shard"))
     shards = scratch.save(shards, "shards")
-    placed = join_narrow(pages, scratch.save(revisits, "revisits"), "page_id", "left").withColumn("part", part).join(F.broadcast(shards), "part")
+    pages = pages.withColumn("digest", digest)
+    placed = join_narrow(pages, scratch.save(revisits, "revisits"), ["page_id", "digest"], "left").withColumn("part", part).join(F.broadcast(shards), "part")
     count = (shards.agg(F.max("shard")).first()[0] or 0) + 1
     ordered = placed.select("shard", "page_id", "url", "html", "refers_to").repartition(count, "shard").sortWithinPartitions("shard", "page_id")
     written = scratch.save(ordered.mapInArrow(_writer(folder, roll_bytes, date), _MANIFEST), "written")
