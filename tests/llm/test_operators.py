@@ -243,3 +243,27 @@ def test_versions_of_a_page_are_stored_each(spark, scratch_dir):
     warc.write_warc(spark.createDataFrame(pages, "page_id long, url string, html string"), f"{scratch_dir}/versions")
     got = sorted((r.page_id, r.refers_to or 0, bytes(r.payload or b"").decode()) for r in warc.read_warc(spark, f"{scratch_dir}/versions").collect())
     assert got == [(1, 0, "new"), (1, 2, ""), (2, 0, "old"), (3, 4, ""), (3, 5, ""), (4, 0, "a"), (5, 0, "b")]
+
+
+def test_keys_are_found_in_common_layouts():
+    number = _der(2, b"\x11" * 64)
+    key = _der(0x30, _der(2, b"\0") + number * 8)  # laid out like an RSA key, of made-up numbers
+    coded = base64.b64encode(key).decode()
+    lines = [coded[i : i + 64] for i in range(0, len(coded), 64)]
+    # Made up for the test: a service account's JSON file, JSON within JSON, and indented YAML.
+    for before, end in (('{"private_key": "-----BEGIN PRIVATE KEY-----\\n', "\\n"), ("KEY-----\\\\n", "\\\\n"), ("KEY-----\\r\\n", "\\r\\n"), ("key: |\n    ", "\n    "), ("\t", " \r\n\t")):
+        text = before + end.join(lines) + end + "-----END PRIVATE KEY-----"
+        assert secret_scan.secret_spans(text) == [("der_key", len(before), len(before + end.join(lines)))]
+    # A line that only looks like the start of a key does not hide the key below it.
+    assert secret_scan.secret_spans("M" * 40 + "\n" + "\n".join(lines)) == [("der_key", 41, 41 + len("\n".join(lines)))]
+    digits = _der(0x30, _der(2, b"\0") + _der(2, b"\x1b" * 64) * 8).hex().upper()
+    assert ("der_key", 2, 2 + len(digits)) in secret_scan.secret_spans(f"0x{digits}")
+    assert secret_scan.secret_spans(f"0x{digits[:-2]}") == []
+
+
+@pytest.mark.parametrize("header", ['{"alg":"none"}', ' {"alg": "none"}', '{ "alg": "none"}', '{\n  "alg": "none"}', '\r\n{"typ":"JWT","alg":"none"}'])
+def test_signed_tokens_are_known_by_their_header(header):
+    token = base64.urlsafe_b64encode(header.encode()).decode().rstrip("=") + ".e30.c2ln"  # made up for the test
+    for before in ("", "see \\n", "a-long-host-name.", '"'):
+        assert secret_scan.secret_spans(before + token) == [("signed_token", len(before), len(before + token))]
+    assert secret_scan.secret_spans("documentation.example.org") == []

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import base64
-import binascii
 import json
 import re
 from collections.abc import Iterator
@@ -18,9 +17,14 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ASSIGN_NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
+#: Base64 of a brace or white space starts with one of four letters. Only the first part is consumed, as it may be a word before the token.
+SIGNED = re.compile(r"([CDIe](?:(?<=\\[nrt].)|(?<![A-Za-z0-9_-].))[A-Za-z0-9_-]{12,}+)(?=\.[A-Za-z0-9_-]++\.([A-Za-z0-9_-]*+))")
 #: Base64 of a DER sequence starts with M, that of an OpenSSH private key with its name.
-ENCODED = re.compile(r"(?<![A-Za-z0-9+/])(?:M[A-Za-z0-9+/]{31,}|b3BlbnNzaC1rZXktdjE[A-Za-z0-9+/]+)(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+ENCODED = re.compile(r"(?:(?<=\\[nrt])|(?<![A-Za-z0-9+/]))(?:M[A-Za-z0-9+/]{31,}+|b3BlbnNzaC1rZXktdjE[A-Za-z0-9+/]++)")
+#: The next line of Base64, after a line end that may be escaped, as in JSON, and indentation.
+NEXT_LINE = re.compile(r"[ \t]*+(?:\r?\n|(?:\\++r)?\\++n)(?:[ \t]|\\++t)*+([A-Za-z0-9+/]++)")
+#: Hexadecimal digits of a DER sequence, in either case.
+HEX_SEQUENCE = re.compile(r"30(?<![0-9a-f]30)(?=[0-9A-Fa-f]{22})")
 
 #: Kinds in the order in which spans with one start are listed.
 KINDS = ("assign", "access", "hex", "signed_token", "der_key", "openssh_key")
@@ -86,34 +90,62 @@ def openssh_size(data: bytes) -> int:
 
 
 def _decode(text: str) -> bytes:
-    return base64.b64decode(text[: len(text) // 4 * 4] if "=" not in text else text + "=" * (-len(text) % 4))
+    """Bytes of unpadded Base64; a last character that is too few for a byte is left out."""
+    text = text[: len(text) - (len(text) % 4 == 1)]
+    return base64.b64decode(text + "=" * (-len(text) % 4))
+
+
+def _encoded_key(text: str, start: int, end: int) -> int:
+    """Where the Base64 private key ends whose first line is ``text[start:end]``; 0 if there is none.
+
+    What follows on the next line may be prose: the key's own length says where it ends.
+    """
+    openssh = text[start] == "b"
+    need = 0 if openssh else der_size(_decode(text[start : start + 32]))
+    if not (openssh or need):
+        return 0
+    lines, held = [(start, end)], end - start
+    while (openssh or held * 3 < need * 4) and (m := NEXT_LINE.match(text, lines[-1][1])):
+        lines.append(m.span(1))
+        held += m.end(1) - m.start(1)
+    data = _decode("".join(text[a:b] for a, b in lines))
+    size = openssh_size(data) if openssh else need
+    if not 0 < size <= len(data) or not (openssh or is_private_key(data[:size])):
+        return 0
+    left = -(-size // 3) * 4
+    for a, b in lines:
+        if left <= b - a:
+            return a + left
+        left -= b - a
+    # The last group is padded.
+    return b + len(re.compile("={0,2}").match(text, b)[0])
 
 
 def confirmed(text: str) -> Iterator[tuple[int, int, str]]:
     """Spans whose content decodes to a signed token's header or to a private key."""
-    if "eyJ" in text:
-        for m in SIGNED.finditer(text):
-            try:
-                header = json.loads(base64.urlsafe_b64decode(m[1] + "=" * (-len(m[1]) % 4)))
-            except (ValueError, RecursionError):
-                continue
-            if isinstance(header, dict) and isinstance(header.get("alg"), str):
-                yield m.start(), m.end(), "signed_token"
-    for m in ENCODED.finditer(text):
-        # What follows on the next line may be prose: the key's own length says where it ends.
-        chars = [i for i in range(m.start(), m.end()) if text[i] not in "\r\n"]
+    done = 0
+    for m in SIGNED.finditer(text) if "." in text else ():
+        if m.start() < done:
+            continue
         try:
-            data = _decode("".join(text[i] for i in chars).rstrip("="))
-        except binascii.Error:
+            header = json.loads(base64.urlsafe_b64decode(m[1] + "=" * (-len(m[1]) % 4)))
+        except (ValueError, RecursionError):
             continue
-        # The last, incomplete group is left out above; a key that ends in it is padded.
-        tail = "".join(text[i] for i in chars).rstrip("=")
-        if len(tail) % 4 > 1:
-            data += base64.b64decode(tail[len(tail) // 4 * 4 :] + "=" * (-len(tail) % 4))
-        size = openssh_size(data) if text[m.start()] == "b" else der_size(data)
-        if 0 < size <= len(data) and (text[m.start()] == "b" or is_private_key(data[:size])):
-            last = chars[min(len(chars), -(-size // 3) * 4) - 1]
-            yield m.start(), last + 1, "openssh_key" if text[m.start()] == "b" else "der_key"
+        if isinstance(header, dict) and isinstance(header.get("alg"), str):
+            done = m.end(2)
+            yield m.start(), done, "signed_token"
+    done = 0
+    for m in ENCODED.finditer(text):
+        if m.start() >= done and (end := _encoded_key(text, *m.span())):
+            done = end
+            yield m.start(), end, "openssh_key" if text[m.start()] == "b" else "der_key"
+    done = 0
+    for m in HEX_SEQUENCE.finditer(text):
+        size = der_size(bytes.fromhex(text[m.start() : m.start() + 12])) if m.start() >= done else 0
+        end = m.start() + 2 * size
+        if 24 <= 2 * size <= len(text) - m.start() and re.fullmatch("[0-9A-Fa-f]+", text[m.start() : end]) and is_private_key(bytes.fromhex(text[m.start() : end])):
+            done = end
+            yield m.start(), end, "der_key"
 
 
 def secret_spans(text: str) -> list[tuple[str, int, int]]:
@@ -124,10 +156,7 @@ def secret_spans(text: str) -> list[tuple[str, int, int]]:
         found += [(m.start(), m.end(), "assign") for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     if "AKIA" in text:
         found += [(m.start(), m.end(), "access") for m in ACCESS.finditer(text)]
-    for m in HEX.finditer(text):
-        found.append((m.start(), m.end(), "hex"))
-        if m[0].startswith("30") and len(m[0]) % 2 == 0 and is_private_key(bytes.fromhex(m[0])):
-            found.append((m.start(), m.end(), "der_key"))
+    found += [(m.start(), m.end(), "hex") for m in HEX.finditer(text)]
     found += confirmed(text)
     return [(kind, start, end) for start, end, kind in sorted(found, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))]
 
@@ -138,8 +167,9 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     Plain patterns find assignments to names like ``password``, access key ids
     and long hexadecimal runs. Base64 and hexadecimal runs are decoded as
     well and reported again where they hold a private key (DER or OpenSSH, by
-    its nested lengths) or the header of a signed token. Null and empty texts
-    have no spans; repeated rows are scanned each.
+    its nested lengths) or the header of a signed token; a key's lines may be
+    indented or have escaped line ends. Null and empty texts have no spans;
+    repeated rows are scanned each.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
