@@ -245,6 +245,20 @@ def test_versions_of_a_page_are_stored_each(spark, scratch_dir):
     assert got == [(1, 0, "new"), (1, 2, ""), (2, 0, "old"), (3, 4, ""), (3, 5, ""), (4, 0, "a"), (5, 0, "b")]
 
 
+def test_mix_takes_documents_without_an_id(spark):
+    rows = [(None if i % 3 else i, f"{i} " * (i % 7 + 1), "ab"[i % 2]) for i in range(120)] + [(7, "same id", "a"), (7, "same id", "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    counted = mixing.mix_sources(docs, (5, 1)).collect()
+    mixed = mixing.mixed_documents(docs, (5, 1)).collect()
+    assert len(mixed) == sum(r.copies for r in counted)
+    assert sum(len(r.text.split()) for r in mixed) == sum(r.size * r.copies for r in counted)
+    assert len({r.copies for r in counted if r.doc_id is None}) > 1
+    for source in "ab":
+        words = sum(len(r.text.split()) for r in mixed if r.source == source)
+        target = next(r.target for r in counted if r.source_size == sum(len(t.split()) for _, t, s in rows if s == source))
+        assert abs(words - target) <= 7
+
+
 def test_keys_are_found_in_common_layouts():
     number = _der(2, b"\x11" * 64)
     key = _der(0x30, _der(2, b"\0") + number * 8)  # laid out like an RSA key, of made-up numbers
