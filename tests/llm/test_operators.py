@@ -281,3 +281,18 @@ def test_signed_tokens_are_known_by_their_header(header):
     for before in ("", "see \\n", "a-long-host-name.", '"'):
         assert secret_scan.secret_spans(before + token) == [("signed_token", len(before), len(before + token))]
     assert secret_scan.secret_spans("documentation.example.org") == []
+
+
+def test_similar_licenses_are_told_apart(spark):
+    gnu = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    bsd = license_scan.NOTICES["BSD-2-Clause"][0], license_scan.NOTICES["BSD-3-Clause"][0]
+    cases = [
+        ("licensed under the GNU General Public License, version 2", "GPL-2.0"), ("licensed under the GNU Lesser General Public License, version 3", "LGPL-3.0"),
+        ("licensed under the GNU Affero General Public License, version 3", "AGPL-3.0"), ("Licensed under the Apache License, Version 1.1", "Apache-1.1"),
+        (gnu.format("General Public License", 3), "GPL-3.0"), (gnu.format("Lesser General Public License", "2.1"), "LGPL-2.1"), ("Licensed under CC BY 3.0", "CC-BY-3.0"),
+        *((t.replace("{", "").replace("}", ""), n) for t, n in zip(bsd, ("BSD-2-Clause", "BSD-3-Clause"), strict=True)),
+        *((f"see below\n{t.replace('{', '').replace('}', '')}\nthe end", n) for n, t in license_scan.full_texts().items()),
+    ]
+    df = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "doc_id long, text string")
+    got = sorted((r.doc_id, r.license) for r in license_scan.license_notices(df).collect())
+    assert got == [(i, name) for i, (_, name) in enumerate(cases)]
