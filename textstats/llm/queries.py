@@ -1,14 +1,17 @@
 """Training-data jobs over the corpus tables in one folder.
 
 Each function takes the session and the folder that holds ``documents``,
-``labels``, ``benchmark`` and ``pages`` as Parquet, and works on whole tables.
+``labels``, ``benchmark``, ``pages`` and ``embeddings`` as Parquet, and works on whole tables.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textstats.llm.collision_search import nearest_vectors
 from textstats.llm.decontamination import benchmark_leaks
 from textstats.llm.license_scan import license_notices
 from textstats.llm.mixing import mix_sources
@@ -16,8 +19,10 @@ from textstats.llm.ngram_join import ngram_jaccard_join
 from textstats.llm.quality_classifier import fit_quality_model, score_quality
 from textstats.llm.quality_rules import quality_verdicts
 from textstats.llm.repeats import kept_content, repeated_spans
+from textstats.llm.scratch import Scratch
 from textstats.llm.secret_scan import scan_secrets
 from textstats.llm.sharding import kd_shards
+from textstats.llm.vector_codes import compress_vectors
 from textstats.llm.warc import read_warc, write_warc
 from textstats.plans.workspace import output_dir
 from textstats.sources.tables import read_table
@@ -98,3 +103,18 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents with a license notice, and how much of the notice they have."""
     return license_notices(read_table(spark, folder, "documents"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight-part codes of all embeddings, with the error of each and of all with its label."""
+    coded, codebooks = compress_vectors(read_table(spark, folder, "embeddings"))
+    coded = Scratch(spark, "vector-codes").save(coded, "codes")
+    totals = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(str(x) for x in codebooks.ravel().tolist()).encode()).hexdigest()
+    with_totals = coded.join(totals, F.col("label").eqNullSafe(F.col("of")))
+    return with_totals.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings, by inner product, of every twentieth one."""
+    return nearest_vectors(read_table(spark, folder, "embeddings"))
