@@ -197,7 +197,7 @@ def test_classifier_learns_and_scores_empty_texts(spark):
     rng = random.Random(2)
     rows = [(i, " ".join(rng.choices(["good", "fine", "text", "here"] if i % 2 else ["bad##", "junk%%", "text"], k=30)), i % 2) for i in range(400)]
     df = spark.createDataFrame(rows, "doc_id long, text string, label int")
-    model = fit_quality_model(df.where("doc_id < 300"))
+    model = fit_quality_model(df.select("doc_id", "text"), df.where("doc_id < 300").select("doc_id", "label"))
     extra = spark.createDataFrame([(900, None), (901, "")], "doc_id long, text string")
     got = {r.doc_id: r.score for r in score_quality(df.select("doc_id", "text").union(extra), model).collect()}
     assert all((got[i] > 0.5) == bool(i % 2) for i in range(300, 400))

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from textstats.llm.scratch import Scratch
 from textstats.llm.wordhash import as_bytes, hash_words, slices
 
 WORD_FEATURES = 1 << 16
@@ -78,11 +79,14 @@ class FactorisationMachine:
             return np.zeros(0)
         return 1 / (1 + np.exp(-self._sums(*text_features(texts))[0].astype(np.float64)))
 
-    def fit(self, texts: list[bytes], labels: np.ndarray, rounds: int = 6, batch: int = 256, rate: float = 0.1, decay: float = 1e-5) -> None:
+    def fit(self, features: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, rounds: int = 6, batch: int = 256, rate: float = 0.1, decay: float = 1e-5) -> None:
+        """``features`` has the numbers and values of each text's features."""
         rng = np.random.default_rng(1)
-        order = rng.permutation(len(texts))
-        parts = [order[i : i + batch] for i in range(0, len(order), batch)]
-        data = [(text_features([texts[i] for i in p]), labels[p]) for p in parts]
+        order = rng.permutation(len(features))
+        data = []
+        for part in (order[i : i + batch] for i in range(0, len(order), batch)):
+            owner = np.repeat(np.arange(len(part)), [len(features[i][0]) for i in part])
+            data.append(((owner, *(np.concatenate([features[i][k] for i in part]) for k in (0, 1))), labels[part]))
         speed = [np.full_like(a, 1e-6) for a in (self.bias, self.weight, self.factor)]
         for _ in range(rounds):
             for k in rng.permutation(len(data)):
@@ -113,24 +117,39 @@ class FactorisationMachine:
         return model
 
 
-def fit_quality_model(labelled: DataFrame, sample_rows: int = 20_000) -> bytes:
-    """Fit on ``labelled`` (doc_id, text, label 0 or 1) and return the model.
+def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, 2 << 20):
+        owner, feature, value = text_features(as_bytes(batch.column(2)))
+        bounds = pa.array(np.searchsorted(owner, np.arange(batch.num_rows + 1)), pa.int32())
+        lists = [pa.ListArray.from_arrays(bounds, pa.array(a)) for a in (feature.astype(np.int32), value)]
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *lists], ["doc_id", "label", "feature", "value"])
 
-    At most ``sample_rows`` rows are used, those with the lowest hash of their
-    doc_id; one task holds them. Without rows the model scores 0.5.
-    """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts, labels = [], []
-        for b in batches:
-            texts += as_bytes(b.column(0))
-            labels += b.column(1).to_pylist()
-        model = FactorisationMachine()
-        model.fit(texts, np.array(labels, np.float32))
-        yield pa.RecordBatch.from_arrays([pa.array([model.dump()], pa.binary())], ["model"])
-
-    sample = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows).select(F.col("text").cast("string"), F.col("label").cast("int"))
-    fitted = sample.coalesce(1).mapInArrow(run, "model binary").first()
+def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    features, labels = [], []
+    for batch in batches:
+        labels.append(batch.column(1).to_numpy())
+        features += [(batch.column(2)[i].values.to_numpy(), batch.column(3)[i].values.to_numpy()) for i in range(batch.num_rows)]
+    model = FactorisationMachine()
+    if features:
+        model.fit(features, np.concatenate(labels).astype(np.float32))
+    yield pa.RecordBatch.from_arrays([pa.array([model.dump()], pa.binary())], ["model"])
+
+
+def fit_quality_model(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000) -> bytes:
+    """Fit on the texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, label 0 or 1) knows, and return the model.
+
+    At most ``sample_rows`` labels are used, those with the lowest hash of
+    their doc_id, chosen before any text is read. Texts are turned into
+    features where they lie; one task receives the features and fits. Without
+    labelled texts the model scores 0.5.
+    """
+    scratch = Scratch(docs.sparkSession, "quality-model")
+    chosen = labels.select("doc_id", F.col("label").cast("int")).where("label is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).join(F.broadcast(chosen), "doc_id")
+    found = texts.select("doc_id", "label", "text").mapInArrow(_features, "doc_id long, label int, feature array<int>, value array<float>")
+    found = scratch.save(found, "features")
+    fitted = found.coalesce(1).sortWithinPartitions("doc_id", "label").mapInArrow(_fit, "model binary").first()
     return bytes(fitted[0]) if fitted else FactorisationMachine().dump()
 
 

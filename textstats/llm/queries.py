@@ -64,7 +64,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
     labels = read_table(spark, folder, "labels").where("quality is not null").select("doc_id", F.col("quality").alias("label"))
-    model = fit_quality_model(docs.join(labels.where(~held_out), "doc_id"))
+    model = fit_quality_model(docs, labels.where(~held_out))
     scored = score_quality(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
@@ -85,11 +85,15 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """What is left of each document without strings of 400 bytes that occur elsewhere too."""
+    """What is left of each document without strings of 400 bytes that occur elsewhere too.
+
+    A string can end inside a character; ``text`` has a replacement character there.
+    """
     found = kept_content(repeated_spans(read_table(spark, folder, "documents"), length=400))
     size = F.octet_length("content").cast("long")
     return found.select(
-        "doc_id", size.alias("n_bytes"), (size - F.octet_length("kept")).alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+        "doc_id", size.alias("n_bytes"), (size - F.octet_length("kept")).alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
     )
 
 
