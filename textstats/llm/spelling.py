@@ -44,6 +44,14 @@ def _part(number: int) -> Column:
     return F.array_join(F.filter("letters", lambda c: F.ascii(c) % _PARTS == number), "")
 
 
+def _end(word: Column) -> Column:
+    """The first two letters as a number, or 0 for fewer than five letters.
+
+    An edit leaves two letters at the start or at the end of longer words as they were.
+    """
+    return F.when(F.char_length(word) >= 5, F.ascii(word) * (1 << 21) + F.ascii(F.substring(word, 2, 1))).otherwise(0).cast("long")
+
+
 def near_words(words: DataFrame) -> DataFrame:
     """Pairs of ``words`` (word, n) exactly one inserted, deleted or replaced code point apart.
 
@@ -57,15 +65,18 @@ def near_words(words: DataFrame) -> DataFrame:
         for i, chosen in enumerate(combinations(range(_PARTS), _PARTS - 2))
     ]
     listed = listed.select("word", "n", "vector", F.explode(F.array(*keys)).alias("key"))
-    listed = listed.select("key.choice", "key.rest", "word", "n", "vector")
-    other = listed.select("choice", "rest", F.col("word").alias("near"), F.col("n").alias("near_n"), F.col("vector").alias("near_vector"))
+    # Both sides are the same rows, so that they are listed and shuffled once.
+    listed = listed.select("key.choice", "key.rest", "word", "n", "vector", _end(F.col("word")).alias("head"), _end(F.reverse("word")).alias("tail"))
+    one, other = listed.alias("one"), listed.alias("other")
     close = (
-        (F.col("word") < F.col("near"))
-        & (F.bit_count(F.col("vector").bitwiseXOR(F.col("near_vector"))) <= 2)
-        & (F.levenshtein("word", "near", 1) == 1)
+        (F.bit_count(F.col("one.vector").bitwiseXOR(F.col("other.vector"))) <= 2)
+        & ((F.col("one.head") == F.col("other.head")) | (F.col("one.tail") == F.col("other.tail")) | (F.col("one.head") == 0) | (F.col("other.head") == 0))
+        & (F.col("one.word") < F.col("other.word"))
+        & (F.levenshtein("one.word", "other.word", 1) == 1)
     )
-    same = (listed["choice"] == other["choice"]) & (listed["rest"] == other["rest"])
-    found = listed.join(other, same & close).select("word", "n", "near", "near_n").distinct()
+    same = (F.col("one.choice") == F.col("other.choice")) & (F.col("one.rest") == F.col("other.rest"))
+    found = one.join(other, same & close)
+    found = found.select("one.word", "one.n", F.col("other.word").alias("near"), F.col("other.n").alias("near_n")).distinct()
     both = F.explode(F.array(F.struct("word", "near", "near_n"), F.struct(F.col("near").alias("word"), F.col("word").alias("near"), F.col("n").alias("near_n"))))
     return found.select(both.alias("pair")).select("pair.*")
 
