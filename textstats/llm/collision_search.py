@@ -30,8 +30,8 @@ THRESHOLD = 0.75
 #: Windows reach this many times the distance of the last result wanted: a vector at that
 #: distance lies in 81 % of them on average, which is 1.1 deviations above the threshold.
 REACH = 1.3
-#: Most vectors of a block and queries of a group; a rank has 16 bits.
-BLOCK_ROWS, GROUP_QUERIES = 60_000, 16_384
+#: Vectors of a block and queries of a group, about; blocks beyond what a 16-bit rank can hold are cut.
+BLOCK_ROWS, GROUP_QUERIES, MOST_RANKS = 50_000, 16_384, (1 << 16) - 1
 _AT_ONCE = 16
 
 
@@ -117,11 +117,11 @@ def _search(k: int):
     def run(vectors: pa.Table, queries: pa.Table) -> pa.Table:
         found = {"query_id": [], "vec_id": [], "score": []}
         if len(vectors) and len(queries):
-            ids, own = vectors["vec_id"].to_numpy(), queries["vec_id"].to_numpy()
-            data, asked = _matrix(vectors["vector"], len(vectors)), _matrix(queries["vector"], len(queries))
-            for at in range(0, len(ids), BLOCK_ROWS):
-                part = ids[at : at + BLOCK_ROWS]
-                for q, (place, score) in zip(own, SortedProjections(data[at : at + BLOCK_ROWS]).search(asked, own, part, k), strict=True):
+            ids, own = vectors["vec_id"].to_numpy(), queries["own"].to_numpy()
+            data, asked = _matrix(vectors["vector"], len(vectors)), _matrix(queries["query"], len(queries))
+            for at in range(0, len(ids), MOST_RANKS):
+                part = ids[at : at + MOST_RANKS]
+                for q, (place, score) in zip(own, SortedProjections(data[at : at + MOST_RANKS]).search(asked, own, part, k), strict=True):
                     found["query_id"].append(np.full(len(place), q))
                     found["vec_id"].append(part[place])
                     found["score"].append(score)
@@ -158,12 +158,18 @@ def nearest_vectors(vectors: DataFrame, every: int = 20, k: int = 20) -> DataFra
     asked = kept.where(F.col("vec_id") % every == 0).select("vec_id", "vector")
 
     rows, queries = kept.count(), asked.count()
-    blocks = max(-(-rows // BLOCK_ROWS), min(vectors.sparkSession.sparkContext.defaultParallelism, -(-rows // 8192)), 1)
-    groups = max(-(-queries // GROUP_QUERIES), 1)
-    cut = scratch.save(kept.repartitionByRange(blocks, "norm", "vec_id").select("vec_id", "vector", F.spark_partition_id().alias("block")), "blocks")
-    blocks = (cut.agg(F.max("block")).first()[0] or 0) + 1
-    cut = cut.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
-    asked = asked.withColumn("group", F.pmod(F.xxhash64("vec_id"), F.lit(groups)).cast("int")).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    size = min(BLOCK_ROWS, max(8192, rows // vectors.sparkSession.sparkContext.defaultParallelism))
+    # Lengths within a factor of two are of one class, and a class is dealt to blocks of one size.
+    length = F.floor(F.log2("norm") / 2).cast("int").alias("length")
+    classes = kept.groupBy(length).agg(F.floor((F.count("*") - 1) / size + 1).cast("int").alias("blocks"))
+    so_far = F.sum("blocks").over(Window.orderBy("length").rowsBetween(Window.unboundedPreceding, 0)).cast("int")
+    classes = scratch.save(classes.withColumn("end", so_far), "classes")
+    blocks, groups = classes.agg(F.max("end")).first()[0] or 0, max(-(-queries // GROUP_QUERIES), 1)
+
+    group = F.pmod(F.xxhash64("vec_id"), F.lit(groups)).cast("int").alias("group")
+    block = (F.col("end") - 1 - F.pmod(F.xxhash64("vec_id"), "blocks")).cast("int").alias("block")
+    cut = kept.select("vec_id", "vector", length).join(F.broadcast(classes), "length").select("vec_id", "vector", block, F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"))
+    asked = asked.select(F.col("vec_id").alias("own"), F.col("vector").alias("query"), group, F.explode(F.sequence(F.lit(0), F.lit(max(blocks, 1) - 1))).alias("block"))
     found = cut.groupBy("block", "group").cogroup(asked.groupBy("block", "group")).applyInArrow(_search(k), "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
