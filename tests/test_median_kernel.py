@@ -34,6 +34,18 @@ def test_kernel_matches_prefix_median(rows, base):
         assert got[i] == float(statistics.median(seen))
 
 
+@settings(max_examples=200, deadline=None)
+@given(rows=st.lists(st.tuples(st.integers(0, 2), st.integers(-5, 30), st.integers(1, 4)), min_size=1, max_size=40))
+def test_a_weighted_row_stands_for_several_values(rows):
+    rows = sorted(rows, key=lambda r: r[0])
+    groups, values, weights = (np.array(c) for c in zip(*rows, strict=True))
+    starts = group_starts([pa.array(groups)])
+    for method in ("direct", "wavelet"):
+        got = running_medians(values, starts, weights=weights, method=method)
+        for i in range(len(rows)):
+            assert got[i] == float(statistics.median(np.repeat(values[starts[i] : i + 1], weights[starts[i] : i + 1])))
+
+
 def test_group_starts_with_missing_keys():
     assert list(group_starts([pa.array([None, None, "a", "a", "b"])])) == [0, 0, 2, 2, 4]
     assert list(group_starts([pa.array([None, 2**60 + 1, 2**60 + 2, 2**60 + 2])])) == [0, 1, 2, 2]

@@ -61,17 +61,12 @@ def _second_half(spark, folder):
 
 def test_running_median_stream_restart(spark, landed, scratch_dir):
     sink, ck = f"{scratch_dir}/out", f"{scratch_dir}/ck"
-    sink_k, ck_k = f"{scratch_dir}/out-keyed", f"{scratch_dir}/ck-keyed"
     for step in range(2):
         if step == 1:
             _second_half(spark, landed)
         stream = median.unique_counts_stream(_stream(spark, landed))
         median.run_running_median(spark, stream, ["line_no"], "cnt", sink, ck)
-        # The same through keyed state, with a single key.
-        keyed = median.unique_counts_stream(_stream(spark, landed))
-        words.run_append_stream(median.running_median_stream(keyed, ["line_no"], "cnt"), sink_k, ck_k)
     got = sorted(tuple(r) for r in read_versions(spark, sink, "line_no bigint, median double").collect())
-    assert got == sorted(tuple(r) for r in spark.read.parquet(sink_k).select("line_no", "median").collect())
     seen, expected = [], []
     for ln, _, c in _uniques(ROWS):
         seen.append(c)
@@ -86,9 +81,9 @@ def test_per_user_stream_and_dedup(spark, landed, scratch_dir):
         if step == 1:
             _second_half(spark, landed)
         stream = median.unique_counts_stream(_stream(spark, landed), keep=["user_id"])
-        words.run_append_stream(median.running_median_stream(stream, ["line_no"], "cnt", by=["user_id"]), sink_m, ck_m)
+        median.run_running_median(spark, stream, ["line_no"], "cnt", sink_m, ck_m, by=["user_id"])
         words.run_append_stream(dedup.first_copies_stream(_stream(spark, landed)), sink_d, ck_d)
-    got = sorted(tuple(r) for r in spark.read.parquet(sink_m).select("user_id", "line_no", "median").collect())
+    got = sorted(tuple(r) for r in read_versions(spark, sink_m, "user_id bigint, line_no bigint, median double").collect())
     per_user: dict[int, list[int]] = {}
     expected = []
     for ln, uid, c in _uniques(ROWS):
@@ -105,7 +100,7 @@ def test_word_count_stream_upserts(spark, landed, scratch_dir):
         if step == 1:
             _second_half(spark, landed)
         words.run_upsert_stream(spark, words.word_counts_stream(_stream(spark, landed)), table, ["word"], ck)
-    got = {r["word"]: r["cnt"] for r in words.read_upserted(spark, table, "word string, cnt bigint").collect()}
+    got = {r["word"]: r["cnt"] for r in words.read_upserted(spark, table, "word string, cnt bigint", ["word"]).collect()}
     assert got == dict(Counter(w for _, _, _, t in ROWS for w in (t or "").split()))
 
 

@@ -31,6 +31,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -85,8 +86,10 @@ def running_median(
 ) -> DataFrame:
     """Exact running median of ``value_col`` in ``order``, restarting per ``by`` group.
 
-    ``initial`` (value, freq), for an ungrouped median only, is a histogram of
-    values seen before the first row, as a stream carries from earlier batches.
+    ``initial`` (*by, value, freq) is a histogram of the values seen before the
+    first row (of each group), as a stream carries from earlier batches. Those of
+    groups go in as rows ahead of their group, each standing for ``freq`` values, so
+    that a group is cut across slices wherever its own rows lie.
 
     Returns (*by, *order, out_col) for every row with a non-null value; the
     median includes the row itself. ``order`` must be unique within a group.
@@ -98,6 +101,11 @@ def running_median(
     by, order = list(by), list(order)
     keys = by + order
     rows = df.select(*keys, F.col(value_col).cast("long").alias("_v")).where(F.col("_v").isNotNull())
+    start_of_group = bool(by) and initial is not None
+    if start_of_group:
+        before = initial.select(*by, *[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in order], F.col("value").cast("long").alias("_v"), F.col("freq").cast("long").alias("_stands_for"))
+        rows = rows.withColumn("_stands_for", F.lit(None).cast("long")).unionByName(before)
+    stands_for = F.coalesce("_stands_for", F.lit(1)) if start_of_group else F.lit(1)
     # The narrow rows are computed once and kept while they are counted,
     # sampled for range bounds and written as slices.
     rows.persist(StorageLevel.MEMORY_AND_DISK)
@@ -138,7 +146,7 @@ def running_median(
     tail_rows = sliced.join(F.broadcast(carried), "_chunk")
     if by:
         tail_rows = tail_rows.where(F.struct(*[F.col(c) for c in by]).eqNullSafe(F.col("_last")))
-    tail_hist = tail_rows.groupBy("_chunk", "_run", "_run_end", "_v").agg(F.count(F.lit(1)).alias("_f"))
+    tail_hist = tail_rows.groupBy("_chunk", "_run", "_run_end", "_v").agg(F.sum(stands_for).alias("_f"))
     wv = Window.partitionBy("_run", "_v").orderBy("_chunk")
     base = (
         tail_hist.withColumn("_cum", F.sum("_f").over(wv.rowsBetween(Window.unboundedPreceding, 0)))
@@ -155,9 +163,7 @@ def running_median(
     # bounded check and added inside the kernel; beyond the bound, Spark
     # copies it to each chunk's start (chunks x values rows).
     initial_v = initial_f = np.empty(0, dtype=np.int64)
-    if initial is not None:
-        if by:
-            raise ValueError("an initial histogram applies to an ungrouped running median only")
+    if initial is not None and not by:
         carried_in = initial.select(F.col("value").cast("long").alias("_base_v"), F.col("freq").cast("long").alias("_base_f"))
         start_table = carried_in.limit(max_broadcast_rows + 1).toArrow()
         if start_table.num_rows <= max_broadcast_rows:
@@ -177,7 +183,11 @@ def running_median(
             base_f = np.concatenate([np.asarray(base_f, dtype=np.int64), initial_f])
         part = sort_rows(part, keys)
         starts = group_starts([part[c] for c in by]) if n_by else np.zeros(len(part), dtype=np.int64)
-        med = running_medians(part["_v"].to_numpy().astype(np.int64), starts, base_v, base_f)
+        weights = pc.fill_null(part["_stands_for"], 1).to_numpy() if start_of_group else None
+        med = running_medians(part["_v"].to_numpy().astype(np.int64), starts, base_v, base_f, weights=weights)
+        if start_of_group:
+            own = part["_stands_for"].is_null()
+            part, med = part.filter(own), med[own.to_numpy()]
         # Keys stay Arrow columns from end to end: only the values become numbers here.
         return part.select(keys).append_column(out_col, pa.array(med, pa.float64()))
 

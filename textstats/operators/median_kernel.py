@@ -25,20 +25,25 @@ import pyarrow.compute as pc
 DIRECT_LIMIT = 50_000
 
 
-def _direct_middles(values, group_start, base_values, base_freqs):
-    n = values.shape[0]
+def _weight_so_far(weights: np.ndarray, group_start: np.ndarray) -> np.ndarray:
+    """Summed weight from the start of each row's group up to the row."""
+    running = np.concatenate([[0], np.cumsum(weights)])
+    return running[1:] - running[group_start]
+
+
+def _direct_middles(values, group_start, base_values, base_freqs, weights):
     order = np.argsort(base_values, kind="stable")
     base_values, base_freqs = base_values[order], base_freqs[order]
     cand = np.unique(np.concatenate([values, base_values]))
     base_le = np.concatenate([[0], np.cumsum(base_freqs)])[np.searchsorted(base_values, cand, side="right")]
-    hits = (values[:, None] <= cand[None, :]).astype(np.int64)
+    hits = (values[:, None] <= cand[None, :]) * weights[:, None]
     prefix_le = np.cumsum(hits, axis=0)
     # Rows of later groups must not count earlier groups' rows.
     before = np.where(group_start > 0, group_start - 1, 0)
     prefix_le = prefix_le - np.where((group_start > 0)[:, None], prefix_le[before], 0)
     uses_base = group_start == 0
     total_le = prefix_le + np.where(uses_base[:, None], base_le[None, :], 0)
-    count = np.arange(n) - group_start + 1 + np.where(uses_base, int(base_freqs.sum()), 0)
+    count = _weight_so_far(weights, group_start) + np.where(uses_base, int(base_freqs.sum()), 0)
     lower = cand[np.argmax(total_le >= ((count + 1) // 2)[:, None], axis=1)]
     upper = cand[np.argmax(total_le >= (count // 2 + 1)[:, None], axis=1)]
     return lower, upper
@@ -50,13 +55,15 @@ def running_middles(
     base_values: np.ndarray | None = None,
     base_freqs: np.ndarray | None = None,
     *,
+    weights: np.ndarray | None = None,
     method: str = "auto",
 ) -> tuple[np.ndarray, np.ndarray]:
     """Lower and upper middle after each row.
 
     ``values``: int64 array in processing order. ``group_start[i]``: index of
     the first row of row i's group (rows of a group are consecutive). The base
-    histogram applies to the group that starts at row 0 only. ``method`` is
+    histogram applies to the group that starts at row 0 only. ``weights[i]``, if
+    given, is how often row i's value counts (1 otherwise). ``method`` is
     "auto", "direct" (small inputs) or "wavelet".
     """
     values = np.asarray(values, dtype=np.int64)
@@ -72,8 +79,10 @@ def running_middles(
         base_values = np.asarray(base_values, dtype=np.int64)
         base_freqs = np.asarray(base_freqs, dtype=np.int64)
 
+    weighted = weights is not None
+    weights = np.asarray(weights, dtype=np.int64) if weighted else np.ones(n, dtype=np.int64)
     if method == "direct" or (method == "auto" and n * (n + base_values.shape[0]) <= DIRECT_LIMIT):
-        return _direct_middles(values, group_start, base_values, base_freqs)
+        return _direct_middles(values, group_start, base_values, base_freqs, weights)
 
     domain, codes = np.unique(np.concatenate([values, base_values]), return_inverse=True)
     codes = codes.astype(np.int64)
@@ -93,8 +102,10 @@ def running_middles(
     # Positions fit in 32 bits for any slice a task can hold; halves memory.
     pos_type = np.int32 if n < 2**31 - 1 else np.int64
     rank0 = []
+    weight0 = []
     zeros = []
     cur = row_codes
+    cur_weights = weights
     for level in range(levels - 1, -1, -1):
         bit = (cur >> level) & 1
         r0 = np.empty(n + 1, dtype=pos_type)
@@ -102,11 +113,14 @@ def running_middles(
         np.cumsum(1 - bit, out=r0[1:])
         rank0.append(r0)
         zeros.append(int(r0[-1]))
+        if weighted:
+            weight0.append(np.concatenate([[0], np.cumsum((1 - bit) * cur_weights)]))
+            cur_weights = np.concatenate([cur_weights[bit == 0], cur_weights[bit == 1]])
         cur = np.concatenate([cur[bit == 0], cur[bit == 1]])
 
     idx = np.arange(n, dtype=np.int64)
     uses_base = (group_start == 0) & (base_total > 0)
-    count = idx - group_start + 1 + np.where(uses_base, base_total, 0)
+    count = _weight_so_far(weights, group_start) + np.where(uses_base, base_total, 0)
     lower_rank = (count + 1) // 2 - 1  # 0-based ranks
     upper_rank = count // 2
 
@@ -119,7 +133,7 @@ def running_middles(
             r0 = rank0[i]
             z = zeros[i]
             rs, re_ = r0[s], r0[e]
-            zero_here = re_ - rs
+            zero_here = weight0[i][e] - weight0[i][s] if weighted else re_ - rs
             half = 1 << level
             from_base = np.where(uses_base, base_cum[lo + half] - base_cum[lo], 0)
             zero_total = zero_here + from_base
@@ -141,10 +155,11 @@ def running_medians(
     base_values: np.ndarray | None = None,
     base_freqs: np.ndarray | None = None,
     *,
+    weights: np.ndarray | None = None,
     method: str = "auto",
 ) -> np.ndarray:
     """Running median (mean of the two middles) after each row, as float64."""
-    lower, upper = running_middles(values, group_start, base_values, base_freqs, method=method)
+    lower, upper = running_middles(values, group_start, base_values, base_freqs, weights=weights, method=method)
     return (lower.astype(np.float64) + upper.astype(np.float64)) / 2.0
 
 

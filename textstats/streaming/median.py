@@ -5,12 +5,10 @@ distinct counts, not with rows, so it needs no timeout or watermark. Within a
 micro-batch rows are processed in order of the order key, and across batches
 in arrival order; earlier output is never revised.
 
-* Per author (``running_median_stream`` with ``by``): one histogram per
-  author as Structured Streaming state with ``applyInPandasWithState``; an
-  author's rows of one micro-batch are one vectorised call.
-* Global (``MedianBatches``): a single histogram would put every row of a
-  batch in one state group, so each micro-batch instead runs the distributed
-  running median in ``foreachBatch``, started from the stored histogram.
+A single task per histogram would gather every row of a batch (or of a hot
+author) in one place. Instead each micro-batch runs the distributed running
+median in ``foreachBatch``, started from the stored histograms: one for the
+whole stream, or one per author (``by``).
 
 Lines of files landing in a folder have no order key until they are numbered,
 which needs ids that streaming frames cannot assign, so that job works per
@@ -21,80 +19,21 @@ output and store the new histogram and id, all versioned by batch id.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from functools import reduce
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from textstats.functions.text import distinct_word_count, has_word
-from textstats.operators.median import running_median
-from textstats.operators.median_kernel import running_medians
+from textstats.operators.median import histogram, running_median
 from textstats.streaming import tables
 
-HIST_STATE = "vals array<bigint>, freqs array<bigint>"
 
-
-def _merge_hist(vals: np.ndarray, freqs: np.ndarray, new: np.ndarray) -> tuple[list[int], list[int]]:
-    all_vals = np.concatenate([vals, new])
-    all_freqs = np.concatenate([freqs, np.ones(len(new), dtype=np.int64)])
-    uniq, inv = np.unique(all_vals, return_inverse=True)
-    sums = np.zeros(len(uniq), dtype=np.int64)
-    np.add.at(sums, inv, all_freqs)
-    return uniq.tolist(), sums.tolist()
-
-
-def running_median_stream(
-    stream: DataFrame,
-    order: Sequence[str],
-    value_col: str = "cnt",
-    by: Sequence[str] = (),
-    *,
-    keep: Sequence[str] = (),
-    out_col: str = "median",
-) -> DataFrame:
-    """Streaming running median of ``value_col``; one state histogram per ``by`` key.
-
-    Output rows: (*by, *keep, *order, out_col), appended once per input row.
-    """
-    by, order, keep = list(by), list(order), list(keep)
-    key_cols = by or ["_stream_key"]
-    rows = stream.where(F.col(value_col).isNotNull())
-    if not by:
-        rows = rows.withColumn("_stream_key", F.lit(0))
-    cols = by + keep + order
-    rows = rows.select(*key_cols if not by else [], *cols, F.col(value_col).cast("long").alias("_v"))
-    out_fields = [rows.schema[c] for c in cols] + [T.StructField(out_col, T.DoubleType(), True)]
-    out_schema = T.StructType(out_fields)
-
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        # Called once per key and batch: plain numpy, few pandas objects.
-        frames = list(batches)
-        pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        if len(order) == 1:
-            idx = np.argsort(pdf[order[0]].to_numpy(), kind="stable")
-        else:
-            idx = pdf.sort_values(order, kind="stable").index.to_numpy()
-            idx = pdf.index.get_indexer(idx)
-        if state.exists:
-            vals, freqs = state.get
-            vals = np.asarray(vals, dtype=np.int64)
-            freqs = np.asarray(freqs, dtype=np.int64)
-        else:
-            vals = freqs = np.empty(0, dtype=np.int64)
-        values = pdf["_v"].to_numpy(dtype=np.int64)[idx]
-        med = running_medians(values, np.zeros(len(values), dtype=np.int64), vals, freqs)
-        state.update(_merge_hist(vals, freqs, values))
-        out = {c: pdf[c].to_numpy()[idx] for c in cols}
-        out[out_col] = med
-        yield pd.DataFrame(out)
-
-    return rows.groupBy(*key_cols).applyInPandasWithState(
-        step, out_schema, HIST_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+def _seen(spark: SparkSession, state_root: str, groups: str = "", by: Sequence[str] = ()) -> tables.KeptTable:
+    """How often each value was seen so far, per group; ``groups`` declares the columns ``by``."""
+    schema = f"{groups}, value bigint, freq bigint" if groups else "value bigint, freq bigint"
+    return tables.KeptTable(spark, f"{state_root}/seen", schema, tables.summed([*by, "value"], "freq"))
 
 
 def unique_counts_stream(stream: DataFrame, id_col: str = "line_no", text_col: str = "text", keep: Sequence[str] = ()) -> DataFrame:
@@ -128,9 +67,9 @@ class FileMedianBatches:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
         root = self._root_uri()
-        prev_hist = tables.read_latest(spark, f"{self.state_root}/hist", "value bigint, freq bigint", batch_id)
-        prev_lines = tables.read_latest(spark, f"{self.state_root}/lines", "lines bigint", batch_id)
-        start = prev_lines.agg(F.coalesce(F.max("lines"), F.lit(0)).alias("s")).first()["s"]
+        seen = _seen(spark, self.state_root)
+        numbered_before = tables.KeptTable(spark, f"{self.state_root}/lines", "lines bigint", tables.summed([], "lines"))
+        start = numbered_before.read(batch_id).first()["lines"] or 0
 
         lines = batch.withColumn("_mono", F.monotonically_increasing_id()).persist()
         try:
@@ -147,65 +86,60 @@ class FileMedianBatches:
                 F.when(F.is_valid_utf8("value"), F.col("value")).alias("text"),
             )
             uniq = numbered.where(has_word("text")).select("id", "path", distinct_word_count("text").alias("cnt"))
-            meds = running_median(uniq, ["id"], "cnt", initial=prev_hist)
-            out = meds.join(uniq.select("id", "path"), "id").select("id", "path", "median")
-            tables.write_version(out, self.sink_root, batch_id)
-            hist = (
-                uniq.groupBy(F.col("cnt").alias("value")).agg(F.count(F.lit(1)).alias("freq"))
-                .unionByName(prev_hist)
-                .groupBy("value")
-                .agg(F.sum("freq").cast("long").alias("freq"))
-            )
-            tables.write_version(hist, f"{self.state_root}/hist", batch_id)
-            total = lines.count() + start
-            tables.write_version(spark.createDataFrame([(total,)], "lines bigint"), f"{self.state_root}/lines", batch_id)
+            # The id alone orders the lines; the path comes along as a second key.
+            meds = running_median(uniq, ["id", "path"], "cnt", initial=seen.read(batch_id))
+            tables.write_version(meds, self.sink_root, batch_id)
+            seen.write(histogram(uniq, "cnt"), batch_id)
+            numbered_before.write(lines.agg(F.count("*").alias("lines")), batch_id)
         finally:
             lines.unpersist()
 
 
 class MedianBatches:
-    """``foreachBatch`` handler: global running median of a table stream, distributed per batch.
+    """``foreachBatch`` handler: running median of a table stream, distributed per batch.
 
     Each micro-batch is one exact running median over the batch's rows in
     ``order`` (range slices across tasks, see
-    :func:`textstats.operators.median.running_median`), started from the
-    histogram of all earlier batches. ``state_root`` keeps that histogram
-    (one row per distinct value) per batch id; ``sink_root`` receives
-    (*order, median) per batch id, so a replayed batch rewrites the same
+    :func:`textstats.operators.median.running_median`), per group of ``by`` if
+    given, started from the histograms of all earlier batches. ``state_root``
+    keeps these; a batch adds its own counts to them. ``sink_root`` receives
+    (*by, *order, median) per batch id, so a replayed batch rewrites the same
     output from the same state.
     """
 
-    def __init__(self, spark: SparkSession, sink_root: str, state_root: str, order: Sequence[str], value_col: str = "cnt"):
+    def __init__(self, spark: SparkSession, sink_root: str, state_root: str, order: Sequence[str], value_col: str = "cnt", by: Sequence[str] = ()):
         self.spark = spark
         self.sink_root = sink_root
         self.state_root = state_root
         self.order = list(order)
         self.value_col = value_col
+        self.by = list(by)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = self.spark
-        prev_hist = tables.read_latest(spark, f"{self.state_root}/hist", "value bigint, freq bigint", batch_id)
-        rows = batch.select(*self.order, F.col(self.value_col).cast("long").alias("_v")).where(F.col("_v").isNotNull())
+        groups = ", ".join(f"{c} {batch.schema[c].dataType.simpleString()}" for c in self.by)
+        seen = _seen(self.spark, self.state_root, groups, self.by)
+        rows = batch.select(*self.by, *self.order, F.col(self.value_col).cast("long").alias("_v")).where(F.col("_v").isNotNull())
         rows = rows.persist()
         try:
-            meds = running_median(rows, self.order, "_v", initial=prev_hist)
+            before = seen.read(batch_id)
+            if self.by:
+                here = rows.select(*[F.col(c).alias(f"_{c}") for c in self.by]).distinct()
+                before = before.join(here, reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in self.by]), "left_semi")
+            meds = running_median(rows, self.order, "_v", by=self.by, initial=before)
             tables.write_version(meds, self.sink_root, batch_id)
-            hist = (
-                rows.groupBy(F.col("_v").alias("value")).agg(F.count(F.lit(1)).alias("freq"))
-                .unionByName(prev_hist)
-                .groupBy("value")
-                .agg(F.sum("freq").cast("long").alias("freq"))
-            )
-            tables.write_version(hist, f"{self.state_root}/hist", batch_id)
+            seen.write(histogram(rows, "_v", self.by), batch_id)
         finally:
             rows.unpersist()
 
 
 def run_running_median(
-    spark: SparkSession, stream: DataFrame, order: Sequence[str], value_col: str, sink_root: str, checkpoint: str
+    spark: SparkSession, stream: DataFrame, order: Sequence[str], value_col: str, sink_root: str, checkpoint: str, by: Sequence[str] = ()
 ) -> None:
-    """Process all available input of ``stream`` (resuming from ``checkpoint``) and stop."""
-    handler = MedianBatches(spark, sink_root, f"{checkpoint}/state", order, value_col)
+    """Process all available input of ``stream`` (resuming from ``checkpoint``) and stop.
+
+    With ``by``, each group (an author, say) has its own running median.
+    """
+    handler = MedianBatches(spark, sink_root, f"{checkpoint}/state", order, value_col, by)
     query = (
         stream.writeStream.foreachBatch(handler)
         .option("checkpointLocation", f"{checkpoint}/progress")

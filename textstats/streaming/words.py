@@ -4,8 +4,8 @@
   commit log makes each batch land exactly once.
 * Word counts: a streaming aggregation keeps each word's total as state
   (partial counts per task, one shuffle on the word); ``update`` mode emits
-  the totals that changed in a batch, and ``foreachBatch`` upserts them into
-  a versioned table keyed by word. Totals are idempotent, so a replayed batch
+  the totals that changed in a batch, and ``foreachBatch`` adds them to the
+  changes of a kept table, where the newest total of a word counts. Totals are idempotent, so a replayed batch
   writes the same version again.
 * Hourly word counts: the same, per UTC hour of posting time, with a
   watermark on ``created_at`` so hours older than the allowed lateness leave
@@ -52,28 +52,22 @@ def hourly_word_counts_stream(
     )
 
 
-class UpsertBatches:
-    """``foreachBatch`` handler: upsert each batch's changed rows into a versioned table."""
-
-    def __init__(self, spark: SparkSession, table_root: str, keys: list[str]):
-        self.spark = spark
-        self.table_root = table_root
-        self.keys = keys
-        self.written: list[int] = []
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        tables.upsert(self.spark, self.table_root, batch, self.keys, batch_id)
-        self.written.append(batch_id)
-        tables.drop_replaced(self.spark, self.written, self.table_root)
+def totals_table(spark: SparkSession, root: str, schema: str, keys: list[str]) -> tables.KeptTable:
+    """The table under ``root`` that a stream keeps totals in, by ``keys``."""
+    return tables.KeptTable(spark, root, schema, tables.newest(keys))
 
 
 def run_upsert_stream(
     spark: SparkSession, aggregated: DataFrame, table_root: str, keys: list[str], checkpoint: str
 ) -> None:
-    """Run an aggregating stream over all available input in ``update`` mode, upserting by ``keys``."""
+    """Run an aggregating stream over all available input in ``update`` mode, upserting by ``keys``.
+
+    A batch writes the totals that it changed, not the table.
+    """
+    table = totals_table(spark, table_root, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in aggregated.schema), keys)
     query = (
         aggregated.writeStream.outputMode("update")
-        .foreachBatch(UpsertBatches(spark, table_root, keys))
+        .foreachBatch(table.write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -94,6 +88,6 @@ def run_append_stream(stream: DataFrame, sink: str, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def read_upserted(spark: SparkSession, table_root: str, schema: str) -> DataFrame:
-    """The newest complete version of an upserted table."""
-    return tables.read_latest(spark, table_root, schema)
+def read_upserted(spark: SparkSession, table_root: str, schema: str, keys: list[str]) -> DataFrame:
+    """The upserted table as of its newest version."""
+    return totals_table(spark, table_root, schema, keys).read()
