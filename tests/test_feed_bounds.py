@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import datetime as dt
 import unicodedata
 from collections import Counter
 
@@ -10,6 +11,8 @@ import pytest
 
 from tests.oracle import assert_same_rows, duckdb_rows
 from textstats.operators.checks import DataCheckError
+from textstats.plans.upsert import load_days
+from textstats.streaming.tables import KeptTable
 from textstats.plans import feed
 
 
@@ -143,38 +146,41 @@ def test_tokens_unicode_matches_python(spark, small_dir):
     assert got == expected
 
 
-def test_word_count_upsert_after_a_stop_between_its_two_writes(spark, small_dir, scratch_dir, monkeypatch):
-    from textstats.plans import upsert
+def _stop_at_log_entry(monkeypatch, number):
+    """Let the writing of this log entry fail."""
+    write, logged = KeptTable.write, []
 
-    write, out = upsert.tables.write_version, f"{scratch_dir}/stopped"
+    def stop(self, changes, version):
+        if self.root.endswith("/log"):
+            logged.append(version)
+            if len(logged) == number:
+                raise RuntimeError("stopped")
+        write(self, changes, version)
 
-    def stop_before_log(df, root, version):
-        if root.endswith("/log"):
-            raise RuntimeError("stopped")
-        write(df, root, version)
+    monkeypatch.setattr(KeptTable, "write", stop)
 
-    monkeypatch.setattr(upsert.tables, "write_version", stop_before_log)
-    with pytest.raises(RuntimeError, match="stopped"):
-        feed.feed_word_count_upsert(spark, small_dir, out)
-    monkeypatch.setattr(upsert.tables, "write_version", write)
-    assert_same_rows(feed.feed_word_count_upsert(spark, small_dir, out), small_dir, feed.WORD_COUNT_UPSERT_SQL)
 
+@pytest.mark.parametrize("number", [1, 3])
+def test_word_count_upsert_after_a_stop_between_its_two_writes(spark, small_dir, scratch_dir, monkeypatch, number):
+    with monkeypatch.context() as patch:
+        _stop_at_log_entry(patch, number)
+        with pytest.raises(RuntimeError, match="stopped"):
+            feed.feed_word_count_upsert(spark, small_dir, f"{scratch_dir}/stopped")
+    assert_same_rows(feed.feed_word_count_upsert(spark, small_dir, f"{scratch_dir}/stopped"), small_dir, feed.WORD_COUNT_UPSERT_SQL)
 
-def test_daily_reports_after_a_stop_and_again(spark, small_dir, scratch_dir, monkeypatch):
-    from textstats.plans import upsert
 
-    write, out, logged = upsert.tables.write_version, f"{scratch_dir}/daily", []
+def test_daily_reports_after_a_stop_and_again(spark, small_dir, scratch_dir, monkeypatch):
+    with monkeypatch.context() as patch:
+        _stop_at_log_entry(patch, 3)
+        with pytest.raises(RuntimeError, match="stopped"):
+            feed.feed_daily_reports(spark, small_dir, f"{scratch_dir}/daily")
+    for _ in range(2):
+        assert_same_rows(feed.feed_daily_reports(spark, small_dir, f"{scratch_dir}/daily"), small_dir, feed.DAILY_REPORTS_SQL)
 
-    def stop_at_third_log(df, root, version):
-        if root.endswith("/log"):
-            logged.append(version)
-            if len(logged) == 3:
-                raise RuntimeError("stopped")
-        write(df, root, version)
 
-    monkeypatch.setattr(upsert.tables, "write_version", stop_at_third_log)
-    with pytest.raises(RuntimeError, match="stopped"):
-        feed.feed_daily_reports(spark, small_dir, out)
-    monkeypatch.setattr(upsert.tables, "write_version", write)
-    for _ in range(2):
-        assert_same_rows(feed.feed_daily_reports(spark, small_dir, out), small_dir, feed.DAILY_REPORTS_SQL)
+def test_merged_days_are_not_looked_at_again(spark):
+    """Only ranges outside the merged days are asked for, gaps included."""
+    at = [dt.datetime(2026, 5, d, 12, tzinfo=dt.timezone.utc) for d in (1, 2, 3, 5, 6, 9)] + [None]
+    loads = spark.createDataFrame([(t,) for t in at], "received_at timestamp")
+    days = [dt.date(2026, 5, d) for d in (2, 3, 6)]
+    assert load_days(loads, set(days)) == [dt.date(2026, 5, d) for d in (1, 5, 9)]

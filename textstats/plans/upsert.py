@@ -1,11 +1,13 @@
-"""Word-count totals maintained by merging one daily load of the feed at a time.
-
-A daily load is the feed rows whose ``received_at`` falls on one UTC date.
-Each merge adds the load's word counts to the totals table (a full outer join
-on the word: one shuffle of the load's counts and the totals) and writes a
-new version of the totals; a log of merged dates, written with each version,
-makes a repeated merge of the same load a no-op. The load filter is a range
-on ``received_at``, so Parquet row groups of other days are skipped.
+"""Word-count totals and reports maintained by merging one daily load of the feed at a time.
+
+A daily load is the feed rows whose ``received_at`` falls on one UTC date. A
+merge stores the load's own word counts as changes to the totals, so it writes
+in proportion to the load, not to the table (see
+:class:`textstats.streaming.tables.KeptTable`). A log of merged dates, written
+last, makes a load count: what a stopped run left behind is not read and is
+written again, and a repeated merge of the same load does nothing. Loads are
+found and read by ranges of ``received_at``, so Parquet row groups of merged
+days are skipped.
 """
 
 from __future__ import annotations
@@ -23,87 +25,72 @@ from textstats.operators.words import unique_words, word_count
 from textstats.plans import reports
 from textstats.streaming import tables
 
-TOTALS_SCHEMA = "word string, cnt bigint, first_day date, last_day date"
-LOG_SCHEMA = "day date"
+DAY = dt.timedelta(days=1)
 
 
-def load_days(feed: DataFrame, time_col: str = "received_at") -> list[dt.date]:
-    """The distinct UTC dates of the feed's loads, ascending (one small row per date)."""
-    return sorted(r["day"] for r in feed.select(utc_day(time_col).alias("day")).distinct().collect())
+def _range_start(day: dt.date) -> dt.datetime:
+    return dt.datetime.combine(day, dt.time(0), tzinfo=dt.timezone.utc)
+
+
+def load_days(feed: DataFrame, merged: set[dt.date], time_col: str = "received_at") -> list[dt.date]:
+    """UTC dates of the loads in ``feed`` that are not in ``merged``, ascending (one small row per date)."""
+    for first in sorted(d for d in merged if d - DAY not in merged):
+        end = first
+        while end in merged:
+            end += DAY
+        feed = feed.where((F.col(time_col) < F.lit(_range_start(first))) | (F.col(time_col) >= F.lit(_range_start(end))))
+    return sorted(r["day"] for r in feed.where(F.col(time_col).isNotNull()).select(utc_day(time_col).alias("day")).distinct().collect())
 
 
 def daily_load(feed: DataFrame, day: dt.date, time_col: str = "received_at") -> DataFrame:
     """Rows of ``feed`` received on UTC date ``day`` (a pushed-down timestamp range)."""
-    start = dt.datetime.combine(day, dt.time(0), tzinfo=dt.timezone.utc)
-    end = start + dt.timedelta(days=1)
-    return feed.where((F.col(time_col) >= F.lit(start)) & (F.col(time_col) < F.lit(end)))
+    return feed.where((F.col(time_col) >= F.lit(_range_start(day))) & (F.col(time_col) < F.lit(_range_start(day + DAY))))
 
 
-def merged_days(spark: SparkSession, root: str) -> set[dt.date]:
-    return {r["day"] for r in tables.read_latest(spark, f"{root}/log", LOG_SCHEMA).collect()}
+def _merge_totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("word").agg(
+        F.sum("cnt").cast("long").alias("cnt"), F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"), F.max("version").alias("version")
+    )
 
 
-def logged_totals(spark: SparkSession, root: str) -> DataFrame:
-    """The totals of the version that the log names.
+class DailyTotals:
+    """Word totals under ``root``, and which loads they hold."""
 
-    A load counts once its log entry is written. Totals of a later version,
-    left by a run that stopped before its log entry, are not read, and the
-    next run replaces them.
-    """
-    version = tables.latest_version(spark, f"{root}/log") or 0
-    return tables.read_latest(spark, f"{root}/totals", TOTALS_SCHEMA, before=version + 1)
-
-
-def merge_load(
-    spark: SparkSession,
-    root: str,
-    load: DataFrame,
-    day: dt.date,
-    text_col: str = "text",
-    also: Callable[[DataFrame, int], None] | None = None,
-) -> bool:
-    """Merge one load into the totals under ``root``; False when ``day`` was merged before.
-
-    ``also(load, version)`` writes what else belongs to the load. It runs after
-    the totals and before the log entry that makes all of it count.
-    """
-    if day in merged_days(spark, root):
-        return False
-    version = (tables.latest_version(spark, f"{root}/log") or 0) + 1
-    current = logged_totals(spark, root)
-    counts = word_count(load.select(text_col), text_col).select("word", F.col("cnt").alias("_add"))
-    d = F.lit(day)
-    merged = current.join(counts, "word", "full_outer").select(
-        "word",
-        (F.coalesce("cnt", F.lit(0)) + F.coalesce("_add", F.lit(0))).cast("long").alias("cnt"),
-        F.when(F.col("_add").isNull(), F.col("first_day"))
-        .otherwise(F.least(F.coalesce("first_day", d), d))
-        .alias("first_day"),
-        F.when(F.col("_add").isNull(), F.col("last_day"))
-        .otherwise(F.greatest(F.coalesce("last_day", d), d))
-        .alias("last_day"),
-    )
-    tables.write_version(merged, f"{root}/totals", version)
-    if also is not None:
-        also(load, version)
-    log = tables.read_latest(spark, f"{root}/log", LOG_SCHEMA).unionByName(
-        spark.createDataFrame([(day,)], LOG_SCHEMA)
-    )
-    tables.write_version(log, f"{root}/log", version)
-    return True
+    def __init__(self, spark: SparkSession, root: str):
+        self.totals = tables.KeptTable(spark, f"{root}/totals", "word string, cnt bigint, first_day date, last_day date", _merge_totals)
+        self.log = tables.KeptTable(spark, f"{root}/log", "day date", tables.newest(["day"]))
+        self.spark = spark
 
+    def merged_days(self) -> set[dt.date]:
+        return {r["day"] for r in self.log.read().collect()}
 
-def merge_daily_loads(spark: SparkSession, feed: DataFrame, root: str, time_col: str = "received_at") -> DataFrame:
-    """Merge every daily load of ``feed`` in date order; return the totals.
+    def read(self) -> DataFrame:
+        """(word, cnt, first_day, last_day) over the loads that the log names."""
+        return self.totals.read(before=len(self.merged_days()) + 1)
 
-    Totals that a later load of this run has replaced are removed.
-    """
-    written: list[int] = []
-    for day in load_days(feed, time_col):
-        if merge_load(spark, root, daily_load(feed, day, time_col), day):
-            written.append(tables.latest_version(spark, f"{root}/log"))
-            tables.drop_replaced(spark, written, f"{root}/totals")
-    return logged_totals(spark, root)
+    def merge(self, load: DataFrame, day: dt.date, text_col: str = "text", also: Callable[[DataFrame, int], None] | None = None) -> bool:
+        """Merge one load; False when ``day`` was merged before.
+
+        ``also(load, version)`` writes what else belongs to the load. It runs
+        after the totals and before the log entry that makes all of it count.
+        """
+        merged = self.merged_days()
+        if day in merged:
+            return False
+        version = len(merged) + 1
+        self.totals.write(word_count(load.select(text_col), text_col).select("word", "cnt", F.lit(day).alias("first_day"), F.lit(day).alias("last_day")), version)
+        if also is not None:
+            also(load, version)
+        self.log.write(self.spark.createDataFrame([(day,)], "day date"), version)
+        return True
+
+
+def merge_daily_loads(spark: SparkSession, feed: DataFrame, root: str, time_col: str = "received_at") -> DataFrame:
+    """Merge every daily load of ``feed`` in date order; return the totals."""
+    daily = DailyTotals(spark, root)
+    for day in load_days(feed, daily.merged_days(), time_col):
+        daily.merge(daily_load(feed, day, time_col), day)
+    return daily.read()
 
 
 def update_daily_reports(spark: SparkSession, feed: DataFrame, root: str, time_col: str = "received_at", id_col: str = "line_no") -> DataFrame:
@@ -111,33 +98,29 @@ def update_daily_reports(spark: SparkSession, feed: DataFrame, root: str, time_c
 
     Each load replaces the word-count report, written from the totals, and adds
     its running medians after the lines that are there. The medians start from a
-    histogram of all earlier values (``root/seen``), whose sum is also the number
-    of lines so far, so no earlier load is read again. Everything a load writes
-    counts once its log entry is there; a run that stopped before is done anew.
+    histogram of all earlier values, whose sum is also the number of lines so far,
+    so no earlier load is read again. Everything a load writes counts once its log
+    entry is there; a run that stopped before is done anew.
 
     Returns the reports as (report, pos, line). As text they are in
-    ``root/words/v=<newest>`` and, one folder per load, in ``root/median``.
+    ``root/words`` and, one folder per load, in ``root/median``.
     """
+    daily = DailyTotals(spark, root)
+    seen = tables.KeptTable(spark, f"{root}/seen", "value bigint, freq bigint", tables.summed(["value"], "freq"))
 
     def write(load: DataFrame, version: int) -> None:
-        totals = tables.read_version(spark, f"{root}/totals", version)
-        reports.write_word_count_report(totals.select("word", "cnt"), tables.version_path(f"{root}/words", version))
-        seen = tables.read_latest(spark, f"{root}/seen", "value bigint, freq bigint", version)
-        before = seen.agg(F.sum("freq")).first()[0] or 0
+        reports.write_word_count_report(daily.totals.read(version + 1).select("word", "cnt"), f"{root}/words")
+        earlier = seen.read(version)
+        before = earlier.agg(F.sum("freq")).first()[0] or 0
         sizes = unique_words(load, id_col).select(id_col, "cnt")
-        medians = running_median(sizes, [id_col], "cnt", initial=seen)
+        medians = running_median(sizes, [id_col], "cnt", initial=earlier)
         lines = reports.write_median_report(medians, id_col, tables.version_path(f"{root}/median", version))
         tables.write_version(lines.select((F.col("pos") + before).alias("pos"), "line"), f"{root}/median-lines", version)
-        now = seen.unionByName(histogram(sizes, "cnt").select(F.col("value").cast("long").alias("value"), "freq"))
-        tables.write_version(now.groupBy("value").agg(F.sum("freq").alias("freq")), f"{root}/seen", version)
-
-    written: list[int] = []
-    for day in load_days(feed, time_col):
-        if merge_load(spark, root, daily_load(feed, day, time_col), day, also=write):
-            written.append(tables.latest_version(spark, f"{root}/log"))
-            tables.drop_replaced(spark, written, f"{root}/totals", f"{root}/words", f"{root}/seen")
-    words = reports.word_count_lines(number_rows(logged_totals(spark, root).select("word", "cnt"), ["word"], "pos"), "pos")
-    logged = range(1, (tables.latest_version(spark, f"{root}/log") or 0) + 1)
-    paths = [tables.version_path(f"{root}/median-lines", v) for v in logged]
+        seen.write(histogram(sizes, "cnt"), version)
+
+    for day in load_days(feed, daily.merged_days(), time_col):
+        daily.merge(daily_load(feed, day, time_col), day, also=write)
+    words = reports.word_count_lines(number_rows(daily.read().select("word", "cnt"), ["word"], "pos"), "pos")
+    paths = [tables.version_path(f"{root}/median-lines", v + 1) for v in range(len(daily.merged_days()))]
     medians = spark.read.schema("pos bigint, line string").parquet(*paths) if paths else words.where("false")
     return words.select(F.lit("words").alias("report"), "pos", "line").unionByName(medians.select(F.lit("median").alias("report"), "pos", "line"))
