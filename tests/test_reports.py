@@ -8,6 +8,7 @@ import os
 import pytest
 
 from textstats.operators.checks import DataCheckError
+from textstats.operators.words import unique_words, word_count
 from textstats.plans import files, reports
 from textstats.plans.files import report_job
 
@@ -51,7 +52,7 @@ def test_reports_bytes_and_replacement(spark, posts_dir, scratch_dir):
 def test_returned_lines_are_the_written_ones(spark, scratch_dir):
     # A word that starts like a file with a byte-order mark keeps that character.
     posts = spark.createDataFrame([(1, "﻿ab"), (2, None), (3, "﻿ab ﻿ab")], "id long, text string")
-    got = reports.write_reports(posts, words_path=f"{scratch_dir}/words", median_path=f"{scratch_dir}/median")
+    got = reports.write_reports(word_count(posts), unique_words(posts), words_path=f"{scratch_dir}/words", median_path=f"{scratch_dir}/median")
     assert sorted(tuple(r) for r in got.collect()) == [("median", 1, "1.00"), ("median", 2, "1.00"), ("words", 1, "﻿ab      3")]
     assert _concat(f"{scratch_dir}/words").decode() == "﻿ab      3\n"
 
@@ -76,3 +77,12 @@ def test_unicode_and_strict_report_jobs(spark, tmp_path):
     with pytest.raises(DataCheckError, match="count 3"):
         files.strict_reports(spark, str(folder), str(out), maxsize=2)
     assert sorted(p.name for p in out.rglob("*")) == before
+
+
+def test_medians_written_in_order_whatever_the_start_table_weighs(spark):
+    from textstats.operators.median import running_median
+
+    df = spark.createDataFrame([(i * 3, i % 17) for i in range(500)], "id long, cnt long").repartition(5)
+    for most in (0, 1000):
+        rows = running_median(df, ["id"], count_col="pos", chunks=6, max_broadcast_rows=most).collect()
+        assert [r["pos"] for r in rows] == list(range(1, 501)) and [r["id"] for r in rows] == [i * 3 for i in range(500)]

@@ -29,14 +29,9 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def words(text: str | Column) -> Column:
-    """Array of the words of ``text``, in order, repeats kept; empty for null."""
-    return F.regexp_extract_all(F.coalesce(_col(text), F.lit("")), F.lit(WORD_PATTERN), 0)
-
-
-def unicode_words(text: str | Column) -> Column:
-    """Array of words split on Unicode whitespace; empty for null."""
-    return F.regexp_extract_all(F.coalesce(_col(text), F.lit("")), F.lit(UNICODE_WORD_PATTERN), 0)
+def words(text: str | Column, *, unicode: bool = False) -> Column:
+    """Array of the words of ``text``, in order, repeats kept; empty for null. ``unicode`` splits on Unicode whitespace."""
+    return F.regexp_extract_all(F.coalesce(_col(text), F.lit("")), F.lit(UNICODE_WORD_PATTERN if unicode else WORD_PATTERN), 0)
 
 
 def has_word(text: str | Column) -> Column:
@@ -44,9 +39,9 @@ def has_word(text: str | Column) -> Column:
     return F.coalesce(_col(text).rlike(WORD_CHAR_PATTERN), F.lit(False))
 
 
-def distinct_word_count(text: str | Column) -> Column:
+def distinct_word_count(text: str | Column, *, unicode: bool = False) -> Column:
     """Number of distinct words (compared by code point) as a long."""
-    return F.size(F.array_distinct(words(text))).cast("long")
+    return F.size(F.array_distinct(words(text, unicode=unicode))).cast("long")
 
 
 def word_occurrences(text: str | Column) -> Column:

@@ -37,7 +37,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from textstats.operators.median_kernel import group_starts, running_medians, sort_rows
+from textstats.operators.median_kernel import group_starts, running_medians, sort_rows, values_so_far
 from textstats.operators.numbering import default_parallelism, materialize
 
 ROWS_PER_CHUNK = 2_000_000
@@ -83,6 +83,7 @@ def running_median(
     initial: DataFrame | None = None,
     rows_per_chunk: int = ROWS_PER_CHUNK,
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    count_col: str | None = None,
 ) -> DataFrame:
     """Exact running median of ``value_col`` in ``order``, restarting per ``by`` group.
 
@@ -93,6 +94,8 @@ def running_median(
 
     Returns (*by, *order, out_col) for every row with a non-null value; the
     median includes the row itself. ``order`` must be unique within a group.
+    ``count_col`` adds how many values the median is over, ``initial`` included;
+    then the result's partitions, and the rows in them, are in order too.
     Each chunk is processed as one Arrow table. ``chunks`` defaults to the
     larger of the session's shuffle partition count and rows /
     ``rows_per_chunk``, so a chunk stays near ``rows_per_chunk`` rows
@@ -175,6 +178,8 @@ def running_median(
 
     key_fields = _key_schema(rows, keys)
     out_schema = T.StructType(key_fields + [T.StructField(out_col, T.DoubleType(), True)])
+    if count_col:
+        out_schema = out_schema.add(count_col, T.LongType())
     n_by = len(by)
 
     def medians_of(part: pa.Table, base_v: np.ndarray, base_f: np.ndarray) -> pa.Table:
@@ -184,12 +189,14 @@ def running_median(
         part = sort_rows(part, keys)
         starts = group_starts([part[c] for c in by]) if n_by else np.zeros(len(part), dtype=np.int64)
         weights = pc.fill_null(part["_stands_for"], 1).to_numpy() if start_of_group else None
+        count = values_so_far(np.ones(len(part), dtype=np.int64) if weights is None else weights, starts, base_f)
         med = running_medians(part["_v"].to_numpy().astype(np.int64), starts, base_v, base_f, weights=weights)
         if start_of_group:
             own = part["_stands_for"].is_null()
-            part, med = part.filter(own), med[own.to_numpy()]
+            part, med, count = part.filter(own), med[own.to_numpy()], count[own.to_numpy()]
         # Keys stay Arrow columns from end to end: only the values become numbers here.
-        return part.select(keys).append_column(out_col, pa.array(med, pa.float64()))
+        done = part.select(keys).append_column(out_col, pa.array(med, pa.float64()))
+        return done.append_column(count_col, pa.array(count, pa.int64())) if count_col else done
 
     # The starting histograms are a summary: at most chunks x distinct values
     # rows. Measured under the limit, they are broadcast and each written
@@ -236,7 +243,8 @@ def running_median(
         label = lambda t: pa.timestamp("us", tz="UTC") if pa.types.is_timestamp(t) and t.tz else t
         return done.cast(pa.schema([(f.name, label(f.type)) for f in done.schema]))
 
-    return sliced.groupBy("_chunk").cogroup(base.groupBy("_chunk")).applyInArrow(per_chunk, out_schema)
+    done = sliced.groupBy("_chunk").cogroup(base.groupBy("_chunk")).applyInArrow(per_chunk, out_schema)
+    return done.repartitionByRange(n_chunks, *keys).sortWithinPartitions(*keys) if count_col else done
 
 
 def running_median_by_window(df: DataFrame, order: Sequence[str], value_col: str = "cnt", by: Sequence[str] = ()) -> DataFrame:

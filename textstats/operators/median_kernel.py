@@ -25,10 +25,10 @@ import pyarrow.compute as pc
 DIRECT_LIMIT = 50_000
 
 
-def _weight_so_far(weights: np.ndarray, group_start: np.ndarray) -> np.ndarray:
-    """Summed weight from the start of each row's group up to the row."""
+def values_so_far(weights: np.ndarray, group_start: np.ndarray, base_freqs: np.ndarray) -> np.ndarray:
+    """How many values of its group each row is the last of; the first group starts with the base histogram."""
     running = np.concatenate([[0], np.cumsum(weights)])
-    return running[1:] - running[group_start]
+    return running[1:] - running[group_start] + np.where(group_start == 0, int(np.sum(base_freqs)), 0)
 
 
 def _direct_middles(values, group_start, base_values, base_freqs, weights):
@@ -43,7 +43,7 @@ def _direct_middles(values, group_start, base_values, base_freqs, weights):
     prefix_le = prefix_le - np.where((group_start > 0)[:, None], prefix_le[before], 0)
     uses_base = group_start == 0
     total_le = prefix_le + np.where(uses_base[:, None], base_le[None, :], 0)
-    count = _weight_so_far(weights, group_start) + np.where(uses_base, int(base_freqs.sum()), 0)
+    count = values_so_far(weights, group_start, base_freqs)
     lower = cand[np.argmax(total_le >= ((count + 1) // 2)[:, None], axis=1)]
     upper = cand[np.argmax(total_le >= (count // 2 + 1)[:, None], axis=1)]
     return lower, upper
@@ -120,7 +120,7 @@ def running_middles(
 
     idx = np.arange(n, dtype=np.int64)
     uses_base = (group_start == 0) & (base_total > 0)
-    count = _weight_so_far(weights, group_start) + np.where(uses_base, base_total, 0)
+    count = values_so_far(weights, group_start, base_freqs)
     lower_rank = (count + 1) // 2 - 1  # 0-based ranks
     upper_rank = count // 2
 

@@ -20,7 +20,6 @@ from textstats.functions.text import (
     is_hashtag,
     is_mention,
     is_non_ascii,
-    unicode_words,
     word_occurrences,
     words,
 )
@@ -32,7 +31,7 @@ def tokens(posts: DataFrame, id_col: str = "id", text_col: str = "text", *, unic
     ``unicode=True`` splits on every Unicode whitespace character instead of
     the six ASCII ones.
     """
-    split = unicode_words(text_col) if unicode else words(text_col)
+    split = words(text_col, unicode=unicode)
     return posts.select(F.col(id_col), F.explode(split).alias("word"))
 
 
@@ -44,7 +43,7 @@ def drop_blank(posts: DataFrame, text_col: str = "text") -> DataFrame:
 def word_count(posts: DataFrame, text_col: str = "text", by: Sequence[str] = (), *, unicode: bool = False) -> DataFrame:
     """Occurrences of each word, optionally per group: (*by, word, cnt). ``unicode`` as in :func:`tokens`."""
     by = list(by)
-    split = unicode_words(text_col) if unicode else words(text_col)
+    split = words(text_col, unicode=unicode)
     return (
         posts.select(*by, F.explode(split).alias("word"))
         .groupBy(*by, "word")
@@ -94,10 +93,8 @@ def unique_words(
     posts are filtered with a cheap character test before tokenising. ``unicode`` as in
     :func:`tokens`.
     """
-    if unicode:
-        distinct = F.size(F.array_distinct(unicode_words(text_col))).cast("long")
-        return drop_blank(posts, text_col).select(*keep, F.col(id_col), distinct.alias("cnt")).where("cnt > 0")
-    return drop_blank(posts, text_col).select(*keep, F.col(id_col), distinct_word_count(text_col).alias("cnt"))
+    found = drop_blank(posts, text_col).select(*keep, F.col(id_col), distinct_word_count(text_col, unicode=unicode).alias("cnt"))
+    return found.where("cnt > 0") if unicode else found
 
 
 def token_stats(posts: DataFrame, id_col: str = "id", text_col: str = "text") -> DataFrame:

@@ -527,7 +527,7 @@ def feed_word_count_report(spark: SparkSession, folder: str, out: str | None = N
 def feed_running_median_report(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the running-median report as text and return its lines: (pos, line)."""
     out = out or output_dir(spark, "median-report")
-    return reports.write_median_report(feed_running_median(spark, folder), "line_no", out)
+    return reports.write_median_report(unique_words(read_feed(spark, folder), "line_no"), "line_no", out)
 
 
 def feed_table_reports(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -536,7 +536,7 @@ def feed_table_reports(spark: SparkSession, folder: str, out: str | None = None)
     feed = read_feed(spark, folder)
     if feed.isEmpty():
         raise DataCheckError(f"the tweet table in {folder} has no rows")
-    return reports.write_reports(feed, words_path=f"{out}/words", median_path=f"{out}/median", id_col="line_no")
+    return reports.write_reports(word_count(feed), unique_words(feed, "line_no"), words_path=f"{out}/words", median_path=f"{out}/median", id_col="line_no")
 
 
 def feed_dedup(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

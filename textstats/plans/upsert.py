@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textstats.functions.text import utc_day
-from textstats.operators.median import histogram, running_median
+from textstats.operators.median import histogram
 from textstats.operators.numbering import number_rows
 from textstats.operators.words import unique_words, word_count
 from textstats.plans import reports
@@ -110,12 +110,9 @@ def update_daily_reports(spark: SparkSession, feed: DataFrame, root: str, time_c
 
     def write(load: DataFrame, version: int) -> None:
         reports.write_word_count_report(daily.totals.read(version + 1).select("word", "cnt"), f"{root}/words")
-        earlier = seen.read(version)
-        before = earlier.agg(F.sum("freq")).first()[0] or 0
         sizes = unique_words(load, id_col).select(id_col, "cnt")
-        medians = running_median(sizes, [id_col], "cnt", initial=earlier)
-        lines = reports.write_median_report(medians, id_col, tables.version_path(f"{root}/median", version))
-        tables.write_version(lines.select((F.col("pos") + before).alias("pos"), "line"), f"{root}/median-lines", version)
+        lines = reports.write_median_report(sizes, id_col, tables.version_path(f"{root}/median", version), initial=seen.read(version))
+        tables.write_version(lines, f"{root}/median-lines", version)
         seen.write(histogram(sizes, "cnt"), version)
 
     for day in load_days(feed, daily.merged_days(), time_col):
