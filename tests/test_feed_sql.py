@@ -47,6 +47,8 @@ CASES = [
     (trends.feed_trending_hashtags, trends.TRENDING_HASHTAGS_SQL),
     (trends.feed_related_hashtags, trends.RELATED_HASHTAGS_SQL),
     (trends.feed_vocabulary_growth, trends.VOCABULARY_GROWTH_SQL),
+    (trends.feed_rolling_median, trends.ROLLING_MEDIAN_SQL),
+    (trends.feed_word_reach, trends.WORD_REACH_SQL),
 ]
 
 
