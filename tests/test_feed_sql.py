@@ -49,6 +49,7 @@ CASES = [
     (trends.feed_vocabulary_growth, trends.VOCABULARY_GROWTH_SQL),
     (trends.feed_rolling_median, trends.ROLLING_MEDIAN_SQL),
     (trends.feed_word_reach, trends.WORD_REACH_SQL),
+    (trends.feed_author_span_median, trends.AUTHOR_SPAN_MEDIAN_SQL),
 ]
 
 

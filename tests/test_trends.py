@@ -12,6 +12,7 @@ import pytest
 from textstats.operators.phrases import frequent_phrases
 from textstats.operators.profiles import with_profile_at
 from textstats.operators.rolling import rolling_median
+from textstats.operators.spans import span_medians, write_span_index
 
 
 @pytest.mark.parametrize("last,block", [(1, 10), (7, 10), (7, 1000), (60, 10), (5000, 10)])
@@ -64,3 +65,16 @@ def test_profile_at_posting_time(spark, most):
         spark.createDataFrame(profiles, "user_id long, snapshot_at timestamp, followers long"), "followers", max_broadcast_rows=most,
     )
     assert [r["followers"] for r in got.orderBy("id").collect()] == [None, 10, 10, 20, 20, None, 5, None, None, None]
+
+
+def test_medians_of_any_stretch(spark, scratch_dir):
+    chance = random.Random(9)
+    values = [chance.choice([chance.randint(0, 9), chance.randint(-40, 3000)]) for _ in range(1500)]
+    df = spark.createDataFrame([(i * 2, v) for i, v in enumerate(values)] + [(-1, None)], "id long, cnt long").repartition(3)
+    index, size = f"{scratch_dir}/index", 300
+    assert write_span_index(df, ["id"], "cnt", index, size).count() == 1500
+    stretches = [(1, 1), (1, 1500), (300, 301), (301, 600), (1500, 1500), (257, 1280)]
+    stretches += [tuple(sorted(chance.choices(range(1, 1501), k=2))) for _ in range(60)]
+    spans = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(stretches)], "span long, first long, last long")
+    got = {r["span"]: r["median"] for r in span_medians(spark.read.parquet(index), spans, size).collect()}
+    assert got == {i: float(statistics.median(values[a - 1 : b])) for i, (a, b) in enumerate(stretches)}
