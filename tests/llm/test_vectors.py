@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 
 import numpy as np
 import pytest
 
+from textstats.llm import queries
 from textstats.llm.collision_search import nearest_vectors
 from textstats.llm.vector_codes import compress_vectors
 
@@ -53,6 +55,17 @@ def test_codes_equal_a_plain_version(spark, n):
     assert books.tolist() == want_books
 
 
+def test_errors_are_summed_by_label(spark, scratch_dir):
+    rows = _rows(40) + ODD
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{scratch_dir}/embeddings.parquet")
+    want, books = _compressed(rows)
+    totals = {label: sum(want[i][1] for _, i, of, _ in rows if of == label and i in want) for label in (None, 1, 2)}
+    labels = {i: label for _, i, label, _ in rows}
+    digest = hashlib.sha256(",".join(str(x) for book in books for entry in book for x in entry).encode()).hexdigest()
+    got = queries.vector_codes(spark, scratch_dir).collect()
+    assert {tuple(r) for r in got} == {(i, code, error, totals[labels[i]], digest) for i, (code, error) in want.items()}
+
+
 def test_codes_of_no_vectors_and_of_uneven_ones(spark):
     codes, books = compress_vectors(spark.createDataFrame(ODD, SCHEMA))
     assert codes.count() == 0 and codes.columns == ["vec_id", "label", "code", "error"] and books.size == 0
