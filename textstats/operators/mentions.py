@@ -50,3 +50,11 @@ def mention_counts_by_author(posts: DataFrame, authors: DataFrame, text_col: str
     )
     latest = latest_profiles(authors).select("user_id", "handle")
     return per_author.join(latest, "user_id").select("user_id", "handle", "mentions")
+
+
+def author_links(posts: DataFrame, authors: DataFrame, text_col: str = "text") -> DataFrame:
+    """Distinct (a, b): a post of author ``a`` mentions a handle that another author ``b`` has in any snapshot."""
+    words_of = posts.select("user_id", F.explode(words(text_col)).alias("word")).where(is_mention("word"))
+    named = words_of.select(F.col("user_id").alias("a"), F.lower(F.regexp_extract("word", HANDLE_PATTERN, 1)).alias("handle_key")).distinct()
+    names = authors.select(F.col("user_id").alias("b"), F.lower("handle").alias("handle_key")).distinct()
+    return named.join(names, "handle_key").where("a != b").select("a", "b").distinct()
