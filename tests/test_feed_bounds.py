@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import math
 import datetime as dt
+import math
 import unicodedata
 from collections import Counter
 
@@ -11,9 +11,9 @@ import pytest
 
 from tests.oracle import assert_same_rows, duckdb_rows
 from textstats.operators.checks import DataCheckError
+from textstats.plans import feed
 from textstats.plans.upsert import load_days
 from textstats.streaming.tables import KeptTable
-from textstats.plans import feed
 
 
 def _uniques(folder):
