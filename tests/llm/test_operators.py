@@ -16,7 +16,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from textstats.llm import decontamination, license_scan, mixing, ngram_join, quality_rules, repeats, secret_scan, sharding, warc
+from textstats.llm import decontamination, license_scan, mixing, ngram_join, quality_rules, repeats, secret_scan, sharding, transforms, warc
 from textstats.llm.quality_classifier import fit_quality_model, score_quality
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, copies string, rows int"
@@ -73,8 +73,9 @@ def test_tiles_find_the_same_links():
     assert (ngram_join.overlap_links(sets, 50, side) == (whole & (side[:, None] != side[None, :]))).all()
 
 
-def test_repeated_spans_equal_a_search_for_every_string(docs, texts):
-    length = 50
+@pytest.mark.parametrize(("length", "most_around_a_core"), [(50, 5_000), (50, 2), (130, 5_000)])
+def test_repeated_spans_equal_a_search_for_every_string(docs, texts, monkeypatch, length, most_around_a_core):
+    monkeypatch.setattr(repeats, "MOST_AROUND_A_CORE", most_around_a_core)
     data = [(t or "").encode() for t in texts]
     seen = defaultdict(int)
     for t in data:
@@ -89,6 +90,28 @@ def test_repeated_spans_equal_a_search_for_every_string(docs, texts):
         assert sum(s.high - s.low for s in r.spans) == len(gone)
 
 
+_AROUND = st.tuples(st.text("ab", max_size=6).map(str.encode), st.integers(0, 1), st.text("ab", max_size=6).map(str.encode))
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(_AROUND, min_size=1, max_size=12), st.integers(1, 60))
+def test_merged_transforms_find_every_repeated_string(places, shard):
+    texts = [[*b, 1000 + c, *a] for b, c, a in places]
+    strings = [tuple(t[i : i + 4]) for t in texts for i in range(len(t) - 3)]
+    want = {(n, i) for n, t in enumerate(texts) for i in range(len(t) - 3) if strings.count(tuple(t[i : i + 4])) > 1}
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(transforms, "SHARD_SYMBOLS", shard)
+        found = transforms.repeated_starts([b for b, _, _ in places], np.array([c for _, c, _ in places]), [a for _, _, a in places], 4)
+    assert {(n, i) for n, first, last in zip(*found, strict=True) for i in range(first, last + 1)} == want
+
+
+def test_repeats_in_texts_without_an_id(spark):
+    passage = " ".join(str(i * i) for i in range(100))
+    df = spark.createDataFrame([(None, f"one {passage}"), (None, f"two {passage}"), (None, "x" * 399), (3, None)], "doc_id long, text string")
+    got = sorted((bytes(r.kept) for r in repeats.kept_content(repeats.repeated_spans(df)).collect()), key=len)
+    assert got == [b"", b"one", b"two", b"x" * 399]
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.text("abc", min_size=1, max_size=9), st.text("abc", max_size=15))
 def test_edit_distance_within_a_text(item, text):

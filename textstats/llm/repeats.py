@@ -3,9 +3,10 @@
 A string of ``length`` bytes is repeated if it starts at two places, in one text
 or in two. Every such string holds a shorter *core* that its content alone picks
 (the smallest hash among its cores), so equal strings pick equal cores, and a
-core without a copy rules out all strings around it. What is left is settled in
-two steps: where the whole surroundings of a core are repeated, so is every
-string in them; elsewhere the strings themselves are hashed and counted.
+core without a copy rules out all strings around it. Where the whole
+surroundings of a core are repeated, so is every string in them. The other
+surroundings of repeated cores are compared by merging Burrows-Wheeler
+transforms, with the core as a single symbol (see :mod:`textstats.llm.transforms`).
 """
 
 from __future__ import annotations
@@ -19,8 +20,14 @@ from pyspark.sql import functions as F
 
 from textstats.llm.joins import join_narrow
 from textstats.llm.scratch import Scratch
+from textstats.llm.transforms import repeated_starts
 from textstats.llm.wordhash import as_bytes, mix, power_tables, slices
 
+#: Surroundings whose transforms are merged in one task, about; a few MB.
+MERGED_ROWS = 20_000
+#: A core with more different surroundings than this is settled by counting hashes of its strings.
+MOST_AROUND_A_CORE = 5_000
+
 _PIECE = 1 << 19
 _BYTE = mix(np.arange(1, 257, dtype=np.uint64))
 
@@ -49,7 +56,7 @@ class _Hashes:
 
 
 def find_cores(texts: list[bytes], length: int, core: int) -> tuple[np.ndarray, ...]:
-    """Parallel arrays: text number, low, high, core hash, hash of the surroundings.
+    """Parallel arrays: text number, low, high, start of the core, its hash, hash of the surroundings.
 
     ``low`` and ``high`` bound the strings of ``length`` bytes around a core, within its text.
     """
@@ -75,40 +82,53 @@ def find_cores(texts: list[bytes], length: int, core: int) -> tuple[np.ndarray,
         high = np.minimum(chosen + first + length, ends[owner])
         around = hashes.of(low - first, high - first) + mix((chosen + first - low).astype(np.uint64))
         keep = high - low >= length
-        found.append([a[keep] for a in (owner, low - starts[owner], high - starts[owner], value[chosen], around)])
-    return tuple(np.concatenate(a) for a in zip(*found, strict=True)) if found else tuple(np.zeros(0, np.int64) for _ in range(5))
+        found.append([a[keep] for a in (owner, low - starts[owner], high - starts[owner], chosen + first - starts[owner], value[chosen], around)])
+    return tuple(np.concatenate(a) for a in zip(*found, strict=True)) if found else tuple(np.zeros(0, np.int64) for _ in range(6))
 
 
 def _cores(length: int, core: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            owner, low, high, value, around = find_cores(as_bytes(batch.column(1)), length, core)
-            columns = [batch.column(0).take(pa.array(owner)), pa.array(low, pa.int32()), pa.array(high, pa.int32())]
+            owner, *places, value, around = find_cores(as_bytes(batch.column(1)), length, core)
+            columns = [batch.column(0).take(pa.array(owner)), *[pa.array(a, pa.int32()) for a in places]]
             columns += [pa.array(value.view(np.int64)), pa.array(around.view(np.int64))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "low", "high", "core", "around"])
+            yield pa.RecordBatch.from_arrays(columns, ["row", "low", "high", "at", "core", "around"])
 
     return run
 
 
 def _strings(length: int):
-    """Function from texts with places to look at to (doc_id, low, hash) of each string there."""
+    """Function from texts with places to look at to (row, low, hash) of each string there."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            docs, lows, hashes = [], [], []
-            for doc, text, places in zip(batch.column(0).to_pylist(), as_bytes(batch.column(1)), batch.column(2).to_pylist(), strict=True):
+            rows, lows, hashes = [], [], []
+            for row, text, places in zip(batch.column(0).to_pylist(), as_bytes(batch.column(1)), batch.column(2).to_pylist(), strict=True):
                 data, done = np.frombuffer(text, np.uint8), 0
                 for low, high in sorted((p["low"], p["high"]) for p in places):
                     start = np.arange(max(low, done), high - length + 1)
                     if len(start):
                         done = high - length + 1
                         part = _Hashes(data[start[0] : high])
-                        docs.append(np.full(len(start), doc))
+                        rows.append(np.full(len(start), row))
                         lows.append(start)
                         hashes.append(part.of(start - start[0], start - start[0] + length))
-            if docs:
-                columns = [pa.array(np.concatenate(docs), pa.int64()), pa.array(np.concatenate(lows), pa.int32()), pa.array(np.concatenate(hashes).view(np.int64))]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "low", "hash"])
+            if rows:
+                columns = [pa.array(np.concatenate(rows), pa.int64()), pa.array(np.concatenate(lows), pa.int32()), pa.array(np.concatenate(hashes).view(np.int64))]
+                yield pa.RecordBatch.from_arrays(columns, ["row", "low", "hash"])
+
+    return run
+
+
+def _merged(length: int, core: int):
+    """Function from surroundings of some cores to the places (row, low, high) of repeated strings in them."""
+
+    def run(group: pa.Table) -> pa.Table:
+        before, after = as_bytes(group["before"].combine_chunks()), as_bytes(group["after"].combine_chunks())
+        cores = np.unique(group["core"].to_numpy(), return_inverse=True)[1]
+        which, first, last = repeated_starts(before, cores, after, length - core + 1)
+        low = group["low"].to_numpy()[which]
+        return pa.table({"row": group["row"].to_numpy()[which], "low": pa.array(low + first, pa.int32()), "high": pa.array(low + last + length, pa.int32())})
 
     return run
 
@@ -121,38 +141,54 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     such bytes as (low, high), high exclusive, in order. Overlapping copies
     count, also within one text; matches never cross texts. A text shorter
     than ``length``, null or empty has no spans. Rows that repeat a doc_id are
-    copies of each other. An empty table gives an empty result.
+    copies of each other; rows without one are told apart by their text. An
+    empty table gives an empty result.
     """
     scratch = Scratch(docs.sparkSession, "repeats")
+    core = length * 21 // 25
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.encode(F.col("text").cast("string"), "UTF-8"), F.lit(b"")).alias("content"))
-    long_enough = docs.where(F.octet_length("content") >= length)
-    cores = long_enough.mapInArrow(_cores(length, length * 21 // 25), "doc_id long, low int, high int, core long, around long")
-    alike = Window.partitionBy("core", "around")
-    cores = (
-        cores.withColumn("rows", F.count("*").over(Window.partitionBy("core")))
-        .where("rows > 1")
-        .withColumns({"same": F.count("*").over(alike), "place": F.row_number().over(alike.orderBy("doc_id", "low"))})
-        .select("doc_id", "low", "high", (F.col("same") > 1).alias("whole"), ((F.col("place") == 1) & (F.col("rows") > F.col("same"))).alias("open"))
-    )
-    cores = scratch.save(cores.where("whole or open"), "cores")
+    docs = docs.withColumn("row", F.coalesce("doc_id", F.xxhash64("content")))
+    long_enough = docs.where(F.octet_length("content") >= length).select("row", "content")
+    cores = scratch.save(long_enough.mapInArrow(_cores(length, core), "row long, low int, high int, at int, core long, around long"), "cores")
 
     # One of each kind of surroundings stands for all when single strings are compared.
-    places = cores.where("open").groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("places"))
-    strings = join_narrow(long_enough, scratch.save(places, "places"), "doc_id").mapInArrow(_strings(length), "doc_id long, low int, hash long")
-    strings = strings.withColumn("rows", F.count("*").over(Window.partitionBy("hash"))).where("rows > 1")
-    pieces = cores.where("whole").select("doc_id", "low", "high").union(strings.select("doc_id", "low", F.col("low") + length))
+    of_core = Window.partitionBy("core")
+    kinds = cores.groupBy("core", "around").agg(F.count("*").alias("same"), F.min(F.struct("row", "low", "high", "at")).alias("one"))
+    kinds = kinds.withColumn("kinds", F.count("*").over(of_core)).where("same > 1 or kinds > 1")
+    kinds = scratch.save(kinds, "kinds")
+    whole = join_narrow(cores, kinds.where("same > 1").select("core", "around"), ["core", "around"]).select("row", "low", "high")
+
+    hot = F.col("kinds") > MOST_AROUND_A_CORE
+    open_kinds = kinds.where("kinds > 1").select("core", "one.*", hot.alias("hot"))
+    places = open_kinds.groupBy("row", "hot").agg(F.collect_list(F.struct("low", "high", "at", "core")).alias("places"))
+    places = scratch.save(places, "places")
+    entries = F.size("places")
+
+    around = join_narrow(long_enough, places.where("not hot").drop("hot"), "row", entries=entries).select("row", "content", F.explode("places").alias("p"))
+    around = around.select(
+        "row", "p.low", "p.core", F.substring("content", F.col("p.low") + 1, F.col("p.at") - F.col("p.low")).alias("before"),
+        F.substring("content", F.col("p.at") + core + 1, F.col("p.high") - F.col("p.at") - core).alias("after"),
+    )
+    groups = open_kinds.where("not hot").count() // MERGED_ROWS + 1
+    merged = around.groupBy(F.pmod(F.xxhash64("core"), F.lit(groups)).alias("group")).applyInArrow(_merged(length, core), "row long, low int, high int")
+
+    strings = join_narrow(long_enough, places.where("hot").drop("hot"), "row", entries=entries).mapInArrow(_strings(length), "row long, low int, hash long")
+    strings = scratch.save(strings, "strings")
+    repeated = scratch.save(strings.groupBy("hash").agg(F.count("*").alias("rows")).where("rows > 1").select("hash"), "repeated")
+    counted = join_narrow(strings, repeated, "hash").select("row", "low", (F.col("low") + length).alias("high"))
 
-    in_order = Window.partitionBy("doc_id").orderBy("low", "high")
+    in_order = Window.partitionBy("row").orderBy("low", "high")
     reached = F.max("high").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     spans = (
-        pieces.withColumn("new", F.coalesce(F.col("low") > reached, F.lit(True)).cast("int"))
+        whole.union(merged).union(counted)
+        .withColumn("new", F.coalesce(F.col("low") > reached, F.lit(True)).cast("int"))
         .withColumn("run", F.sum("new").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy("doc_id", "run")
+        .groupBy("row", "run")
         .agg(F.min("low").alias("low"), F.max("high").alias("high"))
-        .groupBy("doc_id")
+        .groupBy("row")
         .agg(F.sort_array(F.collect_list(F.struct("low", "high"))).alias("spans"))
     )
-    found = join_narrow(docs, scratch.save(spans, "spans"), "doc_id", "left")
+    found = join_narrow(docs, scratch.save(spans, "spans"), "row", "left", entries=F.size("spans"))
     return found.select("doc_id", "content", F.coalesce("spans", F.array().cast("array<struct<low:int,high:int>>")).alias("spans"))
 
 
