@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textstats.llm.joins import join_narrow
@@ -89,10 +89,22 @@ def find_cores(texts: list[bytes], length: int, core: int) -> tuple[np.ndarray,
 def _cores(length: int, core: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            owner, *places, value, around = find_cores(as_bytes(batch.column(1)), length, core)
-            columns = [batch.column(0).take(pa.array(owner)), *[pa.array(a, pa.int32()) for a in places]]
-            columns += [pa.array(value.view(np.int64)), pa.array(around.view(np.int64))]
-            yield pa.RecordBatch.from_arrays(columns, ["row", "low", "high", "at", "core", "around"])
+            owner, *places, _, around = find_cores(as_bytes(batch.column(1)), length, core)
+            columns = [batch.column(0).take(pa.array(owner)), *[pa.array(a, pa.int32()) for a in places], pa.array(around.view(np.int64))]
+            yield pa.RecordBatch.from_arrays(columns, ["row", "low", "high", "at", "around"])
+
+    return run
+
+
+def _kinds(length: int, core: int):
+    """Function from texts to the different surroundings in a batch, with their core and number."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            *_, value, around = find_cores(as_bytes(batch.column(1)), length, core)
+            kinds, one, same = np.unique(around, return_index=True, return_counts=True)
+            columns = [pa.array(a.view(np.int64)) for a in (value[one], kinds, same)]
+            yield pa.RecordBatch.from_arrays(columns, ["core", "around", "same"])
 
     return run
 
@@ -149,26 +161,30 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.encode(F.col("text").cast("string"), "UTF-8"), F.lit(b"")).alias("content"))
     docs = docs.withColumn("row", F.coalesce("doc_id", F.xxhash64("content")))
     long_enough = docs.where(F.octet_length("content") >= length).select("row", "content")
-    cores = scratch.save(long_enough.mapInArrow(_cores(length, core), "row long, low int, high int, at int, core long, around long"), "cores")
 
-    # One of each kind of surroundings stands for all when single strings are compared.
-    of_core = Window.partitionBy("core")
-    kinds = cores.groupBy("core", "around").agg(F.count("*").alias("same"), F.min(F.struct("row", "low", "high", "at")).alias("one"))
-    kinds = kinds.withColumn("kinds", F.count("*").over(of_core)).where("same > 1 or kinds > 1")
-    kinds = scratch.save(kinds, "kinds")
-    whole = join_narrow(cores, kinds.where("same > 1").select("core", "around"), ["core", "around"]).select("row", "low", "high")
+    # Copies are summed up per batch first, so that a common passage sends few rows to the task of its core.
+    kinds = long_enough.mapInArrow(_kinds(length, core), "core long, around long, same long").repartition("core")
+    kinds = kinds.groupBy("core", "around").agg(F.sum("same").alias("same")).withColumn("kinds", F.count("*").over(Window.partitionBy("core")))
+    kinds = scratch.save(kinds.where("same > 1 or kinds > 1"), "kinds")
+    cores = long_enough.mapInArrow(_cores(length, core), "row long, low int, high int, at int, around long")
+    cores = scratch.save(join_narrow(cores, kinds, "around"), "cores")
+    whole = cores.where("same > 1").select("row", "low", "high")
 
+    # One of each kind of surroundings stands for all when single strings are compared.
     hot = F.col("kinds") > MOST_AROUND_A_CORE
-    open_kinds = kinds.where("kinds > 1").select("core", "one.*", hot.alias("hot"))
+    open_kinds = cores.where("kinds > 1").groupBy("core", "around", hot.alias("hot")).agg(F.min(F.struct("row", "low", "high", "at")).alias("one"))
+    open_kinds = scratch.save(open_kinds.select("core", "one.*", "hot"), "open")
     places = open_kinds.groupBy("row", "hot").agg(F.collect_list(F.struct("low", "high", "at", "core")).alias("places"))
     places = scratch.save(places, "places")
     entries = F.size("places")
 
-    around = join_narrow(long_enough, places.where("not hot").drop("hot"), "row", entries=entries).select("row", "content", F.explode("places").alias("p"))
-    around = around.select(
-        "row", "p.low", "p.core", F.substring("content", F.col("p.low") + 1, F.col("p.at") - F.col("p.low")).alias("before"),
-        F.substring("content", F.col("p.at") + core + 1, F.col("p.high") - F.col("p.at") - core).alias("after"),
-    )
+    def flanks(p: Column) -> Column:
+        before = F.substring("content", p["low"] + 1, p["at"] - p["low"])
+        after = F.substring("content", p["at"] + core + 1, p["high"] - p["at"] - core)
+        return F.struct(p["low"].alias("low"), p["core"].alias("core"), before.alias("before"), after.alias("after"))
+
+    around = join_narrow(long_enough, places.where("not hot").drop("hot"), "row", entries=entries)
+    around = around.select("row", F.inline(F.transform("places", flanks)))
     groups = open_kinds.where("not hot").count() // MERGED_ROWS + 1
     merged = around.groupBy(F.pmod(F.xxhash64("core"), F.lit(groups)).alias("group")).applyInArrow(_merged(length, core), "row long, low int, high int")
 
