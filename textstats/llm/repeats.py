@@ -167,7 +167,8 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     kinds = kinds.groupBy("core", "around").agg(F.sum("same").alias("same")).withColumn("kinds", F.count("*").over(Window.partitionBy("core")))
     kinds = scratch.save(kinds.where("same > 1 or kinds > 1"), "kinds")
     cores = long_enough.mapInArrow(_cores(length, core), "row long, low int, high int, at int, around long")
-    cores = scratch.save(join_narrow(cores, kinds, "around"), "cores")
+    # Repeated surroundings grow with the texts, so they are never broadcast.
+    cores = scratch.save(cores.join(kinds.hint("merge"), "around"), "cores")
     whole = cores.where("same > 1").select("row", "low", "high")
 
     # One of each kind of surroundings stands for all when single strings are compared.
