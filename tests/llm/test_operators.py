@@ -261,6 +261,17 @@ def test_pages_without_an_id_are_stored_whole(spark, scratch_dir):
     assert got == {(None, "response", None), (4, "revisit", 5), (5, "response", None)}
 
 
+def test_far_off_and_missing_ids_leave_shards_even(spark, scratch_dir):
+    ids = [*range(-5, 295), 10**15, *[None] * 100]
+    pages = [(page, "u", f"{n:05d}" * 20) for n, page in enumerate(ids)]
+    df = spark.createDataFrame(pages, "page_id long, url string, html string")
+    manifest = warc.write_warc(df, f"{scratch_dir}/even", shard_bytes=2_000).orderBy("shard").collect()
+    assert [r.shard for r in manifest] == list(range(21))
+    assert {r.records for r in manifest[:-1]} == {20}
+    assert sorted(r.page_id or 0 for r in warc.read_warc(spark, f"{scratch_dir}/even").collect()) == sorted(i or 0 for i in ids)
+    assert warc.write_warc(df.where("false"), f"{scratch_dir}/none").count() == 0 == warc.read_warc(spark, f"{scratch_dir}/none").count()
+
+
 def test_versions_of_a_page_are_stored_each(spark, scratch_dir):
     pages = [(1, "u", "old"), (1, "u", "new"), (2, "u", "old"), (3, "u", "a"), (3, "u", "b"), (4, "u", "a"), (5, "u", "b")]
     warc.write_warc(spark.createDataFrame(pages, "page_id long, url string, html string"), f"{scratch_dir}/versions")

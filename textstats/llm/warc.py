@@ -1,6 +1,6 @@
 """Write web pages as WARC archives, the same files for the same pages, and read them back.
 
-Pages are dealt to shards by page_id and sorted; each shard is written by one
+Pages are sorted by page_id and cut into shards of equal size; each shard is written by one
 task as a row of gzip-compressed files that end once they reach a given size.
 A file gets its final name only after its task has succeeded, and counts only
 if the manifest lists it, so lost or repeated tasks leave nothing behind that a
@@ -15,20 +15,21 @@ import hashlib
 import re
 import uuid
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterator
 
+import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textstats.llm.joins import join_narrow
 from textstats.llm.scratch import Scratch
 from textstats.llm.wordhash import slices
+from textstats.operators.numbering import running_total
 
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-#: Shards are cut between this many equal ranges of page ids.
-RANGES = 1 << 16
 
 _MANIFEST = "shard int, number int, written string, name string, records long, bytes long"
 _RECORDS = "page_id long, url string, record_type string, payload_digest string, payload_bytes long, refers_to long, payload binary"
@@ -109,12 +110,30 @@ def _name_files(folder: str):
     return run
 
 
+def _order_key() -> Column:
+    """Bytes that sort like page_id, nulls first, then by html and url."""
+    number = F.lpad(F.hex(F.col("page_id").bitwiseXOR(F.lit(-(1 << 63)))), 16, "0")
+    ties = F.concat(F.hex("digest"), F.lpad(F.hex(F.xxhash64("url")), 16, "0"))
+    return F.unhex(F.concat(F.coalesce(F.concat(F.lit("01"), number), F.lit("00")), ties))
+
+
+def _shard_of(firsts: list[bytes]):
+    """Function from keys to the last shard whose first key is not above them."""
+
+    @F.pandas_udf("int")
+    def find(keys: pd.Series) -> pd.Series:
+        return keys.map(lambda key: bisect_right(firsts, bytes(key)) - 1).astype("int32")
+
+    return find
+
+
 def write_warc(pages: DataFrame, folder: str, shard_bytes: int = 1 << 30, roll_bytes: int = 1 << 28, date: str = "1970-01-01T00:00:00Z") -> DataFrame:
     """Write ``pages`` (page_id, url, html) to WARC files in the new folder ``folder``; returns the manifest.
 
     Of pages with equal html, the one with the largest page_id is stored and
     the others refer to it. Shards hold about ``shard_bytes`` of html each,
-    files about ``roll_bytes`` compressed. The manifest has a row for each
+    files about ``roll_bytes`` compressed, whatever the page_ids are; only rows
+    equal in every column always share a shard. The manifest has a row for each
     file (shard, number, name, records, bytes) and is also kept in the folder
     as Parquet, written last.
 
@@ -127,20 +146,17 @@ def write_warc(pages: DataFrame, folder: str, shard_bytes: int = 1 << 30, roll_b
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html"))
     content = F.coalesce(F.encode("html", "UTF-8"), F.lit(b""))
     digest = F.unhex(F.sha1(content))
-    brief = scratch.save(pages.select("page_id", digest.alias("digest"), F.octet_length(content).alias("size")), "digests")
+    pages = pages.withColumn("digest", digest)
+    brief = scratch.save(pages.select("page_id", "digest", F.octet_length(content).cast("long").alias("size"), _order_key().alias("key")), "digests")
     latest = brief.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("rows")).where("rows > 1").drop("rows")
     revisits = brief.join(latest, "digest").where("page_id != refers_to").select("page_id", "digest", "refers_to").distinct()
 
-    low, high = brief.agg(F.min("page_id"), F.max("page_id")).first()
-    step = ((high or 0) - (low or 0)) // RANGES + 1
-    part = F.coalesce(F.floor((F.col("page_id") - F.lit(low or 0)) / step), F.lit(0))
-    before = F.sum("size").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
-    shards = brief.groupBy(part.alias("part")).agg(F.sum("size").alias("size")).select("part", F.floor(F.coalesce(before, F.lit(0)) / shard_bytes).cast("int").alias("shard"))
-    shards = scratch.save(shards, "shards")
-    pages = pages.withColumn("digest", digest)
-    placed = join_narrow(pages, scratch.save(revisits, "revisits"), ["page_id", "digest"], "left").withColumn("part", part).join(F.broadcast(shards), "part")
-    count = (shards.agg(F.max("shard")).first()[0] or 0) + 1
-    ordered = placed.select("shard", "page_id", "url", "html", "refers_to").repartition(count, "shard").sortWithinPartitions("shard", "page_id")
+    placed = running_total(brief.select("key", "size"), "key", "size", "total")
+    shards = placed.groupBy(F.floor((F.col("total") - F.col("size")) / shard_bytes).alias("shard")).agg(F.min("key").alias("first"))
+    # One key for each shard, which is what the driver and the tasks hold.
+    firsts = sorted(bytes(r["first"]) for r in shards.collect())
+    placed = join_narrow(pages, scratch.save(revisits, "revisits"), ["page_id", "digest"], "left").withColumn("shard", _shard_of(firsts)(_order_key()))
+    ordered = placed.select("shard", "page_id", "url", "html", "refers_to").repartitionById(max(1, len(firsts)), "shard").sortWithinPartitions("shard", "page_id")
     written = scratch.save(ordered.mapInArrow(_writer(folder, roll_bytes, date), _MANIFEST), "written")
     named = written.mapInArrow(_name_files(folder), _MANIFEST).drop("written")
     named.write.parquet(f"{folder}/manifest")
