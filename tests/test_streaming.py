@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from textstats.streaming import dedup, median, words
+from textstats.streaming import dedup, median, tables, words
 from textstats.streaming.median import read_versions, run_file_running_median
 
 SCHEMA = "line_no bigint, tweet_id bigint, user_id bigint, text string"
@@ -123,3 +123,16 @@ def test_file_stream_running_median(spark, scratch_dir):
         seen.append(c)
         expected.append((i, p, float(statistics.median(seen))))
     assert got == expected
+
+
+def test_small_files_share_a_batch(spark, scratch_dir):
+    folder, sink, ck = f"{scratch_dir}/many", f"{scratch_dir}/many-out", f"{scratch_dir}/many-ck"
+    os.makedirs(folder)
+    for i in range(12):
+        with open(f"{folder}/{11 - i:02d}.txt", "w") as fh:
+            fh.write(" ".join(f"w{n}" for n in range(i + 1)) + "\n")
+        os.utime(f"{folder}/{11 - i:02d}.txt", (100 + i, 100 + i))
+    run_file_running_median(spark, folder, sink, ck)
+    assert len(tables.versions(spark, sink)) == 1
+    got = sorted(tuple(r) for r in read_versions(spark, sink, "id bigint, path string, median double").collect())
+    assert got == [(i + 1, f"{11 - i:02d}.txt", 1 + i / 2) for i in range(12)]

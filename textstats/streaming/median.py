@@ -29,6 +29,9 @@ from textstats.functions.text import distinct_word_count, has_word
 from textstats.operators.median import histogram, running_median
 from textstats.streaming import tables
 
+#: Text files are often small, and a batch costs the same few seconds for one as for many.
+BATCH_BYTES = 256 << 20
+
 
 def _seen(spark: SparkSession, state_root: str, groups: str = "", by: Sequence[str] = ()) -> tables.KeptTable:
     """How often each value was seen so far, per group; ``groups`` declares the columns ``by``."""
@@ -149,12 +152,16 @@ def run_running_median(
     query.awaitTermination()
 
 
-def file_lines_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """Streaming lines of text files landing anywhere under ``folder``, with file metadata."""
+def file_lines_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Streaming lines of text files landing anywhere under ``folder``, with file metadata.
+
+    A batch takes the waiting files up to :data:`BATCH_BYTES`, or ``files_per_batch`` of them.
+    """
+    most = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
     return (
         spark.readStream.format("text")
         .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option(*most)
         .option("maxFileAge", "36500d")
         .load(folder)
         .select(
@@ -167,7 +174,7 @@ def file_lines_stream(spark: SparkSession, folder: str, files_per_batch: int = 1
 
 
 def run_file_running_median(
-    spark: SparkSession, folder: str, sink_root: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, folder: str, sink_root: str, checkpoint: str, files_per_batch: int | None = None
 ) -> None:
     """Process every file now in ``folder`` (resuming from ``checkpoint``) and stop."""
     handler = FileMedianBatches(spark, folder, sink_root, f"{checkpoint}/state")
