@@ -32,3 +32,9 @@ def test_filters_reach_the_scan(spark, small_dir):
 def test_top_words_keeps_k_rows_per_task(spark, small_dir):
     plan = _plan(feed.feed_top_words(spark, small_dir))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_words_by_author_language_are_not_counted_per_author(spark, small_dir):
+    plan = _plan(feed.feed_word_count_by_author_lang(spark, small_dir))
+    assert "partial_count" in plan
+    assert "keys=[user_id" not in plan

@@ -628,14 +628,12 @@ def feed_word_count_by_author_lang(spark: SparkSession, folder: str) -> DataFram
 
     The profile language is the one of the author's latest snapshot; posts of
     authors without a snapshot or without a profile language count under a
-    null profile_lang. Words are counted per (user_id, word) before the join,
-    so the join carries one row per author and word, and the automated
-    account's repeated messages collapse before any shuffle.
+    null profile_lang. Posts get their language before they are cut into words,
+    so tasks count words per language, of which there are far fewer than words
+    per author.
     """
-    per_user = word_count(_feed(spark, folder, "user_id", "text"), by=["user_id"])
     profiles = latest_profiles(read_table(spark, folder, AUTHORS_TABLE)).select("user_id", "profile_lang")
-    joined = join_dimension(per_user, profiles, ["user_id"], "left")
-    return joined.groupBy("profile_lang", "word").agg(F.sum("cnt").cast("long").alias("cnt"))
+    return word_count(join_dimension(_feed(spark, folder, "user_id", "text"), profiles, ["user_id"], "left"), by=["profile_lang"])
 
 
 RUNNING_MEDIAN_PER_SOURCE_SQL = r"""
