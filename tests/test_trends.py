@@ -9,6 +9,7 @@ from collections import defaultdict
 
 import pytest
 
+from textstats.operators import phrases
 from textstats.operators.phrases import frequent_phrases
 from textstats.operators.profiles import with_profile_at
 from textstats.operators.rolling import rolling_median
@@ -78,3 +79,16 @@ def test_medians_of_any_stretch(spark, scratch_dir):
     spans = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(stretches)], "span long, first long, last long")
     got = {r["span"]: r["median"] for r in span_medians(spark.read.parquet(index), spans, size).collect()}
     assert got == {i: float(statistics.median(values[a - 1 : b])) for i, (a, b) in enumerate(stretches)}
+
+
+def test_frequent_phrases_shuffle_into_more_parts_as_text_grows(spark, monkeypatch):
+    name, used = "spark.sql.shuffle.partitions", []
+    before, join = spark.conf.get(name), phrases.join_dimension
+    monkeypatch.setattr(phrases, "BYTES_PER_TASK", 20)
+    monkeypatch.setattr(phrases, "BROADCAST_PHRASES", 0)
+    monkeypatch.setattr(phrases, "join_dimension", lambda *a, **b: used.append(int(spark.conf.get(name))) or join(*a, **b))
+    texts = ["a b a b c", "b a b", "a b a b c", None, " x ", "c a  b"] * 10
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert {tuple(r) for r in frequent_phrases(df, min_posts=20).collect()} == _phrases(texts, 20)
+    assert used and min(used) >= sum(len(t or "") for t in texts) // 20 > int(before)
+    assert spark.conf.get(name) == before
