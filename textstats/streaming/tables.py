@@ -134,6 +134,7 @@ def newest(keys: list[str]) -> Callable[[DataFrame], DataFrame]:
 
     def merge(rows: DataFrame) -> DataFrame:
         rest = [c for c in rows.columns if c not in keys]
-        return rows.groupBy(*keys).agg(F.max_by(F.struct(*rest), "version").alias("_row")).select(*keys, "_row.*")
+        # One by one: Spark sums up numbers in place, but would sort all rows to keep a struct.
+        return rows.groupBy(*keys).agg(*[F.max_by(c, "version").alias(c) for c in rest])
 
     return merge
