@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from textstats.operators.median import histogram, running_median
+from textstats.plans import upsert
 from textstats.streaming import tables
 
 
@@ -49,3 +53,28 @@ def test_a_median_continues_each_group_where_it_stopped(spark):
         later = running_median(df.where("at >= 500"), ["at"], by=["who"], initial=seen, chunks=slices).collect()
         assert len(later) == 400
         assert all(whole[r["who"], r["at"]] == r["median"] for r in later)
+
+
+def test_newest_totals_are_found_without_sorting(spark):
+    rows = spark.createDataFrame([("a", 1, 1), ("a", 5, 3), ("a", 3, 2), ("b", None, 4), ("b", 2, 1)], "word string, cnt bigint, version bigint")
+    merged = tables.newest(["word"])(rows)
+    assert sorted(tuple(r) for r in merged.collect()) == [("a", 5, 3), ("b", None, 4)]
+    assert "Sort" not in merged._jdf.queryExecution().executedPlan().toString()
+
+
+def test_daily_reports_read_each_row_once(spark, scratch_dir):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def seen(text):
+        read.add(1)
+        return text
+
+    start = dt.datetime(2026, 1, 1, 12, tzinfo=dt.timezone.utc)
+    rows = [(i, start + dt.timedelta(days=i % 2), f"a b{i}") for i in range(20)]
+    stored = f"{scratch_dir}/feed"
+    spark.createDataFrame(rows, "line_no bigint, received_at timestamp, text string").write.parquet(stored)
+    feed = spark.read.parquet(stored).withColumn("text", seen("text"))
+    lines = upsert.update_daily_reports(spark, feed, f"{scratch_dir}/reports").collect()
+    assert len(lines) == 21 + 20
+    assert read.value == 20

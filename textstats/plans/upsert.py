@@ -78,9 +78,14 @@ class DailyTotals:
         if day in merged:
             return False
         version = len(merged) + 1
-        self.totals.write(word_count(load.select(text_col), text_col).select("word", "cnt", F.lit(day).alias("first_day"), F.lit(day).alias("last_day")), version)
-        if also is not None:
-            also(load, version)
+        # A day lies in few files: read them once and deal the rows out, so that all tasks share the work on them.
+        load = load.repartition(max(self.spark.sparkContext.defaultParallelism, load.rdd.getNumPartitions())).persist()
+        try:
+            self.totals.write(word_count(load.select(text_col), text_col).select("word", "cnt", F.lit(day).alias("first_day"), F.lit(day).alias("last_day")), version)
+            if also is not None:
+                also(load, version)
+        finally:
+            load.unpersist()
         self.log.write(self.spark.createDataFrame([(day,)], "day date"), version)
         return True
 
