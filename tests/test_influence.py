@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
 import numpy as np
 
 from textstats.operators.influence import influence
 from textstats.plans import trends
+from textstats.plans.workspace import checkpoint_root
 from tests.oracle import duckdb_rows
 
 
@@ -38,6 +40,20 @@ def test_rings_and_nodes_without_links(spark):
     assert influence(nodes.limit(0), nobody).count() == 0
 
 
+def test_many_nodes_take_no_more_hops_than_few(spark):
+    written = Path(checkpoint_root(spark).removeprefix("file:"), "textstats-out")
+    links, steps = {(1, 2), (2, 1), (3, 1), (3, 2), (4, 3)}, []
+    for copies in (1, 3000):
+        before = set(written.glob("influence-*"))
+        nodes = spark.range(10 * copies).where("id % 10 between 1 and 6")
+        several = spark.range(copies).crossJoin(spark.createDataFrame(sorted(links), "a long, b long"))
+        found = influence(nodes, several.selectExpr("10 * id + a AS a", "10 * id + b AS b"))
+        _assert_close(found.where("id < 10").selectExpr("id", f"influence * {copies}"), _solved([*range(1, 7)], links))
+        (folder,) = set(written.glob("influence-*")) - before
+        steps.append(len([*folder.glob("after-*")]))
+    assert steps[0] == steps[1]
+
+
 def test_authors_of_the_feed(spark, small_dir):
     _, posts = duckdb_rows(small_dir, "SELECT user_id, text FROM tweet_feed")
     _, profiles = duckdb_rows(small_dir, "SELECT user_id, handle FROM authors")

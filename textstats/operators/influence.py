@@ -20,8 +20,9 @@ def influence(nodes: DataFrame, links: DataFrame, passed_on: float = 0.85, error
     all alike. Shares sum to 1 and are right to the relative ``error``.
 
     What goes to all alike only changes the scale. So each node starts with 1,
-    takes in what the others hand on, again and again, until hardly anything
-    more can arrive, and the sums are scaled at the end. Returns (id, influence).
+    and what it takes in is handed on, again and again, until hardly anything
+    more can arrive; the sums are scaled at the end. Links stay where the node
+    that hands on is, so a hop moves only what arrives. Returns (id, influence).
     """
     spark, folder = nodes.sparkSession, output_dir(nodes.sparkSession, "influence")
 
@@ -29,19 +30,38 @@ def influence(nodes: DataFrame, links: DataFrame, passed_on: float = 0.85, error
         df.write.parquet(f"{folder}/{name}")
         return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
 
+    def arriving(amounts: DataFrame) -> DataFrame:
+        handed = links.join(amounts.select(F.col("id").alias("a"), "amount"), "a")
+        return handed.groupBy(F.col("b").alias("id")).agg(F.sum(F.col("amount") * F.col("part")).alias("amount"))
+
     parts = links.groupBy("a").agg((F.lit(passed_on) / F.count("*")).alias("part"))
     links = stored(links.join(parts, "a"), "links")
-    state, step = stored(nodes.select("id", F.lit(1.0).alias("amount")), "start"), 0
-    while True:
-        state = state.withColumn("before", F.col("amount"))
-        for _ in range(_HOPS):
-            handed = links.join(state.select(F.col("id").alias("a"), "amount"), "a")
-            arrived = handed.groupBy(F.col("b").alias("id")).agg(F.sum(F.col("amount") * F.col("part")).alias("arrived"))
-            state = state.join(arrived, "id", "left").select("id", (F.coalesce("arrived", F.lit(0.0)) + 1).alias("amount"), "before")
-        state = stored(state, f"after-{step}")
-        total, more, most = state.agg(F.sum("amount"), F.sum(F.col("amount") - F.col("before")), F.max(F.col("amount") / F.col("before") - 1)).first()
-        # Each hop brings at most ``passed_on`` of the one before, so this bounds all that is still to come,
-        # against the 1 that every node has at least. Below the last bound only rounding is left.
-        if not total or more / _HOPS * passed_on / (1 - passed_on) <= error / 2 or most < 1e-13:
-            return state.select("id", (F.col("amount") / total).alias("influence"))
-        step += 1
+    # As many parts as a grouping has, so that what arrives meets the links without moving again.
+    links = links.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "a").persist()
+    try:
+        nodes = stored(nodes.select("id"), "nodes")
+        state, step = nodes.withColumn("amount", F.lit(1.0)), 0
+        for _ in range(_HOPS - 1):
+            arrived = arriving(state).withColumnRenamed("amount", "arrived")
+            state = nodes.join(arrived, "id", "left").select("id", (F.coalesce("arrived", F.lit(0.0)) + 1).alias("amount"))
+        # ``recent`` is what the latest hops brought. Handed on as often, it gives what as many hops more bring.
+        state = stored(state.withColumn("recent", F.col("amount")), "start")
+        while True:
+            arrived = state.select("id", F.col("recent").alias("amount"))
+            for _ in range(_HOPS):
+                arrived = arriving(arrived)
+            more = F.coalesce("arrived", F.lit(0.0))
+            state = state.join(arrived.withColumnRenamed("amount", "arrived"), "id", "left")
+            state = stored(state.select("id", (F.col("amount") + more).alias("amount"), more.alias("recent"), F.col("recent").alias("before")), f"after-{step}")
+            total, brought, most, kept = state.agg(
+                F.sum("amount"), F.sum("recent"), F.max(F.col("recent") / F.col("amount")), F.max(F.when(F.col("recent") > 0, F.col("recent") / F.col("before")))
+            ).first()
+            # Two bounds for all that is still to come: all nodes together get at most ``passed_on`` of the last hop's sum
+            # in each hop, against the 1 that every node has at least; and if no node got more than a share ``kept`` of
+            # what it had got in as many hops before, none ever will.
+            kept, passed = kept or 0.0, passed_on**_HOPS
+            if not total or brought * passed / (1 - passed) <= error / 2 or kept < 1 and most * kept / (1 - kept) <= error / 2:
+                return state.select("id", (F.col("amount") / total).alias("influence"))
+            step += 1
+    finally:
+        links.unpersist()
