@@ -102,6 +102,8 @@ def test_word_count_stream_upserts(spark, landed, scratch_dir):
         words.run_upsert_stream(spark, words.word_counts_stream(_stream(spark, landed)), table, ["word"], ck)
     got = {r["word"]: r["cnt"] for r in words.read_upserted(spark, table, "word string, cnt bigint", ["word"]).collect()}
     assert got == dict(Counter(w for _, _, _, t in ROWS for w in (t or "").split()))
+    # The table holds all counts, so executors keep no words between batches.
+    assert os.path.exists(f"{ck}/commits") and not os.path.exists(f"{ck}/state")
 
 
 def test_file_stream_running_median(spark, scratch_dir):

@@ -2,14 +2,14 @@
 
 * Unique words per arriving tweet: stateless, appended to a file sink whose
   commit log makes each batch land exactly once.
-* Word counts: a streaming aggregation keeps each word's total as state
-  (partial counts per task, one shuffle on the word); ``update`` mode emits
-  the totals that changed in a batch, and ``foreachBatch`` adds them to the
-  changes of a kept table, where the newest total of a word counts. Totals are idempotent, so a replayed batch
-  writes the same version again.
-* Hourly word counts: the same, per UTC hour of posting time, with a
-  watermark on ``created_at`` so hours older than the allowed lateness leave
-  the state and later rows for them are dropped.
+* Word counts: each batch counts its own words and adds them to a kept table,
+  which sums up the counts of a word. The table is the state: executors hold
+  no words between batches, however many the feed has used. A replayed batch
+  takes the place of its first attempt, so nothing counts twice.
+* Hourly word counts: a streaming aggregation per UTC hour of posting time,
+  with a watermark on ``created_at`` so hours older than the allowed lateness
+  leave the state and later rows for them are dropped. ``update`` mode emits the
+  totals that changed in a batch; in the kept table the newest total counts.
 """
 
 from __future__ import annotations
@@ -31,12 +31,8 @@ GROUP BY 1, 2
 
 
 def word_counts_stream(stream: DataFrame, text_col: str = "text") -> DataFrame:
-    """Streaming (word, cnt) totals; use with output mode ``update``."""
-    return (
-        stream.select(F.explode(words(text_col)).alias("word"))
-        .groupBy("word")
-        .agg(F.count(F.lit(1)).alias("cnt"))
-    )
+    """Streaming (word, cnt) with a count of 1 for each occurrence, to be added up by :func:`run_upsert_stream`."""
+    return stream.select(F.explode(words(text_col)).alias("word"), F.lit(1).cast("long").alias("cnt"))
 
 
 def hourly_word_counts_stream(
@@ -52,22 +48,28 @@ def hourly_word_counts_stream(
     )
 
 
-def totals_table(spark: SparkSession, root: str, schema: str, keys: list[str]) -> tables.KeptTable:
-    """The table under ``root`` that a stream keeps totals in, by ``keys``."""
-    return tables.KeptTable(spark, root, schema, tables.newest(keys))
+def counts_table(spark: SparkSession, root: str, schema: str, keys: list[str], totals: bool) -> tables.KeptTable:
+    """The table under ``root`` that a stream keeps ``cnt`` in, by ``keys``."""
+    return tables.KeptTable(spark, root, schema, tables.newest(keys) if totals else tables.summed(keys, "cnt"))
 
 
 def run_upsert_stream(
-    spark: SparkSession, aggregated: DataFrame, table_root: str, keys: list[str], checkpoint: str
+    spark: SparkSession, counts: DataFrame, table_root: str, keys: list[str], checkpoint: str, totals: bool = False
 ) -> None:
-    """Run an aggregating stream over all available input in ``update`` mode, upserting by ``keys``.
+    """Run a stream of ``keys`` and ``cnt`` over all available input, upserting by ``keys``.
 
-    A batch writes the totals that it changed, not the table.
+    Counts are added to those of earlier batches. With ``totals``, the stream
+    is an aggregation that keeps totals itself, and they replace earlier ones.
+    A batch writes the keys that it changed, not the table.
     """
-    table = totals_table(spark, table_root, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in aggregated.schema), keys)
+    table = counts_table(spark, table_root, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in counts.schema), keys, totals)
+
+    def upsert(batch: DataFrame, version: int) -> None:
+        table.write(batch if totals else batch.groupBy(*keys).agg(F.sum("cnt").alias("cnt")), version)
+
     query = (
-        aggregated.writeStream.outputMode("update")
-        .foreachBatch(table.write)
+        counts.writeStream.outputMode("update")
+        .foreachBatch(upsert)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -88,6 +90,6 @@ def run_append_stream(stream: DataFrame, sink: str, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def read_upserted(spark: SparkSession, table_root: str, schema: str, keys: list[str]) -> DataFrame:
-    """The upserted table as of its newest version."""
-    return totals_table(spark, table_root, schema, keys).read()
+def read_upserted(spark: SparkSession, table_root: str, schema: str, keys: list[str], totals: bool = False) -> DataFrame:
+    """The upserted table as of its newest version; ``totals`` as in :func:`run_upsert_stream`."""
+    return counts_table(spark, table_root, schema, keys, totals).read()
